@@ -1,0 +1,49 @@
+"""The channel reports against independent DuckDB queries over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tallyspark.operators import reference_sql
+from tallyspark.plans import jobs
+
+from .helpers import assert_same_rows, duck
+
+REPORTS = [
+    "daily_connections",
+    "channel_summary",
+    "plan_distribution",
+    "engagement_by_tier",
+    "eligible_engagement",
+    "product_attachment",
+    "acquisition_conversion",
+    "treatment_lift",
+    "retention_by_behavior",
+    "platform_churn",
+    "upgrade_rate",
+    "free_to_paid",
+    "plan_tier_metrics",
+    "industry_breakdown",
+    "value_segments",
+    "geography_breakdown",
+    "language_breakdown",
+    "activation_funnel",
+    "activation_funnel_strict",
+    "time_to_value",
+    "feature_conversion",
+    "product_stacking",
+    "weekly_cohort_retention",
+    "churn_timing",
+    "user_feature_flags",
+]
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_reference_sql(spark, sf001, con, name):
+    df = getattr(jobs, f"run_{name}")(spark, sf001)
+    assert_same_rows(df, con, reference_sql(name))
