@@ -7,12 +7,18 @@ compose live in ``tallyspark.operators``.
 
 from __future__ import annotations
 
+import os
+from datetime import date, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_REPORT, ReportConfig
-from ..operators import channel, journeys
+from ..operators import channel, insights, journeys, quality
 from ..operators.population import ChannelModel, user_feature_flags
-from ..sources.tables import Tables
+from ..sources.schemas import FRESHNESS_COLUMNS, SOURCE_TABLES
+from ..sources.tables import Tables, load_sources
+from . import weekly
 
 
 def utc_session(spark: SparkSession) -> SparkSession:
@@ -123,3 +129,141 @@ def run_churn_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_user_feature_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_feature_flags(channel_model(spark, data_dir))
+
+
+# -- derived results -------------------------------------------------------
+
+
+def run_cohort_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = channel_model(spark, data_dir)
+    return insights.cohort_contrast(
+        channel.treatment_lift(m), channel.retention_by_behavior(m), channel.upgrade_rate(m), channel.free_to_paid(m)
+    )
+
+
+def run_funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.funnel_dropoff(journeys.activation_funnel(channel_model(spark, data_dir)))
+
+
+def run_feature_lift_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.feature_lift_ranking(journeys.feature_conversion(channel_model(spark, data_dir)))
+
+
+def run_stacking_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.stacking_effect(journeys.product_stacking(channel_model(spark, data_dir)))
+
+
+def run_retention_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = channel_model(spark, data_dir)
+    return insights.retention_rates(journeys.weekly_cohort_retention(m), m.cfg.retention_offsets)
+
+
+def run_churn_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.churn_windows(journeys.churn_timing(channel_model(spark, data_dir)))
+
+
+def run_benchmark_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = channel_model(spark, data_dir)
+    return insights.benchmark_scorecard(
+        channel.channel_summary(m), channel.engagement_by_tier(m), channel.product_attachment(m), m.cfg
+    )
+
+
+# -- weekly run --------------------------------------------------------------
+
+
+def weekly_root(spark: SparkSession) -> str:
+    return os.path.join(weekly.shared_root(spark), "tallyspark", "weekly_report")
+
+
+def run_weekly(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_REPORT) -> weekly.WeeklyReport:
+    report = weekly.WeeklyReport(utc_session(spark), data_dir, weekly_root(spark), cfg)
+    report.run()
+    return report
+
+
+def run_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_weekly(spark, data_dir).output("headline")
+
+
+def run_threshold_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_weekly(spark, data_dir).output("derived", "threshold_recommendations")
+
+
+def run_rate_bound_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_weekly(spark, data_dir).output("checks", "rate_bound_checks")
+
+
+def run_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_weekly(spark, data_dir).output("checks", "quality_summary")
+
+
+# Run dates of the metric history: four weekly runs and a rerun of the third.
+HISTORY_RUN_DATES = (
+    date(2026, 3, 25),
+    date(2026, 4, 1),
+    date(2026, 4, 8),
+    date(2026, 4, 15),
+    date(2026, 4, 8),
+)
+
+
+def run_weekly_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = os.path.join(weekly.shared_root(spark), "tallyspark", "metric_history")
+    return weekly.weekly_metric_history(utc_session(spark), data_dir, root, list(HISTORY_RUN_DATES))
+
+
+def run_export_report_files(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_REPORT) -> DataFrame:
+    root = os.path.join(weekly.shared_root(spark), "tallyspark")
+    m = channel_model(spark, data_dir, cfg).materialize(os.path.join(root, "export_shared"))
+    folder = os.path.join(root, "exports", f"as_of={cfg.as_of.isoformat()}")
+    return weekly.export_report_files(weekly.report_frames(m), folder)
+
+
+# -- checks ------------------------------------------------------------------
+
+
+def run_report_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = channel_model(spark, data_dir)
+    return quality.report_quality_checks(channel.channel_summary(m), channel.daily_connections(m))
+
+
+def run_row_count_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(utc_session(spark), data_dir)
+    return reduce(DataFrame.unionByName, [quality.check_row_count(t[n], n) for n in SOURCE_TABLES])
+
+
+def run_null_rate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(utc_session(spark), data_dir)
+    return reduce(DataFrame.unionByName, [quality.check_null_rates(t[n], n) for n in SOURCE_TABLES])
+
+
+# Time at which source freshness is judged.
+FRESHNESS_CHECKED_AT = datetime(2026, 5, 2, 0, 0, 0)
+
+
+def run_source_freshness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(utc_session(spark), data_dir)
+    return reduce(
+        DataFrame.unionByName,
+        [quality.check_freshness(t[n], n, c, FRESHNESS_CHECKED_AT) for n, c in FRESHNESS_COLUMNS],
+    )
+
+
+def run_lift_sign_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.lift_sign_checks(run_cohort_contrast(spark, data_dir))
+
+
+def run_count_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = channel_model(spark, data_dir)
+    return quality.count_consistency_check(journeys.activation_funnel(m), channel.product_attachment(m))
+
+
+def run_week_over_week_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.week_over_week_check(channel.daily_connections(channel_model(spark, data_dir)))
+
+
+def run_load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    quarantine = os.path.join(weekly.shared_root(spark), "tallyspark", "quarantine")
+    _, summary = load_sources(utc_session(spark), data_dir, quarantine)
+    return summary

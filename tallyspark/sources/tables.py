@@ -142,20 +142,22 @@ def load_sources(
 ) -> tuple[Tables, DataFrame]:
     """Load the twelve sources with declared schemas.
 
-    Bad rows (a NULL first column) are written to ``<quarantine_dir>/<table>``;
-    repeats stay in the loaded data. The loaded tables are exposed as temporary
+    Bad rows (a NULL first column) are written to ``<quarantine_dir>/<table>``
+    and kept out of the loaded tables; repeats stay in the loaded data. The
+    summary is lazy: it groups every table on all of its columns, so callers
+    that only need the tables never pay for it. The loaded tables are exposed as temporary
     views under their logical names. Returns the tables and the load summary.
     """
-    tables = Tables(spark, data_dir)
+    raw = Tables(spark, data_dir)
+    loaded = {}
     for name in SOURCE_TABLES:
-        df = tables[name]
-        first = df.columns[0]
-        df.filter(F.col(first).isNull()).write.mode("overwrite").parquet(
-            os.path.join(quarantine_dir, name)
-        )
+        df = raw[name]
+        first = F.col(df.columns[0])
+        df.filter(first.isNull()).write.mode("overwrite").parquet(os.path.join(quarantine_dir, name))
+        loaded[name] = df.filter(first.isNotNull())
         if register_views:
-            df.createOrReplaceTempView(name)
-    return tables, source_load_summary(tables)
+            loaded[name].createOrReplaceTempView(name)
+    return Tables(spark, data_dir, loaded), source_load_summary(raw)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
