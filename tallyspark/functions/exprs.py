@@ -80,7 +80,7 @@ def parse_number(c: Column | str) -> Column:
     """The value as a double when it is a finite decimal number, else NULL."""
     c = col_(c).cast("string")
     trimmed = F.regexp_replace(c, EDGE_SPACE_PATTERN, "")
-    return F.when(c.rlike(NUMBER_PATTERN), F.try_cast(trimmed, "double"))
+    return F.when(c.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
 def count_where(cond: Column) -> Column:

@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_REPORT, ReportConfig
-from ..operators import channel, insights, journeys, quality
+from ..operators import channel, insights, journeys, kpi, profile, quality
 from ..operators.population import ChannelModel, user_feature_flags
 from ..sources.schemas import FRESHNESS_COLUMNS, SOURCE_TABLES
-from ..sources.tables import Tables, load_sources
+from ..sources.tables import Tables, load_sources, read_as_text, write_result
 from . import weekly
 
 
@@ -267,3 +267,140 @@ def run_load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = os.path.join(weekly.shared_root(spark), "tallyspark", "quarantine")
     _, summary = load_sources(utc_session(spark), data_dir, quarantine)
     return summary
+
+
+# -- profiling -----------------------------------------------------------------
+
+# Columns of the automation table profiled as text.
+PROFILED_JOURNEY_COLUMNS = ("journey_id", "user_id", "journey_name", "status", "step_count")
+
+
+def journeys_profile(spark: SparkSession, data_dir: str) -> profile.Profile:
+    t = Tables(utc_session(spark), data_dir)
+    return profile.Profile(t.journeys, PROFILED_JOURNEY_COLUMNS)
+
+
+def run_infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys_profile(spark, data_dir).types
+
+
+def run_profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys_profile(spark, data_dir).completeness
+
+
+def run_profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys_profile(spark, data_dir).numeric
+
+
+def run_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys_profile(spark, data_dir).outliers
+
+
+def run_profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys_profile(spark, data_dir).text
+
+
+def run_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys_profile(spark, data_dir).top
+
+
+def run_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys_profile(spark, data_dir).flags
+
+
+def run_profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the automation table; write the per-column profile and the dataset
+    row as JSON records; return the dataset row."""
+    p = journeys_profile(spark, data_dir)
+    folder = os.path.join(weekly.shared_root(spark), "tallyspark", "profiles", "journeys")
+    write_result(p.columns_profile(), os.path.join(folder, "columns"), "json")
+    write_result(p.dataset(), os.path.join(folder, "dataset"), "json")
+    return spark.read.schema(p.dataset().schema).json(os.path.join(folder, "dataset"))
+
+
+def run_numeric_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(utc_session(spark), data_dir)
+    return profile.numeric_quantiles_approx(
+        {
+            "segment_actions.all_action_count": t.segment_actions.select("all_action_count"),
+            "email_sends.sends.delivered": t.email_sends.select("sends.delivered"),
+            "email_sends.sends.sent": t.email_sends.select("sends.sent"),
+        }
+    )
+
+
+def orders_summary(spark: SparkSession, data_dir: str) -> profile.SummaryReport:
+    t = Tables(utc_session(spark), data_dir)
+    return profile.SummaryReport(t.billing_orders, by="plan")
+
+
+def run_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_summary(spark, data_dir).numeric_summary()
+
+
+# Numeric columns shown in the per-plan breakdown of orders.
+GROUP_SUMMARY_COLUMNS = ("amount", "days_from_signup_to_order")
+
+
+def run_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_summary(spark, data_dir).group_summary(list(GROUP_SUMMARY_COLUMNS))
+
+
+def run_summary_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_summary(spark, data_dir).highlights()
+
+
+def run_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary report of billing orders; the parts are written as JSON beside it."""
+    s = orders_summary(spark, data_dir)
+    folder = os.path.join(weekly.shared_root(spark), "tallyspark", "summaries", "billing_orders")
+    write_result(s.numeric_summary(), os.path.join(folder, "numeric_summary"), "json")
+    write_result(s.group_summary(list(GROUP_SUMMARY_COLUMNS)), os.path.join(folder, "group_summary"), "json")
+    write_result(s.highlights(), os.path.join(folder, "highlights"), "json")
+    highlights = spark.read.schema(s.highlights().schema).json(os.path.join(folder, "highlights"))
+    report = s.report(highlights)
+    write_result(report, os.path.join(folder, "report"), "json")
+    return spark.read.schema(report.schema).json(os.path.join(folder, "report"))
+
+
+# -- KPIs ------------------------------------------------------------------------
+
+# KPI definitions of the orders table: name, column, aggregation, target, higher is better.
+ORDER_KPIS = (
+    kpi.KpiDefinition("revenue", "amount", "sum", 30000000, True),
+    kpi.KpiDefinition("avg_order", "amount", "mean", 400, True),
+    kpi.KpiDefinition("orders", "order_id", "count", 200000, True),
+    kpi.KpiDefinition("customers", "user_id", "count_distinct", 100000, True),
+    kpi.KpiDefinition("days_to_order", "days_from_signup_to_order", "median", 30, False),
+    kpi.KpiDefinition("plan_total", "plan", "sum", 10, True),
+    kpi.KpiDefinition("lowest_amount", "amount", "min", None, True),
+)
+
+
+def _order_kpi_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(utc_session(spark), data_dir)
+    return kpi.kpi_values(read_as_text(t.billing_orders), list(ORDER_KPIS))
+
+
+def run_kpi_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _order_kpi_values(spark, data_dir).drop("actual_raw")
+
+
+def _order_kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    defs = kpi.definitions_frame(spark, list(ORDER_KPIS))
+    return kpi.kpi_status(_order_kpi_values(spark, data_dir), defs)
+
+
+def run_kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _order_kpi_status(spark, data_dir)
+
+
+def run_kpi_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI health of the orders table; status rows and the health row are written as JSON."""
+    folder = os.path.join(weekly.shared_root(spark), "tallyspark", "kpis", "billing_orders")
+    status = _order_kpi_status(spark, data_dir)
+    write_result(status, os.path.join(folder, "status"), "json")
+    status = spark.read.schema(status.schema).json(os.path.join(folder, "status"))
+    health = kpi.kpi_health(status)
+    write_result(health, os.path.join(folder, "health"), "json")
+    return spark.read.schema(health.schema).json(os.path.join(folder, "health"))
