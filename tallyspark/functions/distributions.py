@@ -13,6 +13,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _normal_sf(x: float) -> float:
@@ -69,13 +70,13 @@ def student_t_two_sided(t: float, df: float) -> float:
     return regularized_beta(df / 2.0, 0.5, x)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def normal_two_sided_p(z: pd.Series) -> pd.Series:
     """Two-sided p-value of a z statistic under the exact standard normal."""
     return z.map(lambda v: None if pd.isna(v) else 2.0 * _normal_sf(abs(float(v)))).astype("float64")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def student_t_p(t: pd.Series, df: pd.Series) -> pd.Series:
     """Two-sided p-value of a t statistic under the exact Student t distribution."""
     out = [

@@ -12,9 +12,10 @@ from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_REPORT, ReportConfig
-from ..operators import channel, insights, journeys, kpi, profile, quality
+from ..operators import channel, insights, journeys, kpi, profile, quality, stats
 from ..operators.population import ChannelModel, user_feature_flags
 from ..sources.schemas import FRESHNESS_COLUMNS, SOURCE_TABLES
 from ..sources.tables import Tables, load_sources, read_as_text, write_result
@@ -404,3 +405,59 @@ def run_kpi_health(spark: SparkSession, data_dir: str) -> DataFrame:
     health = kpi.kpi_health(status)
     write_result(health, os.path.join(folder, "health"), "json")
     return spark.read.schema(health.schema).json(os.path.join(folder, "health"))
+
+
+# -- hypothesis tests -------------------------------------------------------------
+
+
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(utc_session(spark), data_dir).billing_orders
+
+
+def run_welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order amount of new-conversion orders against other orders, per plan."""
+    return stats.welch_ttest(_orders(spark, data_dir), "new_conversion", "amount", ["plan"])
+
+
+def run_compare_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.compare_groups(_orders(spark, data_dir), "new_conversion", "amount", ["plan"])
+
+
+def run_paired_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sent against delivered messages of each campaign send."""
+    sends = Tables(utc_session(spark), data_dir).email_sends.select(
+        F.col("sends.sent").alias("sent"), F.col("sends.delivered").alias("delivered")
+    )
+    return stats.paired_ttest(sends, "sent", "delivered")
+
+
+def _snapshot_users(m: ChannelModel) -> DataFrame:
+    return m.snapshot()
+
+
+def run_proportion_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-value share of users without (a) and with (b) the analysis assistant."""
+    m = channel_model(spark, data_dir)
+    return stats.proportion_ztest(_snapshot_users(m), "analyzer_enabled", "is_high_value")
+
+
+def run_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Independence of current plan (NULL is free) and industry (NULL is unknown)."""
+    m = channel_model(spark, data_dir)
+    users = _snapshot_users(m).select(
+        F.coalesce(F.col("monthly_plan"), F.lit(m.cfg.free_plan)).alias("plan"),
+        F.coalesce(F.col("industry"), F.lit("unknown")).alias("industry"),
+    )
+    return stats.chi_square(users, "plan", "industry")
+
+
+def run_ab_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = channel_model(spark, data_dir)
+    return stats.ab_sample_size(channel.free_user_cohorts(m), "converted", ["cohort"])
+
+
+def run_ab_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment adoption since start: assistant users (treatment) against the rest."""
+    m = channel_model(spark, data_dir)
+    users = m.with_facts(_snapshot_users(m).select("user_id", "analyzer_enabled"), ["segment"])
+    return stats.ab_analysis(users, "analyzer_enabled", "segment")
