@@ -62,11 +62,18 @@ def fact_specs(cfg: ReportConfig) -> dict[str, tuple[str, F.Column, str, F.Colum
         "first_segment": ("segment_actions", seg_since, MIN, F.col("action_date")),
         "segment_recent": ("segment_actions", seg_recent, ANY, None),
         "segment_window": ("segment_actions", seg_window, ANY, None),
+        "all_actions": (
+            "segment_actions",
+            F.col("action_date") >= start,
+            SUM,
+            F.col("all_action_count"),
+        ),
         "email_any": ("email_sends", email_since, ANY, None),
         "delivered": ("email_sends", email_since, SUM, F.col("sends.delivered")),
         "email": ("email_sends", email_delivered, ANY, None),
         "first_email": ("email_sends", email_delivered, MIN, F.col("send_date")),
         "automation": ("journeys", F.lit(True), ANY, None),
+        "journey_count": ("journeys", F.lit(True), SUM, F.lit(1).cast("long")),
         "sms": (
             "sms_rollup",
             F.col("metrics.message.outbound.delivered_message_count") > 0,
@@ -105,11 +112,13 @@ ALL_FACTS = (
     "first_segment",
     "segment_recent",
     "segment_window",
+    "all_actions",
     "email_any",
     "delivered",
     "email",
     "first_email",
     "automation",
+    "journey_count",
     "sms",
     "tx_email",
     "chat",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_REPORT, ReportConfig
-from ..operators import channel, insights, journeys, kpi, profile, quality, stats
+from ..operators import channel, features, insights, journeys, kpi, profile, quality, stats
 from ..operators.population import ChannelModel, user_feature_flags
 from ..sources.schemas import FRESHNESS_COLUMNS, SOURCE_TABLES
 from ..sources.tables import Tables, load_sources, read_as_text, write_result
@@ -461,3 +461,114 @@ def run_ab_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     m = channel_model(spark, data_dir)
     users = m.with_facts(_snapshot_users(m).select("user_id", "analyzer_enabled"), ["segment"])
     return stats.ab_analysis(users, "analyzer_enabled", "segment")
+
+
+# -- feature ranking and models ------------------------------------------------------
+
+# Candidate features of the conversion model and their kinds.
+NUMERIC_FEATURES = ("seg_actions", "delivered", "journeys")
+CATEGORICAL_FEATURES = ("plan", "country")
+ALL_FEATURES = ("plan", "seg_actions", "delivered", "journeys", "country")
+
+
+def conversion_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account with its candidate features and conversion target.
+
+    plan; actions since start (0 if none); deliveries since start (0 if none);
+    automation count; snapshot country; target 1 when converted since start.
+    """
+    m = channel_model(spark, data_dir)
+    accounts = m.t.accounts.select("user_id", F.col("primary_plan_type").alias("plan")).dropDuplicates(["user_id"])
+    f = m.with_facts(accounts, ["all_actions", "delivered", "journey_count", "converted"])
+    f = m.with_snapshot(f, ["country"])
+    return f.select(
+        "user_id",
+        "plan",
+        F.coalesce(F.col("all_actions"), F.lit(0)).cast("long").alias("seg_actions"),
+        F.coalesce(F.col("delivered"), F.lit(0)).cast("long").alias("delivered"),
+        F.coalesce(F.col("journey_count"), F.lit(0)).cast("long").alias("journeys"),
+        "country",
+        F.col("converted").cast("int").alias("target"),
+    )
+
+
+def conversion_features_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_as_text(conversion_feature_rows(spark, data_dir))
+
+
+def run_feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_quality(conversion_features_text(spark, data_dir), list(ALL_FEATURES))
+
+
+def run_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_correlation(conversion_features_text(spark, data_dir), list(NUMERIC_FEATURES), "target")
+
+
+def run_equal_width_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = conversion_features_text(spark, data_dir)
+    bins = features.equal_width_bins(rows, "user_id", list(NUMERIC_FEATURES))
+    return bins.select(F.col("user_id").cast("long").alias("user_id"), "feature", "bin")
+
+
+def _binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = conversion_features_text(spark, data_dir)
+    return features.binned_values(
+        rows, "user_id", list(NUMERIC_FEATURES) + ["target"], list(CATEGORICAL_FEATURES)
+    )
+
+
+def run_column_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.column_entropy(_binned(spark, data_dir))
+
+
+def run_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.mutual_information(_binned(spark, data_dir), "user_id")
+
+
+def run_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the conversion features; the ranked features with their components
+    are written as JSON records."""
+    rows = conversion_features_text(spark, data_dir)
+    q = features.feature_quality(rows, list(ALL_FEATURES))
+    c = features.feature_correlation(rows, list(NUMERIC_FEATURES), "target")
+    binned = features.binned_values(rows, "user_id", list(NUMERIC_FEATURES) + ["target"], list(CATEGORICAL_FEATURES))
+    mi = features.mutual_information(binned, "user_id")
+    ranked = features.rank_features(q, c, mi)
+    folder = os.path.join(weekly.shared_root(spark), "tallyspark", "feature_ranking")
+    write_result(ranked, folder, "json")
+    return spark.read.schema(ranked.schema).json(folder).select("feature", "data_type", "composite_score", "rank")
+
+
+def run_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rule predicting conversion from segment activity (any action since start), per plan."""
+    rows = conversion_feature_rows(spark, data_dir).withColumn(
+        "prediction", (F.col("seg_actions") > 0).cast("int")
+    )
+    return features.classifier_metrics(rows, "target", "prediction", "seg_actions", ["plan"])
+
+
+def run_regressor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A naive forecast: each user's March revenue predicted by their February revenue."""
+    orders = Tables(utc_session(spark), data_dir).billing_orders
+    month = F.date_trunc("month", "ordered_at")
+    mar = month == F.lit(datetime(2026, 3, 1))
+    feb = month == F.lit(datetime(2026, 2, 1))
+    per_user = (
+        orders.filter(mar | feb)
+        .groupBy("user_id")
+        .agg(
+            F.coalesce(F.sum(F.when(mar, F.col("amount"))), F.lit(0.0)).alias("y"),
+            F.coalesce(F.sum(F.when(feb, F.col("amount"))), F.lit(0.0)).alias("pred"),
+        )
+    )
+    return features.regressor_metrics(per_user, "y", "pred")
+
+
+def run_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = Tables(utc_session(spark), data_dir).billing_orders
+    return features.numeric_transforms(orders, "order_id", "amount")
+
+
+def run_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    conns = Tables(utc_session(spark), data_dir).integrations
+    return features.time_features(conns, "created_at", ["integration_id", "created_at"])
