@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_REPORT, ReportConfig
-from ..operators import channel, features, insights, journeys, kpi, profile, quality, stats
+from ..operators import channel, features, insights, journeys, kpi, profile, quality, recipes, stats
 from ..operators.population import ChannelModel, user_feature_flags
 from ..sources.schemas import FRESHNESS_COLUMNS, SOURCE_TABLES
 from ..sources.tables import Tables, load_sources, read_as_text, write_result
+from ..streaming import incremental
 from . import weekly
 
 
@@ -572,3 +573,80 @@ def run_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     conns = Tables(utc_session(spark), data_dir).integrations
     return features.time_features(conns, "created_at", ["integration_id", "created_at"])
+
+
+# -- recipes -------------------------------------------------------------------------
+
+# First month of the growth report.
+GROWTH_SINCE = datetime(2025, 6, 1)
+# Daily revenue target and the share of it below which a day is flagged.
+DAILY_REVENUE_TARGET = 50000.0
+DAILY_REVENUE_RATIO = 0.9
+# Country entitlements of the profile viewers: (viewer, country).
+COUNTRY_ENTITLEMENTS = (
+    ("emea_viewer", "GB"),
+    ("emea_viewer", "DE"),
+    ("emea_viewer", "FR"),
+    ("amer_viewer", "US"),
+    ("amer_viewer", "CA"),
+)
+PROFILE_VIEWER = "emea_viewer"
+
+
+def run_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recipes.monthly_growth(_orders(spark, data_dir), GROWTH_SINCE)
+
+
+def run_monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recipes.monthly_cohort_retention(_orders(spark, data_dir))
+
+
+def run_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recipes.running_totals(_orders(spark, data_dir))
+
+
+def run_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recipes.threshold_alerts(_orders(spark, data_dir), DAILY_REVENUE_TARGET, DAILY_REVENUE_RATIO)
+
+
+def run_row_level_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    profiles = Tables(utc_session(spark), data_dir).monthly_profiles
+    grants = spark.createDataFrame(list(COUNTRY_ENTITLEMENTS), "viewer string, value string")
+    return recipes.row_level_filter(profiles, grants, PROFILE_VIEWER)
+
+
+def run_business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(utc_session(spark), data_dir)
+    return recipes.business_metrics(t.accounts, t.billing_orders, t.churn_details, t.weekly_activity)
+
+
+# -- streams -------------------------------------------------------------------------
+
+
+def _stream_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """State and output of a stream, one folder per source folder."""
+    import hashlib
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return os.path.join(weekly.shared_root(spark), "tallyspark", "streams", name, tag)
+
+
+def run_daily_connections_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the streamed daily connections up to date with every connection file
+    available now, then return the maintained table."""
+    utc_session(spark)
+    rows = incremental.source_stream(spark, data_dir, "integrations.parque[t]", "integrations")
+    table = incremental.IncrementalTable(_stream_folder(spark, "daily_connections", data_dir), ["channel", "day"])
+    table.run_available(incremental.daily_connection_counts(rows))
+    return table.read(spark)
+
+
+def run_first_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the streamed first-activity dates up to date with all activity files
+    available now, then return the maintained table."""
+    utc_session(spark)
+    actions = incremental.source_stream(spark, data_dir, "segment_actions.parque[t]", "segment_actions")
+    emails = incremental.source_stream(spark, data_dir, "email_sends.parque[t]", "email_sends")
+    table = incremental.IncrementalTable(_stream_folder(spark, "first_activity", data_dir), ["user_id"])
+    table.run_available(incremental.first_activity(actions, emails))
+    return table.read(spark)
