@@ -297,3 +297,38 @@ def time_features(df: DataFrame, col: str, keep: list[str]) -> DataFrame:
         F.sin(angle).alias(f"{col.split('_')[0]}_hour_sin"),
         F.cos(angle).alias(f"{col.split('_')[0]}_hour_cos"),
     )
+
+
+def forest_importance(
+    df: DataFrame, label: str, numeric: list[str], categorical: list[str], trees: int = 100, top: int = 20, seed: int = 7
+) -> DataFrame:
+    """Top features by importance in a distributed random forest classifier.
+
+    Categorical features are string-indexed (NULL is its own category) and
+    passed to the forest as categorical; importances are non-negative and sum
+    to 1 over the inputs. Rank 1 is the most important.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+
+    spark = df.sparkSession
+    prepared = df.select(
+        F.col(label).cast("double").alias("_label"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric],
+        *[F.coalesce(F.col(c).cast("string"), F.lit("__null__")).alias(c) for c in categorical],
+    ).filter(F.col("_label").isNotNull())
+    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep") for c in categorical]
+    index_model = Pipeline(stages=indexers).fit(prepared)
+    categories = max([len(m.labels) + 1 for m in index_model.stages] + [2])
+    inputs = list(numeric) + [f"_{c}_idx" for c in categorical]
+    assembled = VectorAssembler(inputCols=inputs, outputCol="_features").transform(index_model.transform(prepared))
+    forest = RandomForestClassifier(
+        labelCol="_label", featuresCol="_features", numTrees=trees, maxBins=max(32, categories), seed=seed
+    ).fit(assembled)
+    names = list(numeric) + list(categorical)
+    rows = [(n, float(v)) for n, v in zip(names, forest.featureImportances.toArray())]
+    out = spark.createDataFrame(rows, "feature string, importance double")
+    # One row per input feature: a global ranking window over a bounded frame.
+    ranked = out.withColumn("rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature"))))
+    return ranked.filter(F.col("rank") <= top)

@@ -650,3 +650,8 @@ def run_first_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = incremental.IncrementalTable(_stream_folder(spark, "first_activity", data_dir), ["user_id"])
     table.run_available(incremental.first_activity(actions, emails))
     return table.read(spark)
+
+
+def run_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = conversion_feature_rows(spark, data_dir)
+    return features.forest_importance(rows, "target", list(NUMERIC_FEATURES), list(CATEGORICAL_FEATURES))

@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,9 +150,15 @@ class RunLedger:
         self._append(self.runs_path, {"run_id": self.run_id, "status": "running", "at": _now()})
         return False
 
-    def step_done(self, step: str) -> None:
-        self.done.add(step)
-        self._append(self.steps_path, {"run_id": self.run_id, "step": step, "at": _now()})
+    def steps_done(self, steps: list[str]) -> None:
+        """Record finished steps of the current run with one append."""
+        if not steps:
+            return
+        self.done.update(steps)
+        at = _now()
+        self.spark.createDataFrame(
+            [{"run_id": self.run_id, "step": s, "at": at} for s in steps]
+        ).write.mode("append").parquet(self.steps_path)
 
     def finish(self) -> None:
         self._append(self.runs_path, {"run_id": self.run_id, "status": "complete", "at": _now()})
@@ -171,6 +178,7 @@ class WeeklyReport:
         out_root: str,
         cfg: ReportConfig = DEFAULT_REPORT,
         stop_after: int | None = None,
+        parallelism: int = 8,
     ):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
@@ -181,18 +189,48 @@ class WeeklyReport:
         # Stop after this many written steps; lets tests interrupt a run.
         self.stop_after = stop_after
         self._written = 0
+        # Outputs of one phase written concurrently.
+        self.parallelism = parallelism
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.folder, *parts)
 
-    def _write(self, step: str, df_fn: Callable[[], DataFrame], path: str) -> DataFrame:
-        if step not in self.ledger.done:
-            if self.stop_after is not None and self._written >= self.stop_after:
-                raise RunInterrupted(step)
-            df_fn().write.mode("overwrite").parquet(path)
-            self.ledger.step_done(step)
-            self._written += 1
-        return self.spark.read.parquet(path)
+    def _write_phase(self, items: dict[str, tuple[str, Callable[[], DataFrame], str]]) -> dict[str, DataFrame]:
+        """Write the independent outputs of one phase and return them read back.
+
+        Outputs not yet done in this run are submitted together from a small
+        thread pool (Spark runs the jobs concurrently); the phase's finished
+        steps are then recorded with one ledger append.
+        """
+        todo = [(name, step, fn, path) for name, (step, fn, path) in items.items() if step not in self.ledger.done]
+        if self.stop_after is not None and self._written + len(todo) > self.stop_after:
+            todo = todo[: max(0, self.stop_after - self._written)]
+            interrupted = True
+        else:
+            interrupted = False
+        finished: list[str] = []
+        errors: list[BaseException] = []
+
+        def write(job):
+            _, step, fn, path = job
+            fn().write.mode("overwrite").parquet(path)
+            return step
+
+        if todo:
+            with ThreadPoolExecutor(max_workers=min(self.parallelism, len(todo))) as pool:
+                futures = [pool.submit(write, job) for job in todo]
+                for f in futures:
+                    try:
+                        finished.append(f.result())
+                    except BaseException as e:  # record what finished before failing
+                        errors.append(e)
+            self.ledger.steps_done(finished)
+            self._written += len(finished)
+        if errors:
+            raise errors[0]
+        if interrupted:
+            raise RunInterrupted(f"stopped after {self._written} steps")
+        return {name: self.spark.read.parquet(path) for name, (_, _, path) in items.items()}
 
     def run(self) -> DataFrame:
         cfg = self.cfg
@@ -206,37 +244,53 @@ class WeeklyReport:
             }
         else:
             model = ChannelModel(tables, cfg).materialize(shared)
-            self.ledger.step_done("shared")
-        reports = {
-            name: self._write(f"report:{name}", lambda fn=fn: fn(model), self.path("reports", name))
-            for name, fn in REPORTS.items()
-        }
-        derived_lazy = derived_frames(reports, cfg)
-        derived = {
-            name: self._write(f"derived:{name}", lambda df=df: df, self.path("derived", name))
-            for name, df in derived_lazy.items()
-        }
-        checks_lazy = check_frames(reports, derived)
-        checks = {
-            name: self._write(f"check:{name}", lambda df=df: df, self.path("checks", name))
-            for name, df in checks_lazy.items()
-        }
-        summary = self._write(
-            "check:quality_summary",
-            lambda: quality.quality_summary(*checks.values()),
-            self.path("checks", "quality_summary"),
+            self.ledger.steps_done(["shared"])
+        reports = self._write_phase(
+            {
+                name: (f"report:{name}", (lambda fn=fn: fn(model)), self.path("reports", name))
+                for name, fn in REPORTS.items()
+            }
         )
-        headline = self._write(
-            "headline",
-            lambda: insights.headline_metrics(
-                derived["cohort_contrast"], reports["daily_connections"], reports["free_to_paid"], summary, cfg
-            ),
-            self.path("headline"),
+        derived = self._write_phase(
+            {
+                name: (f"derived:{name}", (lambda df=df: df), self.path("derived", name))
+                for name, df in derived_frames(reports, cfg).items()
+            }
         )
-        self._write(
-            "derived:threshold_recommendations",
-            lambda: insights.threshold_recommendations(headline),
-            self.path("derived", "threshold_recommendations"),
+        checks = self._write_phase(
+            {
+                name: (f"check:{name}", (lambda df=df: df), self.path("checks", name))
+                for name, df in check_frames(reports, derived).items()
+            }
+        )
+        summary = self._write_phase(
+            {
+                "quality_summary": (
+                    "check:quality_summary",
+                    lambda: quality.quality_summary(*checks.values()),
+                    self.path("checks", "quality_summary"),
+                )
+            }
+        )["quality_summary"]
+        headline = self._write_phase(
+            {
+                "headline": (
+                    "headline",
+                    lambda: insights.headline_metrics(
+                        derived["cohort_contrast"], reports["daily_connections"], reports["free_to_paid"], summary, cfg
+                    ),
+                    self.path("headline"),
+                )
+            }
+        )["headline"]
+        self._write_phase(
+            {
+                "recommendations": (
+                    "derived:threshold_recommendations",
+                    lambda: insights.threshold_recommendations(headline),
+                    self.path("derived", "threshold_recommendations"),
+                )
+            }
         )
         self.ledger.finish()
         return headline
@@ -253,7 +307,7 @@ class WeeklyReport:
         tables, _ = load_sources(
             self.spark, self.data_dir, self.path("sources", "quarantine"), register_views=True
         )
-        self.ledger.step_done("sources")
+        self.ledger.steps_done(["sources"])
         return tables
 
     def output(self, *parts: str) -> DataFrame:
@@ -295,17 +349,21 @@ def weekly_metric_history(
     return read_history(spark, history_path)
 
 
-def export_report_files(reports: dict[str, DataFrame], folder: str) -> DataFrame:
+def export_report_files(reports: dict[str, DataFrame], folder: str, parallelism: int = 8) -> DataFrame:
     """Write each result as JSON records and as CSV with a header under ``folder``
     (replacing earlier files) and return the rows each holds, read back from JSON."""
     from ..sources.tables import write_result
 
+    def export(item):
+        name, df = item
+        write_result(df, os.path.join(folder, name, "json"), "json")
+        write_result(df, os.path.join(folder, name, "csv"), "csv")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(export, reports.items()))
     counts = []
     for name, df in reports.items():
-        json_path = os.path.join(folder, name, "json")
-        write_result(df, json_path, "json")
-        write_result(df, os.path.join(folder, name, "csv"), "csv")
-        back = df.sparkSession.read.schema(df.schema).json(json_path)
+        back = df.sparkSession.read.schema(df.schema).json(os.path.join(folder, name, "json"))
         counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result"), "rows"))
     out = counts[0]
     for c in counts[1:]:

@@ -7,6 +7,7 @@ another type fails the load instead of silently becoming NULL.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,11 +153,19 @@ def load_sources(
     loaded = {}
     for name in SOURCE_TABLES:
         df = raw[name]
-        first = F.col(df.columns[0])
-        df.filter(first.isNull()).write.mode("overwrite").parquet(os.path.join(quarantine_dir, name))
-        loaded[name] = df.filter(first.isNotNull())
+        loaded[name] = df.filter(F.col(df.columns[0]).isNotNull())
         if register_views:
             loaded[name].createOrReplaceTempView(name)
+
+    def quarantine(name: str) -> None:
+        df = raw[name]
+        df.filter(F.col(df.columns[0]).isNull()).write.mode("overwrite").parquet(
+            os.path.join(quarantine_dir, name)
+        )
+
+    # Twelve independent small jobs: submitted together, Spark runs them concurrently.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(quarantine, SOURCE_TABLES))
     return Tables(spark, data_dir, loaded), source_load_summary(raw)
 
 
