@@ -170,14 +170,14 @@ def chi_square(
     """
     by = list(by or [])
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    cells = df.groupBy(*by, row, col).agg(F.sum(w).alias("o"))
-    rows = cells.groupBy(*by, row).agg(F.sum("o").alias("r"))
-    cols = cells.groupBy(*by, col).agg(F.sum("o").alias("c"))
+    cells = df.groupBy(*by, row, col).agg(F.sum(w).alias("_o"))
+    rows = cells.groupBy(*by, row).agg(F.sum("_o").alias("_rsum"))
+    cols = cells.groupBy(*by, col).agg(F.sum("_o").alias("_csum"))
     j = cells.join(rows, [*by, row]).join(cols, [*by, col])
     g = j.groupBy(*by) if by else j.groupBy()
     agg = g.agg(
-        F.sum("o").alias("n"),
-        F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c"))).alias("_s"),
+        F.sum("_o").alias("n"),
+        F.sum(F.col("_o") * F.col("_o") / (F.col("_rsum") * F.col("_csum"))).alias("_s"),
         F.count_distinct(row).alias("_R"),
         F.count_distinct(col).alias("_C"),
     )
