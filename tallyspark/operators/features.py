@@ -157,13 +157,11 @@ def mutual_information(values: DataFrame, key: str, target_feature: str = "targe
     pj = F.col("n") / n_all
     terms = joint.withColumn("_mi", pj * F.log2(pj / (pf * pt)))
     mi = terms.groupBy("feature").agg(F.sum("_mi").alias("mi"))
-    ht = (
-        tgt.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).withColumn("g", F.lit(1))
-    )
-    ht = _entropy_of_counts(ht, "g").select(F.col("entropy").alias("_ht"))
-    # The target entropy is a single row.
-    j = mi.join(F.broadcast(ht), how="left")
-    norm = F.when(F.col("_ht") > 0, F.least(F.lit(1.0), F.col("mi") / F.col("_ht"))).otherwise(F.lit(0.0))
+    counts = tgt.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).withColumn("g", F.lit(1))
+    # The target's entropy is a scalar subquery, inlined as a constant.
+    ht = _entropy_of_counts(counts, "g").agg(F.max("entropy")).scalar()
+    j = mi
+    norm = F.when(ht > 0, F.least(F.lit(1.0), F.col("mi") / ht)).otherwise(F.lit(0.0))
     return j.select("feature", round_half_up("mi", 4).alias("mi"), round_half_up(norm, 4).alias("normalized_mi"))
 
 
@@ -266,11 +264,12 @@ def numeric_transforms(df: DataFrame, key: str, col: str, bins: int = 5) -> Data
     right-closed equal-width bins 0..bins-1 (a value on an inner edge goes to the
     lower bin; the minimum is bin 0)."""
     x = F.col(col).cast("double")
-    # Min and max of the column: a single-row side, broadcast to every task.
-    edges = df.agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
-    j = df.join(F.broadcast(edges), how="left")
-    step = (F.col("_hi") - F.col("_lo")) / bins
-    above = [F.when(x > F.col("_lo") + step * k, 1).otherwise(0) for k in range(1, bins)]
+    # Min and max are scalar subqueries: computed once, inlined as constants.
+    lo = df.agg(F.min(x)).scalar()
+    hi = df.agg(F.max(x)).scalar()
+    j = df
+    step = (hi - lo) / bins
+    above = [F.when(x > lo + step * k, 1).otherwise(0) for k in range(1, bins)]
     binned = sum(above[1:], above[0]) if above else F.lit(0)
     return j.select(
         key,

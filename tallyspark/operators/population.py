@@ -203,7 +203,9 @@ class ChannelModel:
                 _, cond, kind, value = specs[n]
                 cols.append((cond if kind == ANY else F.when(cond, value)).alias(n))
             branches.append(
-                df.filter(F.col("user_id").isNotNull() & F.coalesce(keep, F.lit(False))).select(
+                # NULL conditions drop the row, as a filter does; kept bare so
+                # the date and type predicates reach the Parquet scan.
+                df.filter(F.col("user_id").isNotNull() & keep).select(
                     "user_id", *cols
                 )
             )
@@ -221,6 +223,20 @@ class ChannelModel:
                 aggs.append(F.min(n).alias(n))
         return unioned.groupBy("user_id").agg(*aggs)
 
+    def share(self, facts) -> "ChannelModel":
+        """A model whose reports all read one fact frame holding ``facts``.
+
+        Used when several reports are combined in one plan: they then share
+        one scan and shuffle of each source (Spark reuses the exchange).
+        """
+        model = ChannelModel(self.t, self.cfg)
+        model._materialized = dict(self._materialized)
+        if "activity" not in model._materialized:
+            model._materialized["activity"] = self.activity(facts)
+        model._materialized.setdefault("members", self.members())
+        model._materialized.setdefault("snapshot", self.snapshot())
+        return model
+
     def with_facts(self, frame: DataFrame, facts) -> DataFrame:
         """Left-join user facts to a frame keyed by user_id; absent users get false flags."""
         facts = tuple(dict.fromkeys(facts))

@@ -136,8 +136,13 @@ def run_user_feature_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- derived results -------------------------------------------------------
 
 
+# User facts read by the four reports a cohort comparison combines.
+CONTRAST_FACTS = ("segment", "seg_actions", "email_any", "delivered", "segment_recent", "churned",
+                  "disconnected", "segment_window", "converted")
+
+
 def run_cohort_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = channel_model(spark, data_dir)
+    m = channel_model(spark, data_dir).share(CONTRAST_FACTS)
     return insights.cohort_contrast(
         channel.treatment_lift(m), channel.retention_by_behavior(m), channel.upgrade_rate(m), channel.free_to_paid(m)
     )
@@ -165,7 +170,7 @@ def run_churn_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_benchmark_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = channel_model(spark, data_dir)
+    m = channel_model(spark, data_dir).share(("active", "automation", "sms", "tx_email", "chat"))
     return insights.benchmark_scorecard(
         channel.channel_summary(m), channel.engagement_by_tier(m), channel.product_attachment(m), m.cfg
     )
@@ -257,7 +262,9 @@ def run_lift_sign_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_count_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = channel_model(spark, data_dir)
+    m = channel_model(spark, data_dir).share(
+        ("became_wau", "first_email", "first_segment", "automation", "sms", "tx_email", "chat")
+    )
     return quality.count_consistency_check(journeys.activation_funnel(m), channel.product_attachment(m))
 
 
