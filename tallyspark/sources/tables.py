@@ -176,6 +176,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -215,9 +217,16 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
                 for c in df.columns
             ]
         )
-        flat.write.mode("overwrite").option("header", True).option("nullValue", "").option(
-            "emptyValue", '""'
-        ).csv(path)
+        (
+            flat.write.mode("overwrite")
+            .option("header", True)
+            .option("nullValue", "")
+            .option("emptyValue", '""')
+            # Values are written exactly; the CSV writer trims by default.
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     elif fmt == "parquet":
         w.parquet(path)
     else:
