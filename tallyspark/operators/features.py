@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import parse_number, round_half_up
+from ..functions.joins import join_null_safe
 from .profile import infer_column_types, text_long
 
 # Weights of the composite feature score.
@@ -224,19 +225,7 @@ def classifier_metrics(df: DataFrame, label: str, prediction: str, score: str |
         *by,
         F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_w") / (F.col("_P") * F.col("_N"))).alias("auc_roc"),
     )
-    return _join_null_safe(base, auc, by)
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join on keys treating NULL as equal (a NULL segment is a segment)."""
-    if not keys:
-        return left.join(right, how="left")
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+    return join_null_safe(base, auc, by, "left")
 
 
 def regressor_metrics(df: DataFrame, y: str, pred: str) -> DataFrame:

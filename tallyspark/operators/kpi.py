@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.exprs import parse_number, pct, round_half_up
+from ..functions.quantiles import exact_quantiles
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ def _aggregate(column: str, aggregation: str) -> F.Column | None:
     if aggregation == "max":
         return F.max(v)
     if aggregation == "median":
-        return F.percentile(v, 0.5)
+        # Computed separately by a distributed exact quantile; see kpi_values.
+        return F.lit(None).cast("double")
     return None
 
 
@@ -102,6 +104,21 @@ def kpi_values(df: DataFrame, defs: list[KpiDefinition]) -> DataFrame:
         )
     base = df.agg(*aggs) if aggs else df.sparkSession.range(1)
     rows = base.select(F.inline(F.array(*entries)))
+    medians = [d for d in defs if d.aggregation == "median"]
+    if medians:
+        values = None
+        for d in medians:
+            part = df.select(F.lit(d.name).alias("_name"), parse_number(d.column).alias("_x"))
+            values = part if values is None else values.unionByName(part)
+        med = exact_quantiles(values, "_name", "_x", [0.5]).select(
+            F.col("_name").alias("name"), F.col("quantile").alias("_median")
+        )
+        rows = rows.join(med, "name", "left").withColumn(
+            "actual_raw",
+            F.when(F.col("aggregation") == "median", F.when(F.col("error").isNull(), F.col("_median"))).otherwise(
+                F.col("actual_raw")
+            ),
+        )
     return rows.select(
         "name", "column_name", "aggregation", round_half_up("actual_raw", 2).alias("actual"), "error", "actual_raw"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import is_blank, parse_number, pct, round_half_up
+from ..functions.quantiles import exact_quantiles, quantile_columns
 from ..sources.tables import read_as_text
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -80,24 +81,29 @@ def numeric_values(long: DataFrame, types: DataFrame) -> DataFrame:
 
 def profile_numeric(nums: DataFrame) -> DataFrame:
     """min, max (unrounded); mean, median, sample std (0 below two values) and
-    quartiles interpolated at (n - 1) p, rounded to 4 places."""
+    quartiles interpolated at (n - 1) p, rounded to 4 places. Quantiles are
+    exact and distributed (``exact_quantiles``)."""
     agg = nums.groupBy("column_name").agg(
         F.min("number").alias("min"),
         F.max("number").alias("max"),
         F.avg("number").alias("mean"),
         F.count("number").alias("_n"),
         F.stddev_samp("number").alias("_sd"),
-        F.percentile("number", F.array(*[F.lit(q) for q in QUARTILES])).alias("_q"),
     )
-    return agg.select(
+    q = quantile_columns(
+        exact_quantiles(nums, "column_name", "number", QUARTILES),
+        "column_name",
+        {0.25: "_q25", 0.5: "_q50", 0.75: "_q75"},
+    )
+    return agg.join(q, "column_name", "left").select(
         "column_name",
         "min",
         "max",
         round_half_up("mean", 4).alias("mean"),
-        round_half_up(F.col("_q")[1], 4).alias("median"),
+        round_half_up("_q50", 4).alias("median"),
         round_half_up(F.when(F.col("_n") >= 2, F.col("_sd")).otherwise(F.lit(0.0)), 4).alias("std_dev"),
-        round_half_up(F.col("_q")[0], 4).alias("q25"),
-        round_half_up(F.col("_q")[2], 4).alias("q75"),
+        round_half_up("_q25", 4).alias("q25"),
+        round_half_up("_q75", 4).alias("q75"),
     )
 
 
@@ -279,11 +285,13 @@ class SummaryReport:
             F.count("number").alias("count"),
             F.sum("number").alias("sum"),
             F.avg("number").alias("mean"),
-            F.percentile("number", 0.5).alias("median"),
             F.min("number").alias("min"),
             F.max("number").alias("max"),
         )
-        return agg.select(
+        medians = quantile_columns(
+            exact_quantiles(self.nums, "column_name", "number", [0.5]), "column_name", {0.5: "median"}
+        )
+        return agg.join(medians, "column_name", "left").select(
             "column_name",
             "count",
             *[round_half_up(c, 2).alias(c) for c in ("sum", "mean", "median", "min", "max")],

@@ -79,8 +79,8 @@ def running_totals(
     )
     earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
-        "_pid",
-        key,
+        F.col("_pid").alias("_opid"),
+        F.col(key).alias("_okey"),
         F.sum("_bsum").over(earlier).alias("_offset"),
         F.lag("_blast").over(Window.partitionBy(key).orderBy("_pid")).alias("_prev_last"),
         (F.row_number().over(Window.partitionBy(key).orderBy("_pid")) > 1).alias("_has_prev"),
@@ -96,7 +96,8 @@ def running_totals(
         F.lag(value).over(seq).alias("_lag"),
         F.row_number().over(seq).alias("_rn"),
     )
-    j = local.join(offsets, ["_pid", key], "left")
+    # A NULL key is a key: block offsets join NULL-safe.
+    j = local.join(offsets, (F.col("_pid") == F.col("_opid")) & F.col(key).eqNullSafe(F.col("_okey")), "left")
     running = F.when(
         F.col("_local").isNull() & F.col("_offset").isNull(), F.lit(None).cast("double")
     ).otherwise(F.coalesce(F.col("_local"), F.lit(0.0)) + F.coalesce(F.col("_offset"), F.lit(0.0)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.distributions import two_sided_normal_p, two_sided_t_p
 from ..functions.exprs import normal_cdf_as, round_half_up, t_cdf_approx
+from ..functions.joins import join_null_safe
 
 INSUFFICIENT = "insufficient data"
 
@@ -173,13 +174,15 @@ def chi_square(
     cells = df.groupBy(*by, row, col).agg(F.sum(w).alias("_o"))
     rows = cells.groupBy(*by, row).agg(F.sum("_o").alias("_rsum"))
     cols = cells.groupBy(*by, col).agg(F.sum("_o").alias("_csum"))
-    j = cells.join(rows, [*by, row]).join(cols, [*by, col])
+    # NULL categories are categories: marginals join NULL-safe.
+    j = join_null_safe(join_null_safe(cells, rows, [*by, row]), cols, [*by, col])
     g = j.groupBy(*by) if by else j.groupBy()
     agg = g.agg(
         F.sum("_o").alias("n"),
         F.sum(F.col("_o") * F.col("_o") / (F.col("_rsum") * F.col("_csum"))).alias("_s"),
-        F.count_distinct(row).alias("_R"),
-        F.count_distinct(col).alias("_C"),
+        # Wrapped in a struct so that a NULL category is counted too.
+        F.count_distinct(F.struct(F.col(row))).alias("_R"),
+        F.count_distinct(F.struct(F.col(col))).alias("_C"),
     )
     chi2 = F.col("n") * (F.col("_s") - 1.0)
     dof = (F.col("_R") - 1) * (F.col("_C") - 1)

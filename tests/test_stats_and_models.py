@@ -120,7 +120,7 @@ def test_running_totals_with_a_hot_key_across_partitions(spark):
     base = datetime(2026, 1, 1)
     rows = []
     oid = 0
-    for user, n in ((1, 400), (2, 7), (3, 1)):
+    for user, n in ((1, 400), (2, 7), (3, 1), (None, 5)):
         for _ in range(n):
             oid += 1
             ts = base + timedelta(hours=rng.randint(0, 50))  # many orders share an instant
@@ -151,3 +151,29 @@ def test_numeric_transforms_right_closed_bins(spark):
     # min -2, max 10, step 2.4: edges 0.4, 2.8, 5.2, 7.6; 2.0 -> bin 1, 4.0 -> bin 2.
     assert [got[i]["amount_binned"] for i in (6, 1, 2, 4, 3, 5)] == [0, 0, 1, 2, 4, None]
     assert got[6]["amount_log"] is None and got[6]["amount_sqrt"] == 0.0
+
+
+def test_exact_quantiles_match_numpy_with_a_dominant_group(spark):
+    from tallyspark.functions.quantiles import exact_quantiles
+
+    rng = random.Random(9)
+    rows = [("big", float(rng.randint(0, 50))) for _ in range(3000)]
+    rows += [("small", v) for v in (3.0, 1.0, 2.0, 10.0)]
+    rows += [("one", 7.0), ("nulls", None), (None, 4.0), (None, 6.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "g", "v", [0.0, 0.25, 0.5, 0.75, 1.0], partitions=7).collect()}
+    for g in ("big", "small", "one", None):
+        vals = np.array([v for gg, v in rows if gg == g and v is not None])
+        for p in (0.0, 0.25, 0.5, 0.75, 1.0):
+            assert got[(g, p)] == pytest.approx(np.quantile(vals, p)), (g, p)
+    assert not any(k[0] == "nulls" for k in got)
+
+
+def test_chi_square_keeps_null_categories(spark):
+    cells = [("a", "x")] * 5 + [(None, "x")] * 3 + [("a", None)] * 2 + [(None, None)] * 4
+    df = spark.createDataFrame(cells, "r string, c string")
+    got = stats.chi_square(df, "r", "c").first()
+    assert got["n"] == 14 and got["df"] == 1
+    obs = np.array([[5, 2], [3, 4]], dtype=float)
+    exp = obs.sum(1, keepdims=True) * obs.sum(0, keepdims=True) / obs.sum()
+    assert got["chi2_statistic"] == pytest.approx(round(((obs - exp) ** 2 / exp).sum(), 4), abs=1e-9)
