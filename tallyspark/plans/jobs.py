@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_REPORT, ReportConfig
-from ..operators import channel, features, insights, journeys, kpi, profile, quality, recipes, stats
+from ..operators import channel, engagement, features, insights, journeys, kpi, profile, quality, recipes, stats
 from ..operators.population import ChannelModel, user_feature_flags
 from ..sources.schemas import FRESHNESS_COLUMNS, SOURCE_TABLES
 from ..sources.tables import Tables, load_sources, read_as_text, write_result
@@ -662,3 +662,18 @@ def run_first_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = conversion_feature_rows(spark, data_dir)
     return features.forest_importance(rows, "target", list(NUMERIC_FEATURES), list(CATEGORICAL_FEATURES))
+
+
+# -- engagement ---------------------------------------------------------------------
+
+
+def run_email_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.email_engagement(channel_model(spark, data_dir))
+
+
+def run_churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.churn_reasons(Tables(utc_session(spark), data_dir).churn_details)
+
+
+def run_activity_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.activity_depth(channel_model(spark, data_dir))
