@@ -179,12 +179,17 @@ def run_benchmark_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- weekly run --------------------------------------------------------------
 
 
-def weekly_root(spark: SparkSession) -> str:
-    return os.path.join(weekly.shared_root(spark), "tallyspark", "weekly_report")
+def output_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Shared folder of a job's written outputs, one per source folder, so runs
+    over different sources never resume or replace each other's outputs."""
+    import hashlib
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return os.path.join(weekly.shared_root(spark), "tallyspark", job, tag)
 
 
 def run_weekly(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_REPORT) -> weekly.WeeklyReport:
-    report = weekly.WeeklyReport(utc_session(spark), data_dir, weekly_root(spark), cfg)
+    report = weekly.WeeklyReport(utc_session(spark), data_dir, output_root(spark, "weekly_report", data_dir), cfg)
     report.run()
     return report
 
@@ -216,14 +221,14 @@ HISTORY_RUN_DATES = (
 
 
 def run_weekly_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = os.path.join(weekly.shared_root(spark), "tallyspark", "metric_history")
+    root = output_root(spark, "metric_history", data_dir)
     return weekly.weekly_metric_history(utc_session(spark), data_dir, root, list(HISTORY_RUN_DATES))
 
 
 def run_export_report_files(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_REPORT) -> DataFrame:
-    root = os.path.join(weekly.shared_root(spark), "tallyspark")
-    m = channel_model(spark, data_dir, cfg).materialize(os.path.join(root, "export_shared"))
-    folder = os.path.join(root, "exports", f"as_of={cfg.as_of.isoformat()}")
+    root = output_root(spark, "exports", data_dir)
+    m = channel_model(spark, data_dir, cfg).materialize(os.path.join(root, "_shared"))
+    folder = os.path.join(root, f"as_of={cfg.as_of.isoformat()}")
     return weekly.export_report_files(weekly.report_frames(m), folder)
 
 
@@ -273,7 +278,7 @@ def run_week_over_week_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    quarantine = os.path.join(weekly.shared_root(spark), "tallyspark", "quarantine")
+    quarantine = os.path.join(output_root(spark, "sources", data_dir), "quarantine")
     _, summary = load_sources(utc_session(spark), data_dir, quarantine)
     return summary
 
@@ -321,9 +326,9 @@ def run_profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the automation table; write the per-column profile and the dataset
     row as JSON records; return the dataset row."""
     p = journeys_profile(spark, data_dir)
-    folder = os.path.join(weekly.shared_root(spark), "tallyspark", "profiles", "journeys")
-    write_result(p.columns_profile(), os.path.join(folder, "columns"), "json")
-    write_result(p.dataset(), os.path.join(folder, "dataset"), "json")
+    folder = os.path.join(output_root(spark, "profiles", data_dir), "journeys")
+    write_result(p.columns_profile(), os.path.join(folder, "columns"), "json", replace=True)
+    write_result(p.dataset(), os.path.join(folder, "dataset"), "json", replace=True)
     return spark.read.schema(p.dataset().schema).json(os.path.join(folder, "dataset"))
 
 
@@ -362,13 +367,13 @@ def run_summary_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary report of billing orders; the parts are written as JSON beside it."""
     s = orders_summary(spark, data_dir)
-    folder = os.path.join(weekly.shared_root(spark), "tallyspark", "summaries", "billing_orders")
-    write_result(s.numeric_summary(), os.path.join(folder, "numeric_summary"), "json")
-    write_result(s.group_summary(list(GROUP_SUMMARY_COLUMNS)), os.path.join(folder, "group_summary"), "json")
-    write_result(s.highlights(), os.path.join(folder, "highlights"), "json")
+    folder = os.path.join(output_root(spark, "summaries", data_dir), "billing_orders")
+    write_result(s.numeric_summary(), os.path.join(folder, "numeric_summary"), "json", replace=True)
+    write_result(s.group_summary(list(GROUP_SUMMARY_COLUMNS)), os.path.join(folder, "group_summary"), "json", replace=True)
+    write_result(s.highlights(), os.path.join(folder, "highlights"), "json", replace=True)
     highlights = spark.read.schema(s.highlights().schema).json(os.path.join(folder, "highlights"))
     report = s.report(highlights)
-    write_result(report, os.path.join(folder, "report"), "json")
+    write_result(report, os.path.join(folder, "report"), "json", replace=True)
     return spark.read.schema(report.schema).json(os.path.join(folder, "report"))
 
 
@@ -406,12 +411,12 @@ def run_kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_kpi_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI health of the orders table; status rows and the health row are written as JSON."""
-    folder = os.path.join(weekly.shared_root(spark), "tallyspark", "kpis", "billing_orders")
+    folder = os.path.join(output_root(spark, "kpis", data_dir), "billing_orders")
     status = _order_kpi_status(spark, data_dir)
-    write_result(status, os.path.join(folder, "status"), "json")
+    write_result(status, os.path.join(folder, "status"), "json", replace=True)
     status = spark.read.schema(status.schema).json(os.path.join(folder, "status"))
     health = kpi.kpi_health(status)
-    write_result(health, os.path.join(folder, "health"), "json")
+    write_result(health, os.path.join(folder, "health"), "json", replace=True)
     return spark.read.schema(health.schema).json(os.path.join(folder, "health"))
 
 
@@ -542,8 +547,8 @@ def run_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     binned = features.binned_values(rows, "user_id", list(NUMERIC_FEATURES) + ["target"], list(CATEGORICAL_FEATURES))
     mi = features.mutual_information(binned, "user_id")
     ranked = features.rank_features(q, c, mi)
-    folder = os.path.join(weekly.shared_root(spark), "tallyspark", "feature_ranking")
-    write_result(ranked, folder, "json")
+    folder = os.path.join(output_root(spark, "feature_ranking", data_dir), "ranked")
+    write_result(ranked, folder, "json", replace=True)
     return spark.read.schema(ranked.schema).json(folder).select("feature", "data_type", "composite_score", "rank")
 
 
@@ -632,10 +637,7 @@ def run_business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_folder(spark: SparkSession, name: str, data_dir: str) -> str:
     """State and output of a stream, one folder per source folder."""
-    import hashlib
-
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(weekly.shared_root(spark), "tallyspark", "streams", name, tag)
+    return output_root(spark, f"streams/{name}", data_dir)
 
 
 def run_daily_connections_stream(spark: SparkSession, data_dir: str) -> DataFrame:

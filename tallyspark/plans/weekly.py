@@ -356,8 +356,8 @@ def export_report_files(reports: dict[str, DataFrame], folder: str, parallelism:
 
     def export(item):
         name, df = item
-        write_result(df, os.path.join(folder, name, "json"), "json")
-        write_result(df, os.path.join(folder, name, "csv"), "csv")
+        write_result(df, os.path.join(folder, name, "json"), "json", replace=True)
+        write_result(df, os.path.join(folder, name, "csv"), "csv", replace=True)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(export, reports.items()))

@@ -93,11 +93,27 @@ class Tables:
         }
         return cls(spark, None, conformed)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "Tables":
+        """Sources registered in the session catalog (``spark.table``), checked
+        against their declared schemas when first used."""
+        t = cls(spark, None)
+        t.database = database
+        return t
+
+    database: str | None = None
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.data_dir is None:
+            if self.data_dir is not None:
+                self._frames[name] = load_table(self.spark, name, self.data_dir)
+            elif self.database is not None or self.spark.catalog.tableExists(name):
+                qualified = f"{self.database}.{name}" if self.database else name
+                df = self.spark.table(qualified)
+                schema = SOURCE_SCHEMAS.get(name)
+                self._frames[name] = conform(df, schema, name) if schema is not None else df
+            else:
                 raise KeyError(name)
-            self._frames[name] = load_table(self.spark, name, self.data_dir)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -201,13 +217,15 @@ def read_as_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
-def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a result table, replacing any earlier output at ``path``.
+def write_result(df: DataFrame, path: str, fmt: str = "parquet", replace: bool = False) -> None:
+    """Write a result table to ``path``.
 
     ``json`` writes JSON records, ``csv`` writes text with a header (NULL is an
-    empty field), ``parquet`` keeps types.
+    empty field), ``parquet`` keeps types. An existing path is an error unless
+    ``replace`` is set, which callers use only for output folders they own.
     """
-    w = df.write.mode("overwrite")
+    mode = "overwrite" if replace else "errorifexists"
+    w = df.write.mode(mode)
     if fmt == "json":
         w.option("ignoreNullFields", False).json(path)
     elif fmt == "csv":
@@ -218,7 +236,7 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
             ]
         )
         (
-            flat.write.mode("overwrite")
+            flat.write.mode(mode)
             .option("header", True)
             .option("nullValue", "")
             .option("emptyValue", '""')

@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import kpi, profile
@@ -58,7 +59,9 @@ def test_csv_nulls_are_empty_fields_and_json_keeps_rows(spark):
     assert sorted(tuple(r) for r in back_csv.collect()) == [("1", None, "2.5"), ("2", "a,b", None)]
     back_json = spark.read.schema(df.schema).json(os.path.join(folder, "json"))
     assert rows_of_spark(back_json) == rows_of_spark(df)
-    write_result(df.limit(1), os.path.join(folder, "json"), "json")
+    with pytest.raises(Exception):
+        write_result(df.limit(1), os.path.join(folder, "json"), "json")
+    write_result(df.limit(1), os.path.join(folder, "json"), "json", replace=True)
     assert spark.read.schema(df.schema).json(os.path.join(folder, "json")).count() == 1
 
 

@@ -172,3 +172,11 @@ def test_first_activity_stream_lowers_first_dates_with_late_rows(spark):
         1: (date(2025, 12, 2), 11, date(2025, 12, 20)),
         4: (date(2026, 2, 1), None, None),
     }
+
+
+def test_tables_from_the_catalog(spark, sf0001):
+    Tables(spark, sf0001).accounts.createOrReplaceTempView("accounts")
+    t = Tables.from_catalog(spark)
+    assert t.accounts.count() == Tables(spark, sf0001).accounts.count()
+    with pytest.raises(KeyError):
+        t["no_such_table"]
