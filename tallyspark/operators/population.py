@@ -12,6 +12,7 @@ that follows is one-to-one or one-to-few on ``user_id`` and cannot explode.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, time
 from functools import reduce
 
@@ -259,15 +260,19 @@ class ChannelModel:
         one scan and one shuffle of each source.
         """
         spark = self.spark
-        out = {}
-        for name, df in (
-            ("members", self.members()),
-            ("snapshot", self.snapshot()),
-            ("activity", self.activity(ALL_FACTS)),
-        ):
-            path = os.path.join(folder, name)
-            df.write.mode("overwrite").parquet(path)
-            out[name] = spark.read.parquet(path)
+        frames = {
+            "members": self.members(),
+            "snapshot": self.snapshot(),
+            "activity": self.activity(ALL_FACTS),
+        }
+
+        def write(name: str) -> None:
+            frames[name].write.mode("overwrite").parquet(os.path.join(folder, name))
+
+        # Three independent jobs, submitted together.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            list(pool.map(write, frames))
+        out = {name: spark.read.parquet(os.path.join(folder, name)) for name in frames}
         model = ChannelModel(self.t, self.cfg)
         model._materialized = out
         return model

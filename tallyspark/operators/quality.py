@@ -138,36 +138,48 @@ def count_consistency_check(
     return j.select(key, F.when(same, "pass").otherwise("warn").alias("status"), "a", "b")
 
 
-def week_over_week_check(daily: DataFrame, max_change: float = 0.5) -> DataFrame:
-    """Weekly connections per lower-cased channel against the calendar week before.
+def check_week_over_week(
+    weekly: DataFrame, week: str, value: str, by: list[str], max_change: float = 0.5
+) -> DataFrame:
+    """Warn where a weekly value moved more than ``max_change`` against the
+    calendar week 7 days earlier.
 
-    ``previous`` is the value of the week 7 days earlier (0 when absent), so a
-    gap week compares with zero, not with an older week. The change is relative
-    to ``abs(previous)`` and NULL when previous is 0.
+    ``previous`` is that week's value (0 when absent), so a gap week compares
+    with zero, not with an older week; the change is relative to
+    ``abs(previous)`` and NULL when previous is 0. An equi-join on (by, week)
+    replaces a window, so no series is held in one task.
     """
-    weekly = daily.groupBy(
-        F.lower("channel").alias("channel"), sunday_week("day").alias("week")
-    ).agg(F.sum("connections").cast("long").alias("value"))
     prev = weekly.select(
-        "channel", F.date_add("week", 7).alias("week"), F.col("value").alias("previous")
-    )
-    j = weekly.join(prev, ["channel", "week"], "left").withColumn(
-        "previous", F.coalesce(F.col("previous"), F.lit(0)).cast("long")
-    )
+        *[F.col(b).alias(f"_p_{b}") for b in by],
+        F.date_add(F.col(week), 7).alias("_p_week"),
+        F.col(value).alias("previous"),
+    )
+    cond = F.col(week) == F.col("_p_week")
+    for b in by:
+        cond = cond & F.col(b).eqNullSafe(F.col(f"_p_{b}"))
+    j = weekly.join(prev, cond, "left").withColumn("previous", F.coalesce(F.col("previous"), F.lit(0)).cast("long"))
     change = F.try_divide(
-        F.abs(F.col("value") - F.col("previous")).cast("double"),
+        F.abs(F.col(value) - F.col("previous")).cast("double"),
         F.nullif(F.abs(F.col("previous")), F.lit(0)).cast("double"),
     )
     return j.select(
-        "channel",
-        "week",
-        "value",
+        *by,
+        week,
+        value,
         "previous",
         change.alias("change"),
         F.when(change > max_change, "warn").otherwise("pass").alias("status"),
     )
 
 
+def week_over_week_check(daily: DataFrame, max_change: float = 0.5) -> DataFrame:
+    """Weekly connections per lower-cased channel against the week before."""
+    weekly = daily.groupBy(
+        F.lower("channel").alias("channel"), sunday_week("day").alias("week")
+    ).agg(F.sum("connections").cast("long").alias("value"))
+    return check_week_over_week(weekly, "week", "value", ["channel"], max_change)
+
+
 def report_quality_checks(summary: DataFrame, daily: DataFrame, min_rows: int = 2, max_null: float = 0.05) -> DataFrame:
     """The report's default checks: channel summary row count and the NULL share
     of daily connection channels (blank strings are not NULL)."""
