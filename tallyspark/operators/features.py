@@ -8,6 +8,8 @@ row per feature and are broadcast as such.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -270,20 +272,23 @@ def numeric_transforms(df: DataFrame, key: str, col: str, bins: int = 5) -> Data
     )
 
 
-def time_features(df: DataFrame, col: str, keep: list[str]) -> DataFrame:
-    """Hour, weekday (Monday 0), month, weekend flag and cyclical hour of a timestamp."""
+def time_features(df: DataFrame, col: str, keep: list[str], prefix: str | None = None) -> DataFrame:
+    """Hour, weekday (Monday 0), month, weekend flag and cyclical hour of a
+    timestamp column, named ``<prefix>_hour`` and so on (the prefix defaults to
+    the column name without a trailing ``_at``)."""
+    name = prefix or (col[:-3] if col.endswith("_at") else col)
     ts = F.col(col)
     hour = F.hour(ts)
     dow = F.weekday(ts)
-    angle = F.lit(2.0 * 3.141592653589793) * hour / 24.0
+    angle = F.lit(2.0 * math.pi) * hour / 24.0
     return df.select(
         *keep,
-        hour.cast("int").alias(f"{col.split('_')[0]}_hour"),
-        dow.cast("int").alias(f"{col.split('_')[0]}_dayofweek"),
-        F.month(ts).cast("int").alias(f"{col.split('_')[0]}_month"),
-        F.when(dow >= 5, 1).otherwise(0).cast("int").alias(f"{col.split('_')[0]}_is_weekend"),
-        F.sin(angle).alias(f"{col.split('_')[0]}_hour_sin"),
-        F.cos(angle).alias(f"{col.split('_')[0]}_hour_cos"),
+        hour.cast("int").alias(f"{name}_hour"),
+        dow.cast("int").alias(f"{name}_dayofweek"),
+        F.month(ts).cast("int").alias(f"{name}_month"),
+        F.when(dow >= 5, 1).otherwise(0).cast("int").alias(f"{name}_is_weekend"),
+        F.sin(angle).alias(f"{name}_hour_sin"),
+        F.cos(angle).alias(f"{name}_hour_cos"),
     )
 
 
