@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyspark.operators import kpi, profile
 from tallyspark.sources import Tables, read_as_text, read_csv, read_json, write_result
@@ -100,4 +99,3 @@ def test_top_values_ties_break_by_value(spark):
     got = [(r["rank"], r["value"], r["count"]) for r in p.top.orderBy("rank").collect()]
     assert got == [(1, "a", 2), (2, "b", 2), (3, " a", 1)]
     assert p.flags.first()["quality_flags"] == []
-    assert F  # keeps the functions import used by helpers elsewhere
