@@ -217,8 +217,27 @@ def classifier_metrics(df: DataFrame, label: str, prediction: str, score: str |
     per_score = df.groupBy(*by, F.col(score).cast("double").alias("_s")).agg(
         F.count_if(y).alias("_pos"), F.count_if(~y).alias("_neg")
     )
-    w = Window.partitionBy(*by).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    # Negatives below each score: a prefix sum over range partitions of
+    # (segment, score), so a segment with many distinct scores (a continuous
+    # score) spans many tasks; block totals carry the sum across blocks.
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*by, "_s"]
+    ranged = per_score.repartitionByRange(n_parts, *keys).withColumn("_pid", F.spark_partition_id())
+    blocks = ranged.groupBy("_pid", *by).agg(F.sum("_neg").alias("_bneg"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if by else (
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = blocks.select(
+        F.col("_pid").alias("_opid"),
+        *[F.col(b).alias(f"_o_{b}") for b in by],
+        F.coalesce(F.sum("_bneg").over(earlier), F.lit(0)).alias("_off"),
+    )
+    local_w = Window.partitionBy("_pid", *by).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_lbelow", F.coalesce(F.sum("_neg").over(local_w), F.lit(0)))
+    cond = F.col("_pid") == F.col("_opid")
+    for b in by:
+        cond = cond & F.col(b).eqNullSafe(F.col(f"_o_{b}"))
+    ranked = local.join(offsets, cond).withColumn("_below", F.col("_off") + F.col("_lbelow"))
     auc = ranked.groupBy(*by).agg(
         F.sum(F.col("_pos") * (F.col("_below") + F.col("_neg") * 0.5)).alias("_w"),
         F.sum("_pos").alias("_P"),

@@ -177,3 +177,16 @@ def test_chi_square_keeps_null_categories(spark):
     obs = np.array([[5, 2], [3, 4]], dtype=float)
     exp = obs.sum(1, keepdims=True) * obs.sum(0, keepdims=True) / obs.sum()
     assert got["chi2_statistic"] == pytest.approx(round(((obs - exp) ** 2 / exp).sum(), 4), abs=1e-9)
+
+
+def test_auc_with_a_continuous_score_spread_over_partitions(spark):
+    rng = random.Random(21)
+    rows = [("big" if i % 10 else None, int(rng.random() < 0.4), rng.random()) for i in range(600)]
+    rows += [("tie", 1, 0.5), ("tie", 0, 0.5), ("tie", 0, 0.1)]
+    df = spark.createDataFrame([(g, y, int(s > 0.5), s) for g, y, s in rows], "g string, y int, pred int, score double")
+    got = {r["g"]: r["auc_roc"] for r in features.classifier_metrics(df, "y", "pred", "score", ["g"]).collect()}
+    for g in ("big", None, "tie"):
+        pos = [s for gg, y, s in rows if gg == g and y == 1]
+        neg = [s for gg, y, s in rows if gg == g and y == 0]
+        wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+        assert got[g] == pytest.approx(wins / (len(pos) * len(neg)))
