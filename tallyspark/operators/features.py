@@ -136,9 +136,19 @@ def binned_values(df: DataFrame, key: str, numeric: list[str], categorical: list
 
 
 def _entropy_of_counts(counts: DataFrame, group: str) -> DataFrame:
-    total = F.sum("n").over(Window.partitionBy(group))
-    p = F.col("n") / total
-    return counts.withColumn("_h", -p * F.log2(p)).groupBy(group).agg(F.sum("_h").alias("entropy"))
+    """Entropy per group from (group, value, n) counts.
+
+    Group totals are a small aggregate joined back on the group key, so a
+    group with very many distinct values is still spread over many tasks.
+    """
+    totals = counts.groupBy(group).agg(F.sum("n").alias("_total"))
+    p = F.col("n") / F.col("_total")
+    return (
+        join_null_safe(counts, totals, [group])
+        .withColumn("_h", -p * F.log2(p))
+        .groupBy(group)
+        .agg(F.sum("_h").alias("entropy"))
+    )
 
 
 def column_entropy(values: DataFrame) -> DataFrame:
@@ -150,22 +160,26 @@ def column_entropy(values: DataFrame) -> DataFrame:
 
 def mutual_information(values: DataFrame, key: str, target_feature: str = "target") -> DataFrame:
     """MI in bits of each feature with the target, and MI / H(target) capped at 1
-    (0 when the target's entropy is 0)."""
+    (0 when the target's entropy is 0).
+
+    Joint counts per (feature, value, target value) are joined to the
+    marginals and totals by key (NULL values are categories), with no window
+    over a whole feature.
+    """
     tgt = values.filter(F.col("feature") == target_feature).select(key, F.col("value").alias("_t"))
     feats = values.filter(F.col("feature") != target_feature)
     joint = feats.join(tgt, key).groupBy("feature", "value", "_t").agg(F.count(F.lit(1)).alias("n"))
-    n_all = F.sum("n").over(Window.partitionBy("feature"))
-    pf = F.sum("n").over(Window.partitionBy("feature", "value")) / n_all
-    pt = F.sum("n").over(Window.partitionBy("feature", "_t")) / n_all
-    pj = F.col("n") / n_all
-    terms = joint.withColumn("_mi", pj * F.log2(pj / (pf * pt)))
-    mi = terms.groupBy("feature").agg(F.sum("_mi").alias("mi"))
+    pf = joint.groupBy("feature", "value").agg(F.sum("n").alias("_nf"))
+    pt = joint.groupBy("feature", "_t").agg(F.sum("n").alias("_nt"))
+    totals = joint.groupBy("feature").agg(F.sum("n").alias("_n"))
+    j = join_null_safe(join_null_safe(join_null_safe(joint, pf, ["feature", "value"]), pt, ["feature", "_t"]), totals, ["feature"])
+    term = F.col("n") / F.col("_n") * F.log2(F.col("n") * F.col("_n") / (F.col("_nf") * F.col("_nt")))
+    mi = j.groupBy("feature").agg(F.sum(term).alias("mi"))
     counts = tgt.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).withColumn("g", F.lit(1))
     # The target's entropy is a scalar subquery, inlined as a constant.
     ht = _entropy_of_counts(counts, "g").agg(F.max("entropy")).scalar()
-    j = mi
     norm = F.when(ht > 0, F.least(F.lit(1.0), F.col("mi") / ht)).otherwise(F.lit(0.0))
-    return j.select("feature", round_half_up("mi", 4).alias("mi"), round_half_up(norm, 4).alias("normalized_mi"))
+    return mi.select("feature", round_half_up("mi", 4).alias("mi"), round_half_up(norm, 4).alias("normalized_mi"))
 
 
 def rank_features(quality: DataFrame, correlation: DataFrame, information: DataFrame) -> DataFrame:
