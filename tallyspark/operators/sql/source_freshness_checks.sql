@@ -7,4 +7,4 @@ WITH c AS (
   UNION ALL SELECT 'journeys', 'created_at', max(created_at) FROM journeys
   UNION ALL SELECT 'billing_orders', 'ordered_at', max(ordered_at) FROM billing_orders),
 h AS (SELECT *, (epoch(TIMESTAMPTZ '2026-05-02 00:00:00+00') - epoch(newest)) / 3600.0 AS observed FROM c)
-SELECT table_name, column_name, CASE WHEN observed <= 72 THEN 'pass' ELSE 'warn' END AS status, observed, 72.0 AS threshold FROM h
+SELECT table_name, column_name, CASE WHEN observed <= 72 THEN 'pass' ELSE 'warn' END AS status, observed, 72.0::DOUBLE AS threshold FROM h
