@@ -10,9 +10,6 @@ f AS (
   FROM (SELECT DISTINCT user_id, primary_plan_type FROM accounts) a
   LEFT JOIN seg ON seg.user_id = a.user_id LEFT JOIN em ON em.user_id = a.user_id LEFT JOIN jr ON jr.user_id = a.user_id
   LEFT JOIN snap ON snap.user_id = a.user_id LEFT JOIN conv ON conv.user_id = a.user_id),
-long AS (
-  SELECT user_id, 'seg_actions' AS feature, CAST(seg_actions AS DOUBLE) AS x, target FROM f
-  ),
 txt AS (
   SELECT 'plan' AS feature, plan AS v FROM f
   UNION ALL SELECT 'country', country FROM f
