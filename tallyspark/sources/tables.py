@@ -77,12 +77,16 @@ class Tables:
     """Lazily loaded source tables, by logical name.
 
     ``Tables(spark, data_dir)`` reads ``<data_dir>/<name>.parquet``;
+    ``Tables.from_catalog(spark, database)`` reads catalog tables;
     ``Tables.of(spark, frames)`` wraps frames built elsewhere (tests, streams).
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str | None = None, frames=None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str | None = None, frames=None, database: str | None = None
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        self.database = database
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     @classmethod
@@ -97,11 +101,7 @@ class Tables:
     def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "Tables":
         """Sources registered in the session catalog (``spark.table``), checked
         against their declared schemas when first used."""
-        t = cls(spark, None)
-        t.database = database
-        return t
-
-    database: str | None = None
+        return cls(spark, None, None, database)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -127,7 +127,7 @@ class Tables:
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.data_dir, merged)
+        return Tables(self.spark, self.data_dir, merged, self.database)
 
 
 def source_load_summary(tables: Tables, names=SOURCE_TABLES) -> DataFrame:
