@@ -63,9 +63,10 @@ REPORTS: dict[str, Callable[[ChannelModel], DataFrame]] = {
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediate and result tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    only when neither is set, as on a laptop, a private temporary folder is
-    created and registered as the checkpoint folder.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set, a local-mode session (a laptop) gets a private
+    temporary folder registered as its checkpoint folder; on a cluster this is
+    an error, since a machine-local folder is not shared.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -74,6 +75,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
     import tempfile
 
     folder = tempfile.mkdtemp(prefix="tallyspark-")
