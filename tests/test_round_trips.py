@@ -99,3 +99,44 @@ def test_top_values_ties_break_by_value(spark):
     got = [(r["rank"], r["value"], r["count"]) for r in p.top.orderBy("rank").collect()]
     assert got == [(1, "a", 2), (2, "b", 2), (3, " a", 1)]
     assert p.flags.first()["quality_flags"] == []
+
+
+def _ranking(spark, rows):
+    from tallyspark.operators import features as fx
+
+    numeric = ["seg_actions", "delivered", "journeys"]
+    q = fx.feature_quality(rows, ["plan", *numeric, "country"])
+    c = fx.feature_correlation(rows, numeric, "target")
+    mi = fx.mutual_information(fx.binned_values(rows, "user_id", numeric + ["target"], ["plan", "country"]), "user_id")
+    return rows_of_spark(fx.rank_features(q, c, mi))
+
+
+def test_feature_ranking_from_a_csv_export_is_the_same(spark, sf0001):
+    from tallyspark.plans.jobs import conversion_features_text
+
+    rows = conversion_features_text(spark, sf0001)
+    folder = fresh_dir()
+    write_result(rows, os.path.join(folder, "features"), "csv")
+    from_csv = read_csv(spark, os.path.join(folder, "features"))
+    assert _ranking(spark, from_csv) == _ranking(spark, rows)
+
+
+def test_summary_report_from_text_exports_is_the_same(spark, sf0001):
+    orders = Tables(spark, sf0001).billing_orders
+    folder = fresh_dir()
+    write_result(read_as_text(orders), os.path.join(folder, "csv"), "csv")
+    path = os.path.join(folder, "orders.json")
+    with open(path, "w") as f:
+        json.dump([json.loads(r) for r in read_as_text(orders).toJSON().collect()], f)
+
+    def report(df):
+        s = profile.SummaryReport(df.select(*orders.columns), by="plan")
+        return (
+            rows_of_spark(s.report()),
+            rows_of_spark(s.numeric_summary()),
+            rows_of_spark(s.group_summary(["amount", "days_from_signup_to_order"])),
+        )
+
+    expected = report(orders)
+    assert report(read_csv(spark, os.path.join(folder, "csv"))) == expected
+    assert report(read_json(spark, path)) == expected
