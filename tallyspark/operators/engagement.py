@@ -95,3 +95,28 @@ def activity_depth(m: ChannelModel) -> DataFrame:
         pct(F.col("user_weeks"), total, 1).alias("pct_of_segment"),
         F.round("_logins", 2).alias("avg_logins"),
     )
+
+
+def plan_migration(m: ChannelModel) -> DataFrame:
+    """Month-over-month moves between snapshot plans of each channel's users.
+
+    For users with a snapshot in a month and in the next one: one row per
+    channel, month, plan then and plan a month later (a NULL plan is free),
+    with the users and their share of the channel's users on that plan in
+    that month (1 place). The two months are matched by an equi-join on
+    (user, next month), one row per side.
+    """
+    free = m.cfg.free_plan
+    snaps = m.t.monthly_profiles.select(
+        "user_id", "month", F.coalesce(F.col("monthly_plan"), F.lit(free)).alias("plan")
+    ).dropDuplicates(["user_id", "month"])
+    nxt = snaps.select(
+        "user_id", F.add_months(F.col("month"), -1).alias("month"), F.col("plan").alias("to_plan")
+    )
+    moves = snaps.withColumnRenamed("plan", "from_plan").join(nxt, ["user_id", "month"])
+    j = m.members().select("user_id", "channel").join(moves, "user_id")
+    counts = j.groupBy("channel", "month", "from_plan", "to_plan").agg(F.count(F.lit(1)).alias("users"))
+    totals = counts.groupBy("channel", "month", "from_plan").agg(F.sum("users").alias("_total"))
+    return counts.join(totals, ["channel", "month", "from_plan"]).select(
+        "channel", "month", "from_plan", "to_plan", "users", pct(F.col("users"), F.col("_total"), 1).alias("pct_of_from")
+    )

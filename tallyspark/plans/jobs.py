@@ -679,3 +679,7 @@ def run_churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_activity_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.activity_depth(channel_model(spark, data_dir))
+
+
+def run_plan_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.plan_migration(channel_model(spark, data_dir))
