@@ -120,3 +120,41 @@ def plan_migration(m: ChannelModel) -> DataFrame:
     return counts.join(totals, ["channel", "month", "from_plan"]).select(
         "channel", "month", "from_plan", "to_plan", "users", pct(F.col("users"), F.col("_total"), 1).alias("pct_of_from")
     )
+
+
+def channel_reactivation(m: ChannelModel, accuracy: int = 10000) -> DataFrame:
+    """Per channel: users who disconnected, those who connected again after
+    their first disconnect, the return rate (1 place) and the approximate
+    median days from that disconnect to the first later connection.
+
+    The first disconnect is one row per (user, channel); it is joined to the
+    user's connections, a many-to-one join that forms no pairs (AQE splits a
+    hot account's side), and reduced to the first later connection.
+    """
+    pop = m.pop()
+    first_off = (
+        pop.filter(F.col("is_deleted") & F.col("deleted_at").isNotNull())
+        .groupBy("user_id", "channel")
+        .agg(F.min("deleted_at").alias("_off"))
+    )
+    back = (
+        pop.select("user_id", "channel", F.col("created_at").alias("_on"))
+        .join(first_off, ["user_id", "channel"])
+        .filter(F.col("_on") > F.col("_off"))
+        .groupBy("user_id", "channel")
+        .agg(F.min("_on").alias("_return"))
+    )
+    j = first_off.join(back.select("user_id", "channel", "_return"), ["user_id", "channel"], "left")
+    days = F.datediff(F.to_date("_return"), F.to_date("_off"))
+    agg = j.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("disconnected_users"),
+        F.count("_return").alias("returned_users"),
+        F.percentile_approx(days, 0.5, accuracy).cast("long").alias("median_days_to_return"),
+    )
+    return agg.select(
+        "channel",
+        "disconnected_users",
+        "returned_users",
+        pct("returned_users", "disconnected_users").alias("return_rate"),
+        "median_days_to_return",
+    )

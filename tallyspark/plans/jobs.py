@@ -683,3 +683,7 @@ def run_activity_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_plan_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.plan_migration(channel_model(spark, data_dir))
+
+
+def run_channel_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.channel_reactivation(channel_model(spark, data_dir))
