@@ -198,16 +198,34 @@ def run_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_weekly(spark, data_dir).output("headline")
 
 
+def weekly_frames(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_REPORT):
+    """The weekly run's reports, derived results and checks as lazy frames over
+    one materialized set of user facts (written once to the shared folder)."""
+    shared = os.path.join(output_root(spark, "weekly_inputs", data_dir), f"as_of={cfg.as_of.isoformat()}")
+    m = channel_model(spark, data_dir, cfg).materialize(shared)
+    reports = weekly.report_frames(m)
+    derived = weekly.derived_frames(reports, cfg)
+    checks = weekly.check_frames(reports, derived)
+    return m, reports, derived, checks
+
+
 def run_threshold_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_weekly(spark, data_dir).output("derived", "threshold_recommendations")
+    m, reports, derived, checks = weekly_frames(spark, data_dir)
+    summary = quality.quality_summary(*checks.values())
+    headline = insights.headline_metrics(
+        derived["cohort_contrast"], reports["daily_connections"], reports["free_to_paid"], summary, m.cfg
+    )
+    return insights.threshold_recommendations(headline)
 
 
 def run_rate_bound_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_weekly(spark, data_dir).output("checks", "rate_bound_checks")
+    _, _, _, checks = weekly_frames(spark, data_dir)
+    return checks["rate_bound_checks"]
 
 
 def run_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_weekly(spark, data_dir).output("checks", "quality_summary")
+    _, _, _, checks = weekly_frames(spark, data_dir)
+    return quality.quality_summary(*checks.values())
 
 
 # Run dates of the metric history: four weekly runs and a rerun of the third.
