@@ -664,8 +664,9 @@ def run_daily_connections_stream(spark: SparkSession, data_dir: str) -> DataFram
     utc_session(spark)
     rows = incremental.source_stream(spark, data_dir, "integrations.parque[t]", "integrations")
     table = incremental.IncrementalTable(_stream_folder(spark, "daily_connections", data_dir), ["channel", "day"])
-    table.run_available(incremental.daily_connection_counts(rows))
-    return table.read(spark)
+    counts = incremental.daily_connection_counts(rows)
+    table.run_available(counts)
+    return table.read(spark, counts)
 
 
 def run_first_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -675,8 +676,9 @@ def run_first_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = incremental.source_stream(spark, data_dir, "segment_actions.parque[t]", "segment_actions")
     emails = incremental.source_stream(spark, data_dir, "email_sends.parque[t]", "email_sends")
     table = incremental.IncrementalTable(_stream_folder(spark, "first_activity", data_dir), ["user_id"])
-    table.run_available(incremental.first_activity(actions, emails))
-    return table.read(spark)
+    firsts = incremental.first_activity(actions, emails)
+    table.run_available(firsts)
+    return table.read(spark, firsts)
 
 
 def run_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,3 +180,14 @@ def test_tables_from_the_catalog(spark, sf0001):
     assert t.accounts.count() == Tables(spark, sf0001).accounts.count()
     with pytest.raises(KeyError):
         t["no_such_table"]
+
+
+def test_stream_without_rows_reads_as_an_empty_table(spark):
+    src = fresh_dir()
+    # One made-up connection of an untracked type: nothing to count.
+    _write_arrival(spark, src, "part-a", [(1, 10, "orbit", "api_key", datetime(2026, 4, 1), None, False, None)], "integrations")
+    table = incremental.IncrementalTable(fresh_dir(), ["channel", "day"])
+    counts = incremental.daily_connection_counts(incremental.source_stream(spark, src, "part-*", "integrations"))
+    table.run_available(counts)
+    out = table.read(spark, counts)
+    assert out.count() == 0 and out.columns == ["channel", "day", "connections", "new_signups"]
