@@ -44,7 +44,7 @@ def exact_quantiles(
     )
     # A NULL group is a group: keys compare NULL-safe.
     spans = local.join(offsets, (F.col("_pid") == F.col("_opid")) & F.col("_g").eqNullSafe(F.col("_og"))).select(
-        "_g", "_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_start"), (F.col("_off") + F.col("_cum")).alias("_end")
+        "_pid", "_g", "_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_start"), (F.col("_off") + F.col("_cum")).alias("_end")
     )
     sizes = blocks.groupBy("_g").agg(F.sum("_bc").alias("_n"))
     pos = (F.col("_n") - 1).cast("double") * F.col("_p")
@@ -60,10 +60,28 @@ def exact_quantiles(
     ranks = targets.select(F.col("_g").alias("_tg"), "_p", F.col("_lo").alias("_r"), F.lit("lo").alias("_side")).unionByName(
         targets.select(F.col("_g").alias("_tg"), "_p", F.col("_hi").alias("_r"), F.lit("hi").alias("_side"))
     )
+    # Give every target rank the block that holds it: block starts and target
+    # ranks of a group (a few rows each) are merged in rank order and each
+    # target takes the last block start at or before it.
+    starts = offsets.select(
+        F.col("_og").alias("_tg"), F.lit(None).cast("double").alias("_p"), F.col("_off").alias("_r"),
+        F.lit(None).cast("string").alias("_side"), F.col("_opid").alias("_bpid"),
+    )
+    merged = ranks.withColumn("_bpid", F.lit(None).cast("int")).unionByName(starts)
+    in_order = Window.partitionBy("_tg").orderBy(F.col("_r"), F.col("_side").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    assigned = merged.withColumn("_tpid", F.last("_bpid", ignorenulls=True).over(in_order)).filter(
+        F.col("_side").isNotNull()
+    ).drop("_bpid")
     # One row per group, probability and side: bounded by the number of groups.
+    # The block id is an equi-key, so the match is a broadcast hash join.
     hits = spans.join(
-        F.broadcast(ranks),
-        F.col("_g").eqNullSafe(F.col("_tg")) & (F.col("_start") <= F.col("_r")) & (F.col("_r") < F.col("_end")),
+        F.broadcast(assigned),
+        (F.col("_pid") == F.col("_tpid"))
+        & F.col("_g").eqNullSafe(F.col("_tg"))
+        & (F.col("_start") <= F.col("_r"))
+        & (F.col("_r") < F.col("_end")),
     ).select(F.col("_tg").alias("_g"), "_p", "_side", "_v")
     picked = hits.groupBy("_g", "_p").agg(
         F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),

@@ -175,9 +175,11 @@ def mutual_information(values: DataFrame, key: str, target_feature: str = "targe
     j = join_null_safe(join_null_safe(join_null_safe(joint, pf, ["feature", "value"]), pt, ["feature", "_t"]), totals, ["feature"])
     term = F.col("n") / F.col("_n") * F.log2(F.col("n") * F.col("_n") / (F.col("_nf") * F.col("_nt")))
     mi = j.groupBy("feature").agg(F.sum(term).alias("mi"))
-    counts = tgt.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).withColumn("g", F.lit(1))
-    # The target's entropy is a scalar subquery, inlined as a constant.
-    ht = _entropy_of_counts(counts, "g").agg(F.max("entropy")).scalar()
+    counts = tgt.groupBy("_t").agg(F.count(F.lit(1)).alias("n"))
+    # The target's entropy from scalar subqueries (its total, then the sum),
+    # inlined as constants.
+    n_all = counts.agg(F.sum("n")).scalar()
+    ht = counts.agg(F.sum(-(F.col("n") / n_all) * F.log2(F.col("n") / n_all))).scalar()
     norm = F.when(ht > 0, F.least(F.lit(1.0), F.col("mi") / ht)).otherwise(F.lit(0.0))
     return mi.select("feature", round_half_up("mi", 4).alias("mi"), round_half_up(norm, 4).alias("normalized_mi"))
 
