@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..config import DEFAULT_REPORT, ReportConfig
+from ..functions.shared import shared_root
 from ..operators import channel, insights, journeys, quality
 from ..operators.population import ChannelModel
 from ..sources.schemas import SOURCE_TABLES
@@ -60,30 +61,6 @@ REPORTS: dict[str, Callable[[ChannelModel], DataFrame]] = {
 }
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for written intermediate and result tables.
-
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a local-mode session (a laptop) gets a private
-    temporary folder registered as its checkpoint folder; on a cluster this is
-    an error, since a machine-local folder is not shared.
-    """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return os.path.dirname(current.rstrip("/"))
-    if not sc.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
-    import tempfile
-
-    folder = tempfile.mkdtemp(prefix="tallyspark-")
-    sc.setCheckpointDir(folder)
-    return folder
-
-
 def report_frames(m: ChannelModel) -> dict[str, DataFrame]:
     return {name: fn(m) for name, fn in REPORTS.items()}
 
