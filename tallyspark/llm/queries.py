@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .fingerprints import compare_in_order
 from .packing import pack_documents
 from .secret_scan import scan_secrets
 from .sharding import shard_rows
@@ -77,3 +78,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 2048 tokens."""
     documents = _table(spark, data_dir, "documents")
     return pack_documents(documents, "doc_id", "text", tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document beside that of a copy whose end was replaced."""
+    return compare_in_order(_table(spark, data_dir, "documents"), "doc_id", "text")
