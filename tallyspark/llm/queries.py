@@ -11,10 +11,12 @@ from .fingerprints import compare_in_order
 from .packing import pack_documents
 from .secret_scan import scan_secrets
 from .sharding import shard_rows
+from .simhash_dedup import simhash_groups
 from .url_filter import judge_urls
 
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
+SIMHASH_WORDS, SIMHASH_DISTANCE = 4, 4
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
 # Hosts and path beginnings with a verdict of their own; the longest that fits counts.
@@ -83,3 +85,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document beside that of a copy whose end was replaced."""
     return compare_in_order(_table(spark, data_dir, "documents"), "doc_id", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash_groups(_table(spark, data_dir, "documents"), "doc_id", "text", SIMHASH_WORDS, SIMHASH_DISTANCE)
