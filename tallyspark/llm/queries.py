@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .fingerprints import compare_in_order
+from .line_dedup import drop_repeated_passages
 from .packing import pack_documents
 from .secret_scan import scan_secrets
 from .sharding import shard_rows
@@ -90,3 +91,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash_groups(_table(spark, data_dir, "documents"), "doc_id", "text", SIMHASH_WORDS, SIMHASH_DISTANCE)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with passages that repeat across them kept once."""
+    return drop_repeated_passages(_table(spark, data_dir, "documents"), "doc_id", "text")
