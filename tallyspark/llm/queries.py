@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .fingerprints import compare_in_order
@@ -13,9 +13,11 @@ from .packing import pack_documents
 from .secret_scan import scan_secrets
 from .sharding import shard_rows
 from .simhash_dedup import simhash_groups
+from .toxicity import score_toxicity
 from .url_filter import judge_urls
 
 SHARDS = 8
+TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 2048
 SIMHASH_WORDS, SIMHASH_DISTANCE = 4, 4
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +98,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, with passages that repeat across them kept once."""
     return drop_repeated_passages(_table(spark, data_dir, "documents"), "doc_id", "text")
+
+
+def held_out(key: str) -> Column:
+    """Whether a document is kept from learning, to measure on."""
+    return F.crc32(F.col(key).cast("string")) % 4 == 2
+
+
+def learned_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity labels that may be learned from."""
+    return _table(spark, data_dir, "labels").filter(~held_out("doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labels."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(documents, "doc_id", "text", learned_labels(spark, data_dir), "toxic")
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "evidence",
+    )
