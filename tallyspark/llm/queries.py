@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .decontamination import find_benchmark_items
 from .fingerprints import compare_in_order
 from .line_dedup import drop_repeated_passages
 from .packing import pack_documents
@@ -121,3 +122,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
         "evidence",
     )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in the documents, with place and similarity."""
+    benchmark = _table(spark, data_dir, "benchmark")
+    return find_benchmark_items(_table(spark, data_dir, "documents"), "doc_id", "text", benchmark, "item_id", "text")
