@@ -11,6 +11,7 @@ from .decontamination import find_benchmark_items
 from .fingerprints import compare_in_order
 from .line_dedup import drop_repeated_passages
 from .packing import pack_documents
+from .page_text import extract_articles
 from .secret_scan import scan_secrets
 from .sharding import shard_rows
 from .simhash_dedup import simhash_groups
@@ -128,3 +129,9 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in the documents, with place and similarity."""
     benchmark = _table(spark, data_dir, "benchmark")
     return find_benchmark_items(_table(spark, data_dir, "documents"), "doc_id", "text", benchmark, "item_id", "text")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without the parts that belong to its site."""
+    articles = extract_articles(_table(spark, data_dir, "pages").select("page_id", "url", "html"), "url", "html")
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
