@@ -15,6 +15,7 @@ from __future__ import annotations
 import array
 import bisect
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from .numbering import numbered
 
 # Words whose ids a Python worker keeps; the memory starts afresh beyond it.
-WORD_MEMORY = 400_000
+WORD_MEMORY = 800_000
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -46,16 +47,22 @@ class WordEncoder:
         ends = [i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]
         self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         self.ends_word[ends] = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: set[str]) -> None:
         known = self.known
-        # A letter and the mark after it never share a token.
-        cut = [w for w in words if len(w) > 1 and w[-1] in ",.;:!?" and w[-2].isalpha()]
-        plain = [w for w in (words - set(cut)) | {w[:-1] for w in cut} | {w[-1] for w in cut} if w not in known]
+        # Letters and digits never share a token with the marks after them.
+        heads = {
+            w: head
+            for w in words
+            if (head := w.rstrip(string.punctuation)) != w and head and head[-1].isalnum() and not any(s in w for s in self.special)
+        }
+        tails = {w[len(head) :] for w, head in heads.items()}
+        plain = [w for w in (words - heads.keys()) | set(heads.values()) | tails if w not in known]
         letters = [w for w in plain if w.isalpha()]
         for at in range(0, len(letters), 10_000):
             part = letters[at : at + 10_000]
@@ -69,7 +76,7 @@ class WordEncoder:
                 known[w] = data[start:end]
                 start = end
         known.update((w, self._ids(w).tobytes()) for w in plain if w not in known)
-        known.update((w, known[w[:-1]] + known[w[-1]]) for w in cut)
+        known.update((w, known[head] + known[w[len(head) :]]) for w, head in heads.items())
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), 64):
