@@ -99,15 +99,15 @@ def _bin_label(x: F.Column, lo: F.Column, hi: F.Column, bins: int) -> F.Column:
     step = (hi - lo) / bins
     k = F.least(F.floor((x - lo) / step), F.lit(bins - 1)).cast("long")
     return (
-        F.when(x.isNull(), F.lit("NA"))
-        .when(hi == lo, F.lit("bin_0"))
+        F.when(hi == lo, F.lit("bin_0"))
+        .when(x.isNull(), F.lit("NA"))
         .otherwise(F.concat(F.lit("bin_"), k.cast("string")))
     )
 
 
 def equal_width_bins(df: DataFrame, key: str, features: list[str], bins: int = 10) -> DataFrame:
     """(key, feature, bin) for each numeric feature: bin_k with
-    k = min(floor((x - min) / step), bins - 1); NULL is NA; a constant feature is bin_0."""
+    k = min(floor((x - min) / step), bins - 1); a constant feature is bin_0 in every row; other NULLs are NA."""
     long = df.select(
         F.col(key),
         F.explode(
@@ -266,22 +266,21 @@ def classifier_metrics(df: DataFrame, label: str, prediction: str, score: str |
 
 
 def regressor_metrics(df: DataFrame, y: str, pred: str) -> DataFrame:
-    """n, MAE, RMSE and R^2 = 1 - SSE / SST (NULL when SST is 0), in one pass."""
+    """n, MAE, RMSE and R^2 = 1 - SSE / SST (NULL when all y are equal), in one pass."""
     e = F.col(y) - F.col(pred)
     agg = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(e)).alias("mae"),
         F.avg(e * e).alias("_mse"),
         F.sum(e * e).alias("_sse"),
-        F.sum(F.col(y) * F.col(y)).alias("_syy"),
-        F.sum(F.col(y)).alias("_sy"),
+        (F.var_pop(y) * F.count(y)).alias("_sst"),
+        (F.max(y) > F.min(y)).alias("_varies"),
     )
-    sst = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("n")
     return agg.select(
         "n",
         "mae",
         F.sqrt("_mse").alias("rmse"),
-        F.when(sst > 0, F.lit(1.0) - F.col("_sse") / sst).alias("r2"),
+        F.when(F.col("_varies"), F.lit(1.0) - F.try_divide("_sse", "_sst")).alias("r2"),
     )
 
 

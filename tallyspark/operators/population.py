@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, time
+from datetime import datetime, time, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -43,7 +43,7 @@ FLAG_FACTS = (
 
 def start_ts(cfg: ReportConfig) -> F.Column:
     """Midnight UTC of the report start date, as a timestamp literal."""
-    return F.lit(datetime.combine(cfg.start, time(0, 0)))
+    return F.lit(datetime.combine(cfg.start, time(0, 0), timezone.utc))
 
 
 def fact_specs(cfg: ReportConfig) -> dict[str, tuple[str, F.Column, str, F.Column | None]]:

@@ -119,7 +119,7 @@ def proportion_ztest(
     """Pooled two-proportion z-test of arm a (``arm`` false) against b (true).
 
     z is for rate_a - rate_b; lift is (rate_b - rate_a) / rate_a, 0 when
-    rate_a is 0. A zero standard error gives an error and NULL statistics.
+    rate_a is 0. An empty arm or a zero standard error gives an error and NULL statistics.
     """
     by = list(by or [])
     units = df.filter(F.col(arm).isNotNull())
@@ -134,12 +134,13 @@ def proportion_ztest(
     )
     ra = F.try_divide(F.col("successes_a").cast("double"), F.col("trials_a").cast("double"))
     rb = F.try_divide(F.col("successes_b").cast("double"), F.col("trials_b").cast("double"))
-    pooled = (F.col("successes_a") + F.col("successes_b")) / (F.col("trials_a") + F.col("trials_b"))
-    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.lit(1.0) / F.col("trials_a") + F.lit(1.0) / F.col("trials_b")))
-    ok = (F.col("trials_a") > 0) & (F.col("trials_b") > 0) & (se > 0)
-    z = (ra - rb) / se
+    pooled = F.try_divide(F.col("successes_a") + F.col("successes_b"), F.col("trials_a") + F.col("trials_b"))
+    spread = F.try_divide(F.lit(1.0), F.col("trials_a")) + F.try_divide(F.lit(1.0), F.col("trials_b"))
+    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * spread)
+    ok = F.coalesce(se > 0, F.lit(False))
+    z = F.try_divide(ra - rb, se)
     p = F.lit(2.0) * (F.lit(1.0) - normal_cdf_as(F.abs(z)))
-    lift = F.when(ra == 0, F.lit(0.0)).otherwise((rb - ra) / ra)
+    lift = F.when(ra == 0, F.lit(0.0)).otherwise(F.try_divide(rb - ra, ra))
 
     def keep(c: F.Column) -> F.Column:
         return F.when(ok, c)
@@ -266,7 +267,8 @@ def ab_analysis(
     df: DataFrame, arm: str, success: str, by: list[str] | None = None, alpha: float = 0.05
 ) -> DataFrame:
     """A/B readout with treatment = ``arm`` true: rates, relative lift, pooled z,
-    exact normal p-value and a 95% interval for the difference. Unrounded."""
+    exact normal p-value and a 95% interval for the difference. Unrounded.
+    An empty arm leaves all that compares the arms NULL."""
     by = list(by or [])
     units = df.filter(F.col(arm).isNotNull())
     t_, c_ = F.col(arm), ~F.col(arm)
@@ -280,14 +282,15 @@ def ab_analysis(
     )
     cr = F.try_divide(F.col("_sc").cast("double"), F.col("_nc").cast("double"))
     tr = F.try_divide(F.col("_st").cast("double"), F.col("_nt").cast("double"))
-    pooled = (F.col("_sc") + F.col("_st")) / (F.col("_nc") + F.col("_nt"))
-    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.lit(1.0) / F.col("_nc") + F.lit(1.0) / F.col("_nt")))
-    z = F.when(se > 0, (tr - cr) / se)
+    pooled = F.try_divide(F.col("_sc") + F.col("_st"), F.col("_nc") + F.col("_nt"))
+    spread = F.try_divide(F.lit(1.0), F.col("_nc")) + F.try_divide(F.lit(1.0), F.col("_nt"))
+    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * spread)
+    z = F.when(se > 0, F.try_divide(tr - cr, se))
     out = agg.select(
         *by,
         cr.alias("control_rate"),
         tr.alias("treatment_rate"),
-        F.when(cr != 0, (tr - cr) / cr).alias("lift"),
+        F.when(cr != 0, F.try_divide(tr - cr, cr)).alias("lift"),
         z.alias("z_statistic"),
         se.alias("_se"),
     )

@@ -8,7 +8,8 @@ compose live in ``tallyspark.operators``.
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
+import uuid
+from datetime import date, datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,7 +185,7 @@ def output_root(spark: SparkSession, job: str, data_dir: str) -> str:
     over different sources never resume or replace each other's outputs."""
     import hashlib
 
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(weekly.shared_root(spark), "tallyspark", job, tag)
 
 
@@ -201,7 +202,7 @@ def run_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_frames(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_REPORT):
     """The weekly run's reports, derived results and checks as lazy frames over
     one materialized set of user facts (written once to the shared folder)."""
-    shared = os.path.join(output_root(spark, "weekly_inputs", data_dir), f"as_of={cfg.as_of.isoformat()}")
+    shared = os.path.join(output_root(spark, "weekly_inputs", data_dir), f"as_of={cfg.as_of.isoformat()}", uuid.uuid4().hex)
     m = channel_model(spark, data_dir, cfg).materialize(shared)
     reports = weekly.report_frames(m)
     derived = weekly.derived_frames(reports, cfg)
@@ -269,7 +270,7 @@ def run_null_rate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Time at which source freshness is judged.
-FRESHNESS_CHECKED_AT = datetime(2026, 5, 2, 0, 0, 0)
+FRESHNESS_CHECKED_AT = datetime(2026, 5, 2, tzinfo=timezone.utc)
 
 
 def run_source_freshness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -582,8 +583,8 @@ def run_regressor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A naive forecast: each user's March revenue predicted by their February revenue."""
     orders = Tables(utc_session(spark), data_dir).billing_orders
     month = F.date_trunc("month", "ordered_at")
-    mar = month == F.lit(datetime(2026, 3, 1))
-    feb = month == F.lit(datetime(2026, 2, 1))
+    mar = month == F.lit(datetime(2026, 3, 1, tzinfo=timezone.utc))
+    feb = month == F.lit(datetime(2026, 2, 1, tzinfo=timezone.utc))
     per_user = (
         orders.filter(mar | feb)
         .groupBy("user_id")
@@ -608,7 +609,7 @@ def run_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- recipes -------------------------------------------------------------------------
 
 # First month of the growth report.
-GROWTH_SINCE = datetime(2025, 6, 1)
+GROWTH_SINCE = datetime(2025, 6, 1, tzinfo=timezone.utc)
 # Daily revenue target and the share of it below which a day is flagged.
 DAILY_REVENUE_TARGET = 50000.0
 DAILY_REVENUE_RATIO = 0.9

@@ -198,16 +198,24 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any storage that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def read_json(spark: SparkSession, path: str) -> DataFrame:
-    """A JSON file holding one top-level array of objects, or JSON Lines (``.jsonl``).
+    """JSON Lines (``.jsonl``, ``.ndjson`` or a folder of them, as ``write_result``
+    makes), or one ``.json`` file with a top-level array of objects.
 
-    Other extensions are rejected. JSON Lines splits across tasks; a single
-    array is read by one task per file.
+    Other extensions are rejected. JSON Lines splits across tasks; an array is
+    read by one task.
     """
     lower = path.lower().rstrip("/")
-    if lower.endswith(".jsonl") or lower.endswith(".ndjson"):
+    if lower.endswith((".jsonl", ".ndjson")) or _is_folder(spark, path):
         return spark.read.json(path)
-    if lower.endswith(".json") or os.path.isdir(path):
+    if lower.endswith(".json"):
         return spark.read.option("multiLine", True).json(path)
     raise ValueError(f"unsupported file type: {path}")
 
@@ -227,7 +235,7 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet", replace: bool =
     mode = "overwrite" if replace else "errorifexists"
     w = df.write.mode(mode)
     if fmt == "json":
-        w.option("ignoreNullFields", False).json(path)
+        w.option("ignoreNullFields", False).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
     elif fmt == "csv":
         flat = df.select(
             *[
