@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .shared import written
+
 
 def exact_quantiles(
     df: DataFrame, group: str, value: str, probabilities, partitions: int | None = None
@@ -30,7 +32,8 @@ def exact_quantiles(
         .groupBy(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranged = counts.repartitionByRange(n_parts, "_g", "_v").withColumn("_pid", F.spark_partition_id())
+    # Written, so that all branches below read the same blocks.
+    ranged = written(counts.repartitionByRange(n_parts, "_g", "_v").withColumn("_pid", F.spark_partition_id()), "quantiles")
     blocks = ranged.groupBy("_pid", "_g").agg(F.sum("_c").alias("_bc"))
     earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.shared import written
 from ..functions.exprs import parse_number, round_half_up
 from ..functions.joins import join_null_safe
 from .profile import infer_column_types, text_long
@@ -238,7 +239,8 @@ def classifier_metrics(df: DataFrame, label: str, prediction: str, score: str |
     # score) spans many tasks; block totals carry the sum across blocks.
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [*by, "_s"]
-    ranged = per_score.repartitionByRange(n_parts, *keys).withColumn("_pid", F.spark_partition_id())
+    # Written, so that both branches below read the same blocks.
+    ranged = written(per_score.repartitionByRange(n_parts, *keys).withColumn("_pid", F.spark_partition_id()), "scores")
     blocks = ranged.groupBy("_pid", *by).agg(F.sum("_neg").alias("_bneg"))
     earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if by else (
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

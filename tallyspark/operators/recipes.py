@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.shared import written
 from ..functions.exprs import round_half_up, utc_date
 
 
@@ -71,7 +72,8 @@ def running_totals(
     """
     spark = orders.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = orders.repartitionByRange(n, F.col(key), F.col(ts)).withColumn("_pid", F.spark_partition_id())
+    # Written, so that both branches below read the same blocks.
+    ranged = written(orders.repartitionByRange(n, F.col(key), F.col(ts)).withColumn("_pid", F.spark_partition_id()), "totals")
     order_key = F.struct(F.col(ts), F.col(tie))
     blocks = ranged.groupBy("_pid", key).agg(
         F.sum(value).alias("_bsum"),
