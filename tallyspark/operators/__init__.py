@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -9,9 +10,11 @@ def reference_sql(name: str) -> str:
     """DuckDB SQL stating what a report returns, kept beside the report's code.
 
     Written independently of the Spark plans and used by the test suite to
-    check them over the same tables.
+    check them over the same tables. ``{other}`` in a file stands for the rows of
+    another report.
     """
-    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    text = resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\}", lambda m: f"(\n{reference_sql(m[1]).rstrip().rstrip(';')}\n)", text)
 
 
 def reference_sql_names() -> list[str]:

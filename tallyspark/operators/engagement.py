@@ -3,6 +3,8 @@ churn reasons, and the depth of weekly activity."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,3 +160,25 @@ def channel_reactivation(m: ChannelModel, accuracy: int = 10000) -> DataFrame:
         pct("returned_users", "disconnected_users").alias("return_rate"),
         "median_days_to_return",
     )
+
+
+def load_delay_profile(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per source, how many rows arrived how many days after their own date.
+
+    ``sources`` maps a name to a table with ``loaded_at`` and its date column.
+    Repeated rows count each time, as a stream receives them.
+    """
+    parts = [
+        df.select(F.lit(name).alias("source"), F.datediff(F.to_date("loaded_at"), F.col(day)).alias("delay_days"))
+        for name, (df, day) in sources.items()
+    ]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("source", "delay_days").agg(F.count(F.lit(1)).alias("row_count"))
+    # One row per source and delay from here on.
+    source = Window.partitionBy("source")
+    total = F.sum("row_count").over(source)
+    so_far = F.sum("row_count").over(source.orderBy("delay_days"))
+    return counts.select(
+        "source", "delay_days", "row_count",
+        (F.col("row_count") * 100.0 / total).alias("rows_pct"),
+        (so_far * 100.0 / total).alias("cumulative_pct"),
+    )

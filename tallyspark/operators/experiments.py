@@ -1,70 +1,68 @@
-"""Queries over a table of experiment runs.
-
-A run is a row ``(id long, name string, timestamp string, parameters
-map<string,string>, metrics map<string,double>, tags array<string>, notes
-string)``, so any number of runs is queried with Spark rather than loaded
-into one process.
-"""
+"""Queries over the log of model-training runs (``experiment_runs``)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-RUN_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("parameters", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("metrics", T.MapType(T.StringType(), T.DoubleType())),
-        T.StructField("tags", T.ArrayType(T.StringType())),
-        T.StructField("notes", T.StringType()),
-    ]
-)
+
+def _number(value: str) -> F.Column:
+    """A logged metric; NaN counts as no value."""
+    return F.nanvl(F.col(value), F.lit(None).cast("double"))
 
 
 def run_leaderboard(runs: DataFrame, metric: str, tag: str | None = None, top: int = 10) -> DataFrame:
-    """The ``top`` runs by ``metric`` (descending, ties by id), optionally only
-    runs carrying ``tag``; runs without the metric are left out."""
-    r = runs
+    """The ``top`` runs by ``metric``, highest first, ties in log order.
+
+    With ``tag``, only runs that carry exactly that tag. Runs without a value
+    for the metric are left out.
+    """
     if tag is not None:
-        r = r.filter(F.array_contains(F.col("tags"), tag))
-    value = F.try_element_at(F.col("metrics"), F.lit(metric))
-    ranked = r.select("id", "name", "timestamp", value.alias("value"), "tags").filter(F.col("value").isNotNull())
-    return (
-        ranked.orderBy(F.col("value").desc(), F.col("id").asc())
+        runs = runs.filter(F.array_contains("tags", tag))
+    best = (
+        runs.select("run_id", "name", "started_at", _number(f"metrics.{metric}").alias("metric_value"))
+        .filter(F.col("metric_value").isNotNull())
+        .orderBy(F.col("metric_value").desc(), "run_id")
         .limit(top)
-        .select(F.lit(metric).alias("metric"), "id", "name", "timestamp", "value", "tags")
     )
+    # At most ``top`` rows are numbered.
+    rank = F.row_number().over(Window.orderBy(F.col("metric_value").desc(), "run_id"))
+    return best.select(rank.alias("rank"), "run_id", "name", "started_at", "metric_value")
 
 
-def run_compare(runs: DataFrame, ids: list[int]) -> DataFrame:
-    """Parameters and metrics of the chosen runs side by side.
+def run_compare(runs: DataFrame, run_ids: list[int]) -> DataFrame:
+    """Parameters and metrics of the chosen runs, one row per item and run.
 
-    One row per (kind, key) with every run's value keyed by run id; for
-    metrics, ``best_run`` is the run with the highest value, the earlier run
-    in ``ids`` winning ties.
+    Items that none of the runs has are left out. ``is_best`` marks the run
+    with a metric's highest value (the earliest in the log on a tie) and is
+    NULL for parameters.
     """
-    order = {i: n for n, i in enumerate(ids)}
-    chosen = runs.filter(F.col("id").isin(list(ids))).withColumn(
-        "_pos", F.element_at(F.create_map(*[x for i in ids for x in (F.lit(i), F.lit(order[i]))]), F.col("id"))
-    )
-    params = chosen.select(
-        "id", "_pos", F.lit("parameter").alias("kind"), F.explode("parameters").alias("key", "value")
-    ).select("id", "_pos", "kind", "key", F.col("value").alias("text"), F.lit(None).cast("double").alias("number"))
-    metrics = chosen.select(
-        "id", "_pos", F.lit("metric").alias("kind"), F.explode("metrics").alias("key", "value")
-    ).select("id", "_pos", "kind", "key", F.col("value").cast("string").alias("text"), F.col("value").alias("number"))
-    long = params.unionByName(metrics)
-    best = F.max_by(
-        F.col("id"), F.struct(F.col("number"), -F.col("_pos"))
-    )
-    return long.groupBy("kind", "key").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("id").cast("string"), F.col("text")))).alias("values"),
-        F.when(F.first("kind") == "metric", best).alias("best_run"),
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    items = [
+        F.struct(
+            F.lit("parameter").alias("kind"), F.lit(p).alias("item"),
+            F.col(f"parameters.{p}").alias("parameter_value"), number.alias("metric_value"),
+        )
+        for p in runs.schema["parameters"].dataType.names
+    ] + [
+        F.struct(
+            F.lit("metric").alias("kind"), F.lit(m).alias("item"),
+            text.alias("parameter_value"), _number(f"metrics.{m}").alias("metric_value"),
+        )
+        for m in runs.schema["metrics"].dataType.names
+    ]
+    rows = runs.filter(F.col("run_id").isin(list(run_ids))).select("run_id", F.inline(F.array(*items)))
+    item = Window.partitionBy("kind", "item")
+    known = F.count("parameter_value").over(item) + F.count("metric_value").over(item)
+    best = F.max_by("run_id", F.struct("metric_value", -F.col("run_id"))).over(item)
+    return (
+        rows.withColumns({"_known": known, "_best": best})
+        .filter(F.col("_known") > 0)
+        .select(
+            "kind", "item", "run_id", "parameter_value", "metric_value",
+            F.when(F.col("kind") == "metric", F.col("run_id") == F.col("_best")).alias("is_best"),
+        )
     )
 
 
-__all__ = ["RUN_SCHEMA", "run_compare", "run_leaderboard"]
+__all__ = ["run_compare", "run_leaderboard"]

@@ -1,5 +1,5 @@
 """Analysis recipes over orders and activity: monthly growth, monthly cohorts,
-running totals, business metrics, threshold alerts and row-level filtering."""
+running totals, threshold alerts and row-level filtering."""
 
 from __future__ import annotations
 
@@ -130,91 +130,7 @@ def row_level_filter(df: DataFrame, entitlements: DataFrame, viewer: str, column
     return df.join(F.broadcast(allowed), F.col(column) == F.col("_allowed"), "left_semi")
 
 
-def business_metrics(
-    accounts: DataFrame,
-    orders: DataFrame,
-    churn: DataFrame,
-    weekly: DataFrame,
-    acquisition_spend: DataFrame | None = None,
-) -> DataFrame:
-    """SaaS metrics per calendar month.
-
-    new_accounts; converted_users (distinct users with a new-conversion
-    order); conversion_rate = converted / new accounts (%); mau = distinct
-    weekly-active users in weeks starting in the month; dau = active days
-    per day of the month; dau_mau_ratio; paying_users and mrr (order amount,
-    refunds negative); arpu = mrr / paying users; churned_users (distinct
-    churn records); churn_rate = churned / customers who had paid before the
-    month (%); ltv = arpu / monthly churn fraction; cac = spend / converted
-    users when a (month, spend) table is given.
-
-    Every source is reduced to (month, metric, value) rows, so the months are
-    combined by one aggregate and no source is joined to another.
-    """
-    amount = F.col("amount")
-    acc = accounts.groupBy(_month("created_at").alias("month")).agg(
-        F.count(F.lit(1)).cast("double").alias("new_accounts")
-    )
-    ords = orders.groupBy(_month("ordered_at").alias("month")).agg(
-        F.count_distinct(F.when(F.col("new_conversion"), F.col("user_id"))).cast("double").alias("converted_users"),
-        F.count_distinct(F.when(amount > 0, F.col("user_id"))).cast("double").alias("paying_users"),
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias("mrr"),
-    )
-    first_paid = (
-        orders.filter(amount > 0).groupBy("user_id").agg(F.min(_month("ordered_at")).alias("month"))
-    )
-    new_payers = first_paid.groupBy("month").agg(F.count(F.lit(1)).cast("double").alias("_new_payers"))
-    ch = churn.groupBy(F.trunc("churned_at", "month").alias("month")).agg(
-        F.count_distinct("user_id").cast("double").alias("churned_users")
-    )
-    wk = weekly.groupBy(F.trunc("week", "month").alias("month")).agg(
-        F.count_distinct(F.when(F.col("wau"), F.col("user_id"))).cast("double").alias("mau"),
-        (F.sum("active_days") / F.dayofmonth(F.last_day(F.first("week")))).cast("double").alias("dau"),
-    )
-    parts = [acc, ords, new_payers, ch, wk]
-    if acquisition_spend is not None:
-        parts.append(acquisition_spend.select(F.trunc("month", "month").alias("month"), F.col("spend").cast("double")))
-    long = None
-    for p in parts:
-        metrics = [c for c in p.columns if c != "month"]
-        stacked = p.select(
-            "month",
-            F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("value")) for c in metrics])).alias("_m"),
-        ).select("month", "_m.metric", "_m.value")
-        long = stacked if long is None else long.unionByName(stacked)
-    names = [
-        "new_accounts", "converted_users", "paying_users", "mrr", "_new_payers", "churned_users", "mau", "dau", "spend",
-    ]
-    wide = long.groupBy("month").agg(
-        *[F.max(F.when(F.col("metric") == n, F.col("value"))).alias(n) for n in names]
-    )
-    # One row per month: a global running window over a bounded frame.
-    before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    wide = wide.withColumn("_customers_before", F.coalesce(F.sum("_new_payers").over(before), F.lit(0.0)))
-    churn_rate = F.when(
-        F.col("_customers_before") > 0, F.coalesce(F.col("churned_users"), F.lit(0.0)) * 100.0 / F.col("_customers_before")
-    )
-    arpu = F.try_divide(F.col("mrr"), F.col("paying_users"))
-    return wide.select(
-        "month",
-        F.coalesce(F.col("new_accounts"), F.lit(0.0)).cast("long").alias("new_accounts"),
-        F.coalesce(F.col("converted_users"), F.lit(0.0)).cast("long").alias("converted_users"),
-        round_half_up(F.try_divide(F.col("converted_users") * 100.0, F.col("new_accounts")), 2).alias("conversion_rate"),
-        F.col("mau").cast("long").alias("mau"),
-        round_half_up("dau", 2).alias("dau"),
-        round_half_up(F.try_divide(F.col("dau"), F.col("mau")), 4).alias("dau_mau_ratio"),
-        F.coalesce(F.col("paying_users"), F.lit(0.0)).cast("long").alias("paying_users"),
-        round_half_up(F.coalesce(F.col("mrr"), F.lit(0.0)), 2).alias("mrr"),
-        round_half_up(arpu, 2).alias("arpu"),
-        F.coalesce(F.col("churned_users"), F.lit(0.0)).cast("long").alias("churned_users"),
-        round_half_up(churn_rate, 2).alias("churn_rate"),
-        round_half_up(F.when(churn_rate > 0, arpu / (churn_rate / 100.0)), 2).alias("ltv"),
-        round_half_up(F.try_divide(F.col("spend"), F.col("converted_users")), 2).alias("cac"),
-    )
-
-
 __all__ = [
-    "business_metrics",
     "monthly_cohort_retention",
     "monthly_growth",
     "row_level_filter",

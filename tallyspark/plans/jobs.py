@@ -16,7 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_REPORT, ReportConfig
-from ..operators import channel, engagement, features, insights, journeys, kpi, profile, quality, recipes, stats
+from ..functions.shared import written
+from ..operators import (
+    channel,
+    engagement,
+    experiments,
+    features,
+    insights,
+    journeys,
+    kpi,
+    profile,
+    quality,
+    recipes,
+    retention_model,
+    revenue,
+    segments,
+    stats,
+)
 from ..operators.population import ChannelModel, user_feature_flags
 from ..sources.schemas import FRESHNESS_COLUMNS, SOURCE_TABLES
 from ..sources.tables import Tables, load_sources, read_as_text, write_result
@@ -646,9 +662,52 @@ def run_row_level_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipes.row_level_filter(profiles, grants, PROFILE_VIEWER)
 
 
+# -- revenue -------------------------------------------------------------------------
+
+# Share of revenue left after the cost of serving it.
+GROSS_MARGIN = 0.8
+
+
 def run_business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(utc_session(spark), data_dir)
-    return recipes.business_metrics(t.accounts, t.billing_orders, t.churn_details, t.weekly_activity)
+    return revenue.business_metrics(
+        t.acquisition_spend, t.billing_orders, t.churn_details, t.weekly_activity, GROSS_MARGIN
+    )
+
+
+def run_mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.mrr_movements(_orders(spark, data_dir))
+
+
+def run_acquisition_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(utc_session(spark), data_dir)
+    return revenue.acquisition_payback(t.acquisition_spend, t.integrations, t.billing_orders)
+
+
+def run_revenue_drop_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = channel_model(spark, data_dir)
+    return revenue.revenue_drop_factors(m.t.billing_orders, m.snapshot())
+
+
+# -- experiment runs -----------------------------------------------------------------
+
+# Metric and tag of the leaderboard, its length, and how many of its runs are compared.
+LEADERBOARD_METRIC = "auc_roc"
+LEADERBOARD_TAG = "production"
+LEADERBOARD_RUNS = 20
+COMPARED_RUNS = 3
+
+
+def run_run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs = Tables(utc_session(spark), data_dir).experiment_runs
+    return experiments.run_leaderboard(runs, LEADERBOARD_METRIC, LEADERBOARD_TAG, LEADERBOARD_RUNS)
+
+
+def run_run_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best runs of the leaderboard side by side."""
+    runs = Tables(utc_session(spark), data_dir).experiment_runs
+    best = experiments.run_leaderboard(runs, LEADERBOARD_METRIC, LEADERBOARD_TAG, COMPARED_RUNS)
+    return experiments.run_compare(runs, [r["run_id"] for r in best.collect()])
 
 
 # -- streams -------------------------------------------------------------------------
@@ -708,3 +767,52 @@ def run_plan_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_channel_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.channel_reactivation(channel_model(spark, data_dir))
+
+
+def run_load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(utc_session(spark), data_dir)
+    return engagement.load_delay_profile(
+        {"segment_actions": (t.segment_actions, "action_date"), "email_sends": (t.email_sends, "send_date")}
+    )
+
+
+# -- segments -----------------------------------------------------------------------
+
+
+def run_metric_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.metric_cube(channel_model(spark, data_dir))
+
+
+def run_matched_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.matched_lift(channel_model(spark, data_dir))
+
+
+def run_journey_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.journey_outcomes(channel_model(spark, data_dir))
+
+
+# -- churn model --------------------------------------------------------------------
+
+# The month that tests the churn model; it learns from earlier months and scores the next.
+CHURN_TEST_MONTH = date(2026, 3, 1)
+CHURN_SCORED_MONTH = date(2026, 4, 1)
+
+
+def run_churn_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention_model.churn_training_set(Tables(utc_session(spark), data_dir))
+
+
+def run_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of every account that pays in the scored month. The model and its
+    figures on training and test months are written to a folder of this run."""
+    rows = written(run_churn_training_set(spark, data_dir), "churn-rows")
+    training = rows.filter(F.col("month") < F.lit(CHURN_TEST_MONTH))
+    model = retention_model.fit_churn_model(training)
+    folder = os.path.join(output_root(spark, "churn_model", data_dir), uuid.uuid4().hex)
+    model.save(os.path.join(folder, "model"))
+    base_rate = training.agg(F.avg(F.col("churned").cast("double"))).first()[0]
+    judged = retention_model.churn_probabilities(model, rows.filter(F.col("month") <= F.lit(CHURN_TEST_MONTH)))
+    metrics = retention_model.churn_model_metrics(judged, base_rate, CHURN_TEST_MONTH)
+    write_result(metrics, os.path.join(folder, "metrics"), "json")
+    latest = rows.filter(F.col("month") == F.lit(CHURN_SCORED_MONTH))
+    return retention_model.risk_tenths(retention_model.churn_probabilities(model, latest))

@@ -97,6 +97,21 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Tables that only single jobs read; they are not part of the channel report.
+LEDGER_SCHEMAS: dict[str, T.StructType] = {
+    "acquisition_spend": _struct(
+        ("entry_id", L), ("day", D), ("channel", S), ("amount", T.DoubleType()), ("visitors", L)
+    ),
+    "experiment_runs": _struct(
+        ("run_id", L),
+        ("name", S),
+        ("started_at", TS),
+        ("parameters", _struct(("algorithm", S), ("learning_rate", S), ("max_depth", S))),
+        ("metrics", _struct(*[(m, T.DoubleType()) for m in ("accuracy", "f1", "auc_roc", "rmse")])),
+        ("tags", T.ArrayType(S)),
+    ),
+}
+
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
 # Timestamp columns whose newest value tells how fresh a source is.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from .schemas import LEDGER_SCHEMAS, SOURCE_SCHEMAS, SOURCE_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -64,7 +64,7 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Scan one source table of a folder of Parquet tables with its declared schema."""
     df = spark.read.parquet(table_path(data_dir, name))
-    schema = SOURCE_SCHEMAS.get(name)
+    schema = SOURCE_SCHEMAS.get(name) or LEDGER_SCHEMAS.get(name)
     return conform(df, schema, name) if schema is not None else df
 
 

@@ -11,7 +11,7 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from tallyspark.operators import features, profile, quality, recipes
+from tallyspark.operators import features, profile, quality, revenue
 from tallyspark.sources.tables import read_as_text
 
 
@@ -145,22 +145,25 @@ def test_report_quality_and_lift_sign_checks(spark):
     assert signs == {"segment_lift": "pass", "email_lift": "warn"}
 
 
-def test_business_metrics_invariants(spark):
-    ts = datetime(2026, 1, 5)
-    accounts = spark.createDataFrame([(1, "free", ts), (2, "free", ts), (3, "free", datetime(2026, 2, 3))], "user_id long, primary_plan_type string, created_at timestamp")
+def test_an_account_that_left_is_no_customer_of_later_months(spark):
     orders = spark.createDataFrame(
-        [(10, 1, ts, True, "standard", 100.0, 1), (11, 1, datetime(2026, 2, 5), False, "standard", 100.0, 30),
-         (12, 2, datetime(2026, 2, 6), True, "standard", 50.0, 32)],
+        [(10, 1, datetime(2026, 1, 5), True, "standard", 100.0, 1), (11, 2, datetime(2026, 1, 6), True, "standard", 50.0, 1),
+         (12, 2, datetime(2026, 2, 6), False, "standard", 50.0, 32), (13, 2, datetime(2026, 3, 6), False, "standard", 50.0, 60)],
         "order_id long, user_id long, ordered_at timestamp, new_conversion boolean, plan string, amount double, days_from_signup_to_order long",
     )
-    churn = spark.createDataFrame([(1, date(2026, 2, 20), None, "standard")], "user_id long, churned_at date, reason string, plan_at_churn string")
-    weekly = spark.createDataFrame([(1, date(2026, 2, 1), True, 3, 4), (2, date(2026, 2, 8), True, 2, 1)], "user_id long, week date, wau boolean, active_days long, logins long")
-    got = {r["month"]: r for r in recipes.business_metrics(accounts, orders, churn, weekly).collect()}
-    feb = got[date(2026, 2, 1)]
-    assert (feb["new_accounts"], feb["converted_users"], feb["paying_users"], feb["mrr"]) == (1, 1, 2, 150.0)
-    assert feb["churn_rate"] == 100.0 and feb["arpu"] == 75.0 and feb["ltv"] == 75.0
-    assert feb["mau"] == 2 and feb["cac"] is None
-    assert got[date(2026, 1, 1)]["conversion_rate"] == 50.0
+    churn = spark.createDataFrame(
+        [(1, date(2026, 1, 20)), (2, date(2026, 3, 20)), (3, date(2026, 3, 21))], "user_id long, churned_at date"
+    )
+    weekly = spark.createDataFrame([(1, date(2026, 2, 1), 3), (2, date(2026, 2, 8), 4)], "user_id long, week date, active_days long")
+    spend = spark.createDataFrame(
+        [(1, date(2026, 1, 2), 30.0, 10), (1, date(2026, 1, 2), 30.0, 10)], "entry_id long, day date, amount double, visitors long"
+    )
+    rows = revenue.business_metrics(spend, orders, churn, weekly, gross_margin=0.5).collect()
+    jan, feb, mar = sorted(rows, key=lambda r: r["month"])
+    assert (jan["cac"], jan["conversion_rate"], jan["mrr"], jan["churn_rate"]) == (15.0, 20.0, 150.0, None)
+    assert feb["dau_mau"] == 7 / 28 / 2
+    assert (feb["churn_rate"], feb["ltv"]) == (0.0, None)
+    assert (mar["churn_rate"], mar["ltv"]) == (100.0, 25.0)
 
 
 def test_export_job_writes_readable_files(spark, sf0001):
