@@ -7,6 +7,8 @@ KPIs costs a single pass; results are one row per KPI.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.exprs import parse_number, pct, round_half_up
+from ..functions.joins import join_null_safe
 from ..functions.quantiles import exact_quantiles
 
 
@@ -51,6 +54,12 @@ def definitions_frame(spark: SparkSession, defs: list[KpiDefinition]) -> DataFra
     return spark.createDataFrame(rows, KPI_SCHEMA)
 
 
+def read_definitions(text: str) -> list[KpiDefinition]:
+    """KPI definitions from a JSON array of records; only ``name``, ``column`` and
+    ``aggregation`` are required."""
+    return [KpiDefinition(**record) for record in json.loads(text)]
+
+
 def _aggregate(column: str, aggregation: str) -> F.Column | None:
     v = parse_number(column)
     if aggregation == "sum":
@@ -71,8 +80,8 @@ def _aggregate(column: str, aggregation: str) -> F.Column | None:
     return None
 
 
-def kpi_values(df: DataFrame, defs: list[KpiDefinition]) -> DataFrame:
-    """Actual value of each KPI (2 places) with ``actual_raw`` unrounded.
+def kpi_values(df: DataFrame, defs: list[KpiDefinition], by: Sequence[str] = ()) -> DataFrame:
+    """Actual value of each KPI (2 places) with ``actual_raw`` unrounded, per group of ``by``.
 
     ``count`` counts numeric values; ``count_distinct`` counts distinct non-NULL
     texts. A KPI other than count_distinct with no numeric value, or with an
@@ -102,35 +111,37 @@ def kpi_values(df: DataFrame, defs: list[KpiDefinition]) -> DataFrame:
                 error.cast("string").alias("error"),
             )
         )
-    base = df.agg(*aggs) if aggs else df.sparkSession.range(1)
-    rows = base.select(F.inline(F.array(*entries)))
+    # The row count keeps the groups when no definition has a known aggregation.
+    base = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+    rows = base.select(*by, F.inline(F.array(*entries)))
     medians = [d for d in defs if d.aggregation == "median"]
     if medians:
         values = None
         for d in medians:
-            part = df.select(F.lit(d.name).alias("_name"), parse_number(d.column).alias("_x"))
+            part = df.select(F.struct(F.lit(d.name).alias("name"), *by).alias("_name"), parse_number(d.column).alias("_x"))
             values = part if values is None else values.unionByName(part)
         med = exact_quantiles(values, "_name", "_x", [0.5]).select(
-            F.col("_name").alias("name"), F.col("quantile").alias("_median")
+            "_name.*", F.col("quantile").alias("_median")
         )
-        rows = rows.join(med, "name", "left").withColumn(
+        rows = join_null_safe(rows, med, ["name", *by], "left").withColumn(
             "actual_raw",
             F.when(F.col("aggregation") == "median", F.when(F.col("error").isNull(), F.col("_median"))).otherwise(
                 F.col("actual_raw")
             ),
         )
     return rows.select(
-        "name", "column_name", "aggregation", round_half_up("actual_raw", 2).alias("actual"), "error", "actual_raw"
+        *by, "name", "column_name", "aggregation", round_half_up("actual_raw", 2).alias("actual"), "error", "actual_raw"
     )
 
 
-def kpi_status(values: DataFrame, defs_frame: DataFrame) -> DataFrame:
+def kpi_status(values: DataFrame, defs_frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Variance, variance percentage and GREEN / YELLOW / RED against the target.
 
     Higher is better: GREEN at or above target, YELLOW at or above
     target x min(warning, critical). Lower is better: GREEN at or below target,
     YELLOW at or below target / warning. No target gives NO_TARGET; an error
-    row gives ERROR. Uses the unrounded actual.
+    row gives ERROR. Uses the unrounded actual. ``keep`` names columns of
+    ``values`` to carry along, such as the groups'.
     """
     # One row per KPI definition: a small, bounded side.
     j = values.join(F.broadcast(defs_frame.select("name", "target", "higher_is_better", "warning_pct", "critical_pct")), "name", "left")
@@ -147,6 +158,7 @@ def kpi_status(values: DataFrame, defs_frame: DataFrame) -> DataFrame:
     scored = F.col("error").isNull() & a.isNotNull() & t.isNotNull()
     variance = a - t
     return j.select(
+        *keep,
         "name",
         "actual",
         "target",
@@ -158,16 +170,17 @@ def kpi_status(values: DataFrame, defs_frame: DataFrame) -> DataFrame:
     )
 
 
-def kpi_health(status: DataFrame) -> DataFrame:
-    """Colour counts and health = 100 x green / all KPIs (errors and untargeted
+def kpi_health(status: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``by``, colour counts and health = 100 x green / all KPIs (errors and untargeted
     included), 0 when there are none."""
-    agg = status.agg(
+    agg = status.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_kpis"),
         F.count_if(F.col("status") == "GREEN").alias("green"),
         F.count_if(F.col("status") == "YELLOW").alias("yellow"),
         F.count_if(F.col("status") == "RED").alias("red"),
     )
     return agg.select(
+        *by,
         F.col("total_kpis").cast("int"),
         F.col("green").cast("int"),
         F.col("yellow").cast("int"),

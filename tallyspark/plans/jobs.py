@@ -11,14 +11,17 @@ import os
 import uuid
 from datetime import date, datetime, timezone
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_REPORT, ReportConfig
+from ..functions.joins import join_null_safe
 from ..functions.shared import written
 from ..operators import (
     channel,
+    day_facts,
     engagement,
     experiments,
     features,
@@ -414,21 +417,14 @@ def run_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- KPIs ------------------------------------------------------------------------
 
-# KPI definitions of the orders table: name, column, aggregation, target, higher is better.
-ORDER_KPIS = (
-    kpi.KpiDefinition("revenue", "amount", "sum", 30000000, True),
-    kpi.KpiDefinition("avg_order", "amount", "mean", 400, True),
-    kpi.KpiDefinition("orders", "order_id", "count", 200000, True),
-    kpi.KpiDefinition("customers", "user_id", "count_distinct", 100000, True),
-    kpi.KpiDefinition("days_to_order", "days_from_signup_to_order", "median", 30, False),
-    kpi.KpiDefinition("plan_total", "plan", "sum", 10, True),
-    kpi.KpiDefinition("lowest_amount", "amount", "min", None, True),
-)
+def kpi_definitions(name: str) -> list[kpi.KpiDefinition]:
+    """One of the definition lists kept as JSON records beside this module."""
+    return kpi.read_definitions(resources.files(__package__).joinpath("kpis", f"{name}.json").read_text())
 
 
 def _order_kpi_values(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(utc_session(spark), data_dir)
-    return kpi.kpi_values(read_as_text(t.billing_orders), list(ORDER_KPIS))
+    return kpi.kpi_values(read_as_text(t.billing_orders), kpi_definitions("orders"))
 
 
 def run_kpi_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,7 +432,7 @@ def run_kpi_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _order_kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    defs = kpi.definitions_frame(spark, list(ORDER_KPIS))
+    defs = kpi.definitions_frame(spark, kpi_definitions("orders"))
     return kpi.kpi_status(_order_kpi_values(spark, data_dir), defs)
 
 
@@ -455,6 +451,26 @@ def run_kpi_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(health.schema).json(os.path.join(folder, "health"))
 
 
+def run_kpi_scorecard(
+    spark: SparkSession, data_dir: str, definitions: list[kpi.KpiDefinition] | None = None
+) -> DataFrame:
+    """Every KPI of a definition list per month and plan, with the group's health
+    score. The health rows are written as JSON to a folder of this run."""
+    definitions = definitions or kpi_definitions("monthly_orders")
+    by = ["month", "plan"]
+    orders = _orders(spark, data_dir)
+    rows = orders.select(
+        revenue.month_of("ordered_at").alias("month"), *[F.col(c).cast("string").alias(c) for c in orders.columns]
+    )
+    values = kpi.kpi_values(rows, definitions, by)
+    scored = written(kpi.kpi_status(values, kpi.definitions_frame(spark, definitions), [*by, "error"]), "kpis")
+    health = kpi.kpi_health(scored, by)
+    write_result(health, os.path.join(output_root(spark, "kpi_scorecard", data_dir), uuid.uuid4().hex), "json")
+    return join_null_safe(scored, health.select(*by, "health_score"), by).select(
+        *by, "name", "actual", "target", "variance", "variance_pct", "status", "error", "health_score"
+    )
+
+
 # -- hypothesis tests -------------------------------------------------------------
 
 
@@ -776,6 +792,11 @@ def run_load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_user_day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take new and late source rows into the fact table and return it."""
+    return day_facts.update_day_facts(Tables(utc_session(spark), data_dir), output_root(spark, "user_day_facts", data_dir))
+
+
 # -- segments -----------------------------------------------------------------------
 
 

@@ -198,7 +198,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any storage that Spark reads."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = place.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -213,7 +213,7 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
     read by one task.
     """
     lower = path.lower().rstrip("/")
-    if lower.endswith((".jsonl", ".ndjson")) or _is_folder(spark, path):
+    if lower.endswith((".jsonl", ".ndjson")) or is_folder(spark, path):
         return spark.read.json(path)
     if lower.endswith(".json"):
         return spark.read.option("multiLine", True).json(path)
