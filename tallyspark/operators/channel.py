@@ -226,9 +226,9 @@ def platform_churn(m: ChannelModel) -> DataFrame:
     ).withColumn("churn_pct", pct("churned", "total"))
 
 
-def upgrade_rate(m: ChannelModel) -> DataFrame:
-    """Upgrade from one plan to another of assistant-enabled users, recent segmenters
-    against the rest. Users missing from the later snapshot stay in the total."""
+def upgrade_candidates(m: ChannelModel) -> DataFrame:
+    """Assistant-enabled users of the lower plan, whether they were segmenting
+    before (``segment_window``), and ``_up`` where they moved to the higher plan."""
     cfg = m.cfg
     base = (
         m.t.monthly_profiles.filter(
@@ -242,10 +242,16 @@ def upgrade_rate(m: ChannelModel) -> DataFrame:
     upgraded = (
         m.snapshot().filter(F.col("monthly_plan") == cfg.upgrade_to_plan).select("user_id", F.lit(True).alias("_up"))
     )
-    f = m.with_facts(base, ["segment_window"]).join(upgraded, "user_id", "left")
+    return m.with_facts(base, ["segment_window"]).join(upgraded, "user_id", "left")
+
+
+def upgrade_rate(m: ChannelModel) -> DataFrame:
+    """Upgrade from one plan to another of assistant-enabled users, recent segmenters
+    against the rest. Users missing from the later snapshot stay in the total."""
     cohort = F.when(F.col("segment_window"), "active_segmenters").otherwise("non_segmenters")
     return (
-        f.groupBy(cohort.alias("cohort"))
+        upgrade_candidates(m)
+        .groupBy(cohort.alias("cohort"))
         .agg(F.count(F.lit(1)).alias("total"), F.count("_up").alias("upgraded_premium"))
         .withColumn("upgrade_rate", pct("upgraded_premium", "total", 3))
     )

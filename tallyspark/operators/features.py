@@ -9,6 +9,7 @@ row per feature and are broadcast as such.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -185,22 +186,34 @@ def mutual_information(values: DataFrame, key: str, target_feature: str = "targe
     return mi.select("feature", round_half_up("mi", 4).alias("mi"), round_half_up(norm, 4).alias("normalized_mi"))
 
 
-def rank_features(quality: DataFrame, correlation: DataFrame, information: DataFrame) -> DataFrame:
+# Components that each scoring method leaves out.
+LEFT_OUT = {"all": (), "correlation": ("normalized_mi",), "mutual_info": ("abs_correlation",)}
+
+
+def rank_features(
+    quality: DataFrame, correlation: DataFrame, information: DataFrame, method: str = "all", top: int | None = None
+) -> DataFrame:
     """Weighted mean of the components present (each already rounded to 4
-    places), ranked by score then feature name."""
+    places), ranked by score then feature name; the ``top`` features if given.
+
+    ``method`` scores by all components, or without mutual information
+    (``correlation``), or without correlation (``mutual_info``).
+    """
+    weights = {c: w for c, w in SCORE_WEIGHTS.items() if c not in LEFT_OUT[method]}
     j = (
         quality.select("feature", "data_type", "completeness", "variability")
         .join(correlation, "feature", "left")
         .join(information.select("feature", "normalized_mi"), "feature", "left")
     )
     num = sum(
-        (F.coalesce(F.col(c) * w, F.lit(0.0)) for c, w in SCORE_WEIGHTS.items()), F.lit(0.0)
+        (F.coalesce(F.col(c) * w, F.lit(0.0)) for c, w in weights.items()), F.lit(0.0)
     )
-    den = sum((F.when(F.col(c).isNotNull(), F.lit(w)).otherwise(F.lit(0.0)) for c, w in SCORE_WEIGHTS.items()), F.lit(0.0))
+    den = sum((F.when(F.col(c).isNotNull(), F.lit(w)).otherwise(F.lit(0.0)) for c, w in weights.items()), F.lit(0.0))
     scored = j.withColumn("composite_score", round_half_up(num / den, 4))
     # One row per feature: a global ranking window over a bounded frame.
     order = Window.orderBy(F.col("composite_score").desc(), F.col("feature").asc())
-    return scored.withColumn("rank", F.row_number().over(order))
+    ranked = scored.withColumn("rank", F.row_number().over(order))
+    return ranked if top is None else ranked.filter(F.col("rank") <= top)
 
 
 def classifier_metrics(df: DataFrame, label: str, prediction: str, score: str | None, by: list[str]) -> DataFrame:
@@ -267,10 +280,10 @@ def classifier_metrics(df: DataFrame, label: str, prediction: str, score: str |
     return join_null_safe(base, auc, by, "left")
 
 
-def regressor_metrics(df: DataFrame, y: str, pred: str) -> DataFrame:
-    """n, MAE, RMSE and R^2 = 1 - SSE / SST (NULL when all y are equal), in one pass."""
+def regressor_metrics(df: DataFrame, y: str, pred: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``by``: n, MAE, RMSE and R^2 = 1 - SSE / SST (NULL when all y are equal), in one pass."""
     e = F.col(y) - F.col(pred)
-    agg = df.agg(
+    agg = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(e)).alias("mae"),
         F.avg(e * e).alias("_mse"),
@@ -279,6 +292,7 @@ def regressor_metrics(df: DataFrame, y: str, pred: str) -> DataFrame:
         (F.max(y) > F.min(y)).alias("_varies"),
     )
     return agg.select(
+        *by,
         "n",
         "mae",
         F.sqrt("_mse").alias("rmse"),

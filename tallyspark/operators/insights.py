@@ -206,10 +206,11 @@ HEADLINE_COLUMNS = (
 
 
 def headline_metrics(
-    contrast: DataFrame, daily: DataFrame, free_paid: DataFrame, quality: DataFrame, cfg: ReportConfig
+    contrast: DataFrame, daily: DataFrame, free_paid: DataFrame, quality: DataFrame | None, cfg: ReportConfig
 ) -> DataFrame:
     """The weekly headline row: lifts, reduction, multiplier, daily adds, paid
-    conversion of channel users and whether the checks passed.
+    conversion of channel users and whether the checks passed (false without
+    ``quality``).
 
     The inputs are stacked as (metric, value) rows and folded by one global
     aggregate, so the row exists even when an input is empty.
@@ -222,10 +223,11 @@ def headline_metrics(
                 F.lit("paid_conversion").alias("metric"), F.col("conversion_rate").cast("double").alias("value")
             )
         )
-        .unionByName(
+    )
+    if quality is not None:
+        long = long.unionByName(
             quality.select(F.lit("checks_passed").alias("metric"), F.col("passed").cast("double").alias("value"))
         )
-    )
 
     def metric(n: str) -> F.Column:
         return F.coalesce(F.max(F.when(F.col("metric") == n, F.col("value"))), F.lit(0.0))

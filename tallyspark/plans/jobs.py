@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_REPORT, ReportConfig
+from ..functions.exprs import is_blank
 from ..functions.joins import join_null_safe
 from ..functions.shared import written
 from ..operators import (
@@ -25,6 +26,8 @@ from ..operators import (
     engagement,
     experiments,
     features,
+    forecast,
+    headlines,
     insights,
     journeys,
     kpi,
@@ -230,14 +233,20 @@ def weekly_frames(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAUL
 
 
 def run_threshold_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    m, reports, derived, checks = weekly_frames(spark, data_dir)
-    summary = quality.quality_summary(*checks.values())
-    headline = insights.headline_metrics(
-        derived["cohort_contrast"], reports["daily_connections"], reports["free_to_paid"], summary, m.cfg
+    m = channel_model(spark, data_dir).share(CONTRAST_FACTS)
+    free_paid = channel.free_to_paid(m)
+    contrast = insights.cohort_contrast(
+        channel.treatment_lift(m), channel.retention_by_behavior(m), channel.upgrade_rate(m), free_paid
     )
+    # No rule looks at the data checks.
+    headline = insights.headline_metrics(contrast, channel.daily_connections(m), free_paid, None, m.cfg)
     return insights.threshold_recommendations(headline)
 
 
+def run_industry_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headlines.grouped_headlines(channel_model(spark, data_dir).share(CONTRAST_FACTS), "industry")
+
+
 def run_rate_bound_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, _, checks = weekly_frames(spark, data_dir)
     return checks["rate_bound_checks"]
@@ -603,6 +612,54 @@ def run_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ranked.schema).json(folder).select("feature", "data_type", "composite_score", "rank")
 
 
+# Profile columns that may predict an account's plan, beside its activity and country.
+PLAN_PROFILE = ("country", "industry", "language", "ecomm_level", "analyzer_enabled", "is_high_value")
+PLAN_FEATURES_KEPT = 5
+
+
+def run_plan_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best features for predicting an account's plan, by each scoring method."""
+    m = channel_model(spark, data_dir)
+    accounts = m.t.accounts.select("user_id", F.col("primary_plan_type").alias("target"))
+    known = m.with_snapshot(m.with_facts(accounts, ["all_actions", "delivered", "journey_count"]), PLAN_PROFILE)
+    counts = {"seg_actions": "all_actions", "delivered": "delivered", "journeys": "journey_count"}
+    texts = read_as_text(known.select("target", *PLAN_PROFILE, "user_id", *[F.coalesce(F.col(c), F.lit(0)).alias(n) for n, c in counts.items()]))
+    # Blank text is the same as none.
+    rows = written(texts.select(*[F.when(~is_blank(c), F.col(c)).alias(c) for c in texts.columns]), "plan-features")
+    names = [*counts, *PLAN_PROFILE]
+    quality_of = written(features.feature_quality(rows, names), "feature-quality")
+    correlation = features.feature_correlation(rows, list(counts), "target")
+    binned = features.binned_values(rows, "user_id", list(counts), [*PLAN_PROFILE, "target"])
+    information = written(features.mutual_information(binned, "user_id"), "feature-information")
+    ranked = [
+        features.rank_features(quality_of, correlation, information, method, PLAN_FEATURES_KEPT).select(
+            F.lit(method).alias("method"), "rank", "feature", "data_type", "composite_score"
+        )
+        for method in features.LEFT_OUT
+    ]
+    return reduce(DataFrame.unionByName, ranked)
+
+
+# The month whose revenue is forecast, and the earlier ones that the model learns from.
+FORECAST_MONTH = date(2026, 4, 1)
+FORECAST_TRAINING = [date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1)]
+
+
+def run_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the revenue forecast per plan. The model and every customer's
+    forecast are written to a folder of this run."""
+    t = Tables(utc_session(spark), data_dir)
+    history = written(forecast.revenue_history(t.billing_orders, [*FORECAST_TRAINING, FORECAST_MONTH]), "revenue-history")
+    due = F.col("month") == F.lit(FORECAST_MONTH)
+    model = forecast.fit_revenue_model(history.filter(~due))
+    folder = os.path.join(output_root(spark, "revenue_forecast", data_dir), uuid.uuid4().hex)
+    model.save(os.path.join(folder, "model"))
+    plans = t.accounts.select("user_id", F.col("primary_plan_type").alias("plan"))
+    forecasts = model.transform(history.filter(due)).join(plans, "user_id", "left")
+    write_result(forecasts.select("user_id", "month", "plan", "y", "last_1", "forecast"), os.path.join(folder, "forecasts"))
+    return forecast.forecast_errors(spark.read.parquet(os.path.join(folder, "forecasts")), "plan")
+
+
 def run_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rule predicting conversion from segment activity (any action since start), per plan."""
     rows = conversion_feature_rows(spark, data_dir).withColumn(
