@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,7 +157,6 @@ class WeeklyReport:
         data_dir: str,
         out_root: str,
         cfg: ReportConfig = DEFAULT_REPORT,
-        stop_after: int | None = None,
         parallelism: int = 8,
     ):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -166,9 +165,6 @@ class WeeklyReport:
         self.cfg = cfg
         self.folder = os.path.join(out_root, f"as_of={cfg.as_of.isoformat()}")
         self.ledger = RunLedger(spark, self.folder)
-        # Stop after this many written steps; lets tests interrupt a run.
-        self.stop_after = stop_after
-        self._written = 0
         # Outputs of one phase written concurrently.
         self.parallelism = parallelism
 
@@ -179,37 +175,25 @@ class WeeklyReport:
         """Write the independent outputs of one phase and return them read back.
 
         Outputs not yet done in this run are submitted together from a small
-        thread pool (Spark runs the jobs concurrently); the phase's finished
-        steps are then recorded with one ledger append.
+        thread pool (Spark runs the jobs concurrently). Each is recorded as soon
+        as it is written, so a run that dies keeps all finished outputs. When
+        one fails, the others are still written before the error is raised.
         """
-        todo = [(name, step, fn, path) for name, (step, fn, path) in items.items() if step not in self.ledger.done]
-        if self.stop_after is not None and self._written + len(todo) > self.stop_after:
-            todo = todo[: max(0, self.stop_after - self._written)]
-            interrupted = True
-        else:
-            interrupted = False
-        finished: list[str] = []
-        errors: list[BaseException] = []
+        todo = [(step, fn, path) for step, fn, path in items.values() if step not in self.ledger.done]
 
-        def write(job):
-            _, step, fn, path = job
+        def write(step: str, fn: Callable[[], DataFrame], path: str) -> str:
             fn().write.mode("overwrite").parquet(path)
             return step
 
-        if todo:
-            with ThreadPoolExecutor(max_workers=min(self.parallelism, len(todo))) as pool:
-                futures = [pool.submit(write, job) for job in todo]
-                for f in futures:
-                    try:
-                        finished.append(f.result())
-                    except BaseException as e:  # record what finished before failing
-                        errors.append(e)
-            self.ledger.steps_done(finished)
-            self._written += len(finished)
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            running = {pool.submit(write, *job) for job in todo}
+            errors: list[BaseException] = []
+            while running:
+                ended, running = wait(running, return_when=FIRST_COMPLETED)
+                errors += [f.exception() for f in ended if f.exception()]
+                self.ledger.steps_done([f.result() for f in ended if not f.exception()])
         if errors:
             raise errors[0]
-        if interrupted:
-            raise RunInterrupted(f"stopped after {self._written} steps")
         return {name: self.spark.read.parquet(path) for name, (_, _, path) in items.items()}
 
     def run(self) -> DataFrame:
@@ -294,10 +278,6 @@ class WeeklyReport:
         return self.spark.read.parquet(self.path(*parts))
 
 
-class RunInterrupted(RuntimeError):
-    """Raised when a run is deliberately stopped before a step."""
-
-
 def upsert_history(headline: DataFrame, history_path: str) -> None:
     """Replace the history row of the headline's as_of, leaving other dates unchanged.
 
@@ -353,7 +333,6 @@ def export_report_files(reports: dict[str, DataFrame], folder: str, parallelism:
 
 __all__ = [
     "REPORTS",
-    "RunInterrupted",
     "RunLedger",
     "WeeklyReport",
     "check_frames",

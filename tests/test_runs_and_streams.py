@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 import tempfile
 from datetime import date, datetime
 
@@ -25,13 +26,26 @@ def fresh_dir() -> str:
     return tempfile.mkdtemp(prefix="run-test-")
 
 
-def test_weekly_run_resumes_after_a_stop_and_rerun_replaces(spark, sf0001):
+def report_files(report) -> set[str]:
+    return {str(p) for p in pathlib.Path(report.folder, "reports").rglob("*.parquet")}
+
+
+def test_weekly_run_resumes_after_a_stop_and_rerun_replaces(spark, sf0001, monkeypatch):
     out = fresh_dir()
-    stopped = weekly.WeeklyReport(spark, sf0001, out, stop_after=10)
-    with pytest.raises(weekly.RunInterrupted):
-        stopped.run()
+
+    def fail(m):
+        raise RuntimeError("storage is gone")
+
+    stopped = weekly.WeeklyReport(spark, sf0001, out)
+    with monkeypatch.context() as broken:
+        broken.setitem(weekly.REPORTS, "churn_timing", fail)
+        with pytest.raises(RuntimeError, match="storage is gone"):
+            stopped.run()
+    finished = report_files(stopped)
+    assert finished
     resumed = weekly.WeeklyReport(spark, sf0001, out)
     headline = resumed.run().collect()
+    assert finished < report_files(resumed)  # finished outputs are left as they were
     assert len(headline) == 1
     steps = spark.read.parquet(os.path.join(resumed.folder, "_ledger", "steps"))
     per_run = steps.groupBy("run_id", "step").count()
