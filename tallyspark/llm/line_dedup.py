@@ -1,9 +1,9 @@
 """Passages that repeat across documents, removed line-wise but for one copy.
 
-A document's lines are grouped into chunks whose boundaries depend on the lines
-themselves: a rolling hash over the two lines before a boundary chooses it, and
-a long line is a chunk of its own. So a repeated passage is cut alike wherever
-it stands. Chunks are counted over all documents by their hash, and compared
+A document is read as windows: from every line on, and up to every line, the
+shortest run of lines that is long enough to be a passage. So each line of a
+repeated passage lies in a window that repeats with it, whatever stands around
+the passage. Windows are counted over all documents by their hash, and compared
 byte by byte before any is removed.
 """
 
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions.shared import written
 
-LONG_LINE = 90  # characters; about fifteen words
-MEAN_CHUNK = 4  # short lines per chunk, on average
+# A run of lines is a passage from this many characters (about fifteen words) or lines on.
+PASSAGE_CHARS, PASSAGE_LINES = 90, 8
 
 
 def _let(value: Column, result: Callable[[Column], Column]) -> Column:
@@ -25,35 +25,53 @@ def _let(value: Column, result: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), result)[0]
 
 
-def _chunks(lines: Column) -> Column:
-    """Chunks of an array of lines as an array of (first, last, body), positions from 1."""
+def _windows(lines: Column) -> Column:
+    """Windows of an array of lines as an array of (first, last, body), positions from 1; blank lines don't count."""
 
-    def begins(i: Column) -> Column:
-        here, before = F.element_at(lines, i), F.element_at(lines, i - 1)
-        rolling = F.xxhash64(F.when(i > 2, F.element_at(lines, F.greatest(i - 2, F.lit(1)))), before)
-        return (i == 1) | F.when(
-            i > 1, (F.length(here) >= LONG_LINE) | (F.length(before) >= LONG_LINE) | (F.pmod(rolling, F.lit(MEAN_CHUNK)) == 0)
-        ).otherwise(False)
+    def needed(run: Column) -> Column:
+        """How many lines of a run make a passage; 0 if all don't."""
+        none = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("lines"))
 
-    def between(starts: Column) -> Column:
-        def chunk(first: Column, k: Column) -> Column:
-            last = F.coalesce(F.try_element_at(starts, k + 2) - 1, F.size(lines))
-            body = F.array_join(F.slice(lines, first, last - first + 1), "\n")
-            return F.struct(first.alias("first"), last.alias("last"), body.alias("body"))
+        def more(sum_: Column, line: Column) -> Column:
+            longer = F.struct((sum_["chars"] + F.length(line["line"])).alias("chars"), (sum_["lines"] + 1).alias("lines"))
+            return F.when(sum_["chars"] >= PASSAGE_CHARS, sum_).otherwise(longer)
 
-        return F.transform(starts, chunk)
+        def enough(sum_: Column) -> Column:
+            return F.when((sum_["chars"] >= PASSAGE_CHARS) | (sum_["lines"] == PASSAGE_LINES), sum_["lines"]).otherwise(0)
 
-    return _let(F.filter(F.sequence(F.lit(1), F.size(lines)), begins), between)
+        return F.aggregate(run, none, more, enough)
+
+    def found(own: Column) -> Column:
+        def both(line: Column, i: Column) -> Column:
+            """The windows that begin and end with a line, each as its first index and number of lines in one long."""
+            before = F.least(i + 1, F.lit(PASSAGE_LINES))
+            begun = needed(F.slice(own, i + 1, PASSAGE_LINES))
+            ended = needed(F.reverse(F.slice(own, i + 2 - before, before)))
+            pair = F.array((i + 1) * 16 + begun, (i + 2 - ended) * 16 + ended)
+            return F.when(F.length(line["line"]) >= PASSAGE_CHARS, F.array((i + 1) * 16 + 1)).otherwise(pair)
+
+        def window(code: Column) -> Column:
+            def cut(run: Column) -> Column:
+                body = F.array_join(run["line"], "\n")
+                return F.struct(run[0]["at"].alias("first"), F.element_at(run, -1)["at"].alias("last"), body.alias("body"))
+
+            return _let(F.slice(own, F.floor(code / 16).cast("int"), code % 16), cut)
+
+        codes = F.array_distinct(F.flatten(F.transform(own, both)))
+        return F.transform(F.filter(codes, lambda code: code % 16 > 0), window)
+
+    placed = F.transform(lines, lambda line, i: F.struct((i + 1).alias("at"), line.alias("line")))
+    return _let(F.filter(placed, lambda line: F.length(F.trim(line["line"])) > 0), found)
 
 
 def drop_repeated_passages(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """``documents`` with repeated chunks of lines taken out of ``text``.
+    """``documents`` with repeated passages of whole lines taken out of ``text``.
 
-    A chunk is a passage if it has several lines or one long line. Of equal
-    passages the one in the document of the smallest key stays, at its first
-    place there; NULL keys come last. Short single lines, blank lines and all
-    other lines stay as they are, in order, so text without repeated passages is
-    unchanged. A document made of repeated passages alone keeps its row with an
+    Lines in a row are a passage if they have ``PASSAGE_CHARS`` characters
+    together, or are ``PASSAGE_LINES`` lines; blank lines between them don't
+    count. Of equal passages the one in the document of the smallest key stays,
+    at its first place there; NULL keys come last. All other lines stay as they
+    are, in order, so text without repeated passages is unchanged. A document made of repeated passages alone keeps its row with an
     empty text; NULL and empty texts stay. Repeated rows (equal key and text)
     count as one document, and are changed alike.
     """
@@ -61,16 +79,14 @@ def drop_repeated_passages(documents: DataFrame, key: str, text: str) -> DataFra
     ident = [F.coalesce(F.col(key), F.lit((1 << 63) - 1)).alias("_doc"), F.xxhash64(text).alias("_text")]
     passages = (
         documents.filter(F.length(text) > 0)
-        .select(*ident, F.inline(_let(F.split(F.col(text), "\n"), _chunks)))
-        .filter((F.col("last") > F.col("first")) | (F.length("body") >= LONG_LINE))
-        .filter(F.length(F.trim("body")) > 0)
+        .select(*ident, F.inline(_let(F.split(F.col(text), "\n"), _windows)))
     )
     hashed = passages.withColumn("hash", F.xxhash64("body"))
     places = written(hashed.select("hash", "_doc", "_text", "first", "last"), "passages")
     repeated = places.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
 
     # Equal bytes, not only equal hashes: all bodies of a hash lie between its least and greatest.
-    place = F.struct("_doc", "_text", "first")
+    place = F.struct("_doc", "_text", "first", "last")
     equal = (
         hashed.join(repeated, "hash", "left_semi")
         .groupBy("hash")
@@ -78,20 +94,23 @@ def drop_repeated_passages(documents: DataFrame, key: str, text: str) -> DataFra
         .filter("least = most")
         .select("hash", "kept")
     )
+    # In text of one repeated line, places that reach into the kept one are part of it.
+    in_kept = (F.col("_doc") == F.col("kept._doc")) & (F.col("_text") == F.col("kept._text")) & (F.col("first") <= F.col("kept.last"))
     taken = (
         places.join(equal, "hash")
-        .filter(place != F.col("kept"))
+        .filter(~in_kept)
         .groupBy("_doc", "_text")
         .agg(F.collect_set(F.struct("first", "last")).alias("_taken"))
     )
 
-    def stays(line: Column, i: Column) -> Column:
-        return ~F.exists("_taken", lambda c: (c["first"] <= i + 1) & (c["last"] >= i + 1))
+    def rest(lines: Column) -> Column:
+        gone = F.flatten(F.transform("_taken", lambda c: F.sequence(c["first"], c["last"])))
+        stay = F.array_except(F.sequence(F.lit(1), F.size(lines)), gone)
+        return F.array_join(F.transform(stay, lambda i: F.element_at(lines, i)), "\n")
 
-    rest = F.array_join(F.filter(F.split(F.col(text), "\n"), stays), "\n")
     return (
         documents.withColumns({"_doc": ident[0], "_text": ident[1]})
         .join(taken, ["_doc", "_text"], "left")
-        .withColumn(text, F.when(F.col("_taken").isNull(), F.col(text)).otherwise(rest))
+        .withColumn(text, F.when(F.col("_taken").isNull(), F.col(text)).otherwise(_let(F.split(F.col(text), "\n"), rest)))
         .select(*columns)
     )
