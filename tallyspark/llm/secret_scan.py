@@ -40,11 +40,17 @@ ENCODINGS = (
     ("HEX", "0123456789ABCDEF", 0.16),
     ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
     ("letters", "abcdefghijklmnopqrstuvwxyz", 0.066),
+    ("base36", "abcdefghijklmnopqrstuvwxyz0123456789", 0.055),
+    ("BASE36", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 0.055),
+    ("base62", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", 0.06),
     ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.06),
     ("base64url", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", 0.06),
 )
 _VALUES = {name: {c: i for i, c in enumerate(symbols)} for name, symbols, _ in ENCODINGS}
 
+# Share of neighbouring symbols in writing of which one is a digit and the other isn't, taken high.
+DIGIT_CHANGES = 0.1
+
 BATTERY_LEVEL = 0.01  # a random token fails the battery this often
 BAND_STARTS = (20, 28, 40, 64)  # token lengths at which a new band begins
 P_STEPS = 10  # steps per power of ten in which p-values are counted
@@ -105,7 +111,13 @@ def battery(token: str) -> tuple[str, float, float] | None:
 
     as_random = min(1.0, 3 * min(uniform, runs_p, serial_p))
     # Pairs of equal symbols in writing: their count varies more than a Poisson count.
-    as_writing = _normal_tail((pairs * alike - equal) / math.sqrt(2 * pairs * alike))
+    z = (pairs * alike - equal) / math.sqrt(2 * pairs * alike)
+    if "0" in symbols:
+        # Digits in writing stand together, as in "part12"; those of a random token are scattered.
+        changes = sum(p.isdigit() != q.isdigit() for p, q in zip(body, body[1:]))
+        usual = (n - 1) * DIGIT_CHANGES
+        z = (z + (changes - usual) / math.sqrt(2 * usual)) / math.sqrt(2)
+    as_writing = _normal_tail(z)
     return name, as_random, as_writing
 
 
