@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.shared import written
 from .shingles import shingle_hashes, text_parts, word_hashes
 
 SHINGLE_WORDS = 5
@@ -172,7 +173,8 @@ def find_benchmark_items(documents: DataFrame, key: str, text: str, benchmark: D
     return reduce(DataFrame.unionByName, results) if results else spark.createDataFrame([], schema)
 
 
-def drop_contaminated(documents: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, item_text: str) -> DataFrame:
-    """``documents`` without those that hold a benchmark item; rows with a NULL key are kept."""
-    found = find_benchmark_items(documents, key, text, benchmark, item, item_text).select(key).distinct()
-    return documents.join(found, key, "left_anti")
+def drop_contaminated(documents: DataFrame, text: str, benchmark: DataFrame, item: str, item_text: str) -> DataFrame:
+    """``documents`` without the rows that hold a benchmark item; each row is judged by its own text."""
+    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    found = find_benchmark_items(rows, "_row", text, benchmark, item, item_text).select("_row").distinct()
+    return rows.join(found, "_row", "left_anti").select(*documents.columns)
