@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,17 @@ from .fingerprints import compare_in_order
 from .line_dedup import drop_repeated_passages
 from .packing import pack_documents
 from .page_text import extract_articles
+from .quality import score_quality
 from .secret_scan import scan_secrets
 from .sharding import shard_rows
 from .simhash_dedup import simhash_groups
+from .source_audit import audit_sources
 from .toxicity import score_toxicity
 from .url_filter import judge_urls
 
 SHARDS = 8
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
 SEQUENCE_TOKENS = 2048
 SIMHASH_WORDS, SIMHASH_DISTANCE = 4, 4
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -108,7 +112,7 @@ def held_out(key: str) -> Column:
 
 
 def learned_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity labels that may be learned from."""
+    """The labels that may be learned from."""
     return _table(spark, data_dir, "labels").filter(~held_out("doc_id"))
 
 
@@ -135,3 +139,22 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page, without the parts that belong to its site."""
     articles = extract_articles(_table(spark, data_dir, "pages").select("page_id", "url", "html"), "url", "html")
     return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labels."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_quality(documents, "doc_id", "text", learned_labels(spark, data_dir), "quality")
+    return scored.select(
+        "doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and by which words."""
+    return audit_sources(_table(spark, data_dir, "documents"), "text", "lang", "source")
+
+
+def source_differences_sql() -> str:
+    """DuckDB SQL that states what ``source_differences`` returns."""
+    return resources.files(__package__).joinpath("sql", "source_differences.sql").read_text()
