@@ -63,6 +63,11 @@ class ReportConfig:
     def active_week(self) -> date:
         return sunday_on_or_before(self.as_of)
 
+    @property
+    def adds_from(self) -> date:
+        """First of the days whose connections count as daily adds."""
+        return self.as_of - timedelta(days=self.daily_adds_days - 1)
+
     @property
     def primary_channel(self) -> str:
         return self.tracked_channels[0]

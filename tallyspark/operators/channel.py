@@ -242,7 +242,7 @@ def upgrade_candidates(m: ChannelModel) -> DataFrame:
     upgraded = (
         m.snapshot().filter(F.col("monthly_plan") == cfg.upgrade_to_plan).select("user_id", F.lit(True).alias("_up"))
     )
-    return m.with_facts(base, ["segment_window"]).join(upgraded, "user_id", "left")
+    return m.with_facts(base, ["segment_window"], everyone=True).join(upgraded, "user_id", "left")
 
 
 def upgrade_rate(m: ChannelModel) -> DataFrame:
@@ -265,7 +265,7 @@ def free_user_cohorts(m: ChannelModel) -> DataFrame:
     analyzer = (
         m.snapshot().filter(F.col("analyzer_enabled")).select("user_id", F.lit(True).alias("_analyzer"))
     )
-    f = m.with_facts(free.join(in_pop, "user_id", "left").join(analyzer, "user_id", "left"), ["converted"])
+    f = m.with_facts(free.join(in_pop, "user_id", "left").join(analyzer, "user_id", "left"), ["converted"], everyone=True)
     cohort = (
         F.when(F.col("_in_pop"), "in_pop").when(F.col("_analyzer"), "with_analyzer").otherwise("other")
     )

@@ -56,15 +56,15 @@ def activation_funnel_strict(m: ChannelModel) -> DataFrame:
     days = m.cfg.funnel_days
     members = m.members().select("user_id", "channel", F.col("first_connect").alias("c"))
     weeks = (
-        m.t.weekly_activity.filter(F.col("wau")).select("user_id", F.col("week").alias("d")).distinct()
+        m.t.weekly_activity.filter(F.col("wau") & m.tracked()).select("user_id", F.col("week").alias("d")).distinct()
     )
     emails = (
-        m.t.email_sends.filter(F.col("sends.delivered") > 0)
+        m.t.email_sends.filter((F.col("sends.delivered") > 0) & m.tracked())
         .select("user_id", F.col("send_date").alias("d"))
         .distinct()
     )
     segments = (
-        m.t.segment_actions.filter(F.col("action_type").contains(m.cfg.segment_marker))
+        m.t.segment_actions.filter(F.col("action_type").contains(m.cfg.segment_marker) & m.tracked())
         .select("user_id", F.col("action_date").alias("d"))
         .distinct()
     )
@@ -195,7 +195,7 @@ def weekly_cohort_retention(m: ChannelModel) -> DataFrame:
         "user_id", "channel", sunday_week(utc_date("created_at")).alias("cohort_week")
     ).distinct()
     active = (
-        m.t.weekly_activity.filter(F.col("wau"))
+        m.t.weekly_activity.filter(F.col("wau") & m.tracked())
         .select("user_id", "week", F.lit(True).alias("_hit"))
         .distinct()
     )

@@ -1,10 +1,12 @@
 """The tracked population and the per-user facts every channel report shares.
 
 Design: every activity source is reduced to one row per user *before* it meets
-the population. All requested facts are projected from their sources, unioned
-and aggregated by a single ``groupBy(user_id)``; Spark's partial aggregation
-collapses each partition's rows per user before the shuffle, so an account
-that owns a large share of a table sends a handful of rows, not millions.
+the population. Rows of users outside it are dropped at the scan by a compact
+filter, since the population is a small part of all accounts. All requested
+facts are projected from their sources, unioned and aggregated by a single
+``groupBy(user_id)``; Spark's partial aggregation collapses each partition's rows
+per user before the shuffle, so an account that owns a large share of a table
+sends a handful of rows, not millions.
 The population side is also at user (or user x channel) grain, so every join
 that follows is one-to-one or one-to-few on ``user_id`` and cannot explode.
 """
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_REPORT, ReportConfig
 from ..functions.exprs import lit_date, utc_date
+from ..functions.joins import among_keys
+from ..functions.versions import is_written
 from ..sources.tables import Tables
 
 # (source, condition, aggregation, value) per fact; see ``fact_specs``.
@@ -106,6 +110,11 @@ def fact_specs(cfg: ReportConfig) -> dict[str, tuple[str, F.Column, str, F.Colum
     }
 
 
+# Facts that reports also read of users outside the population.
+WIDE_FACTS = ("segment_window", "converted")
+# Facts that depend on the run date.
+DATED_FACTS = ("active",)
+
 # Every fact ``fact_specs`` defines, in a fixed order.
 ALL_FACTS = (
     "segment",
@@ -143,6 +152,7 @@ class ChannelModel:
         self.t = tables
         self.cfg = cfg
         self._materialized: dict[str, DataFrame] = {}
+        self._tracked: F.Column | None = None
 
     @property
     def spark(self):
@@ -174,6 +184,12 @@ class ChannelModel:
         """Distinct users of the population, counted once across channels."""
         return self.members().select("user_id").distinct()
 
+    def tracked(self) -> F.Column:
+        """A condition on ``user_id`` that holds for the population and few others."""
+        if self._tracked is None:
+            self._tracked = among_keys(self._materialized.get("members", self.pop()).select("user_id"), "user_id")
+        return self._tracked
+
     # -- snapshot ---------------------------------------------------------
     def snapshot(self, month=None) -> DataFrame:
         """Monthly profile rows of one month, one per user (repeats are copies)."""
@@ -185,20 +201,32 @@ class ChannelModel:
         )
 
     # -- user facts -------------------------------------------------------
-    def activity(self, facts) -> DataFrame:
-        """One row per user holding the requested facts (booleans are never NULL)."""
+    def activity(self, facts, everyone=()) -> DataFrame:
+        """One row per user holding the requested facts (booleans are never NULL).
+
+        Facts named in ``everyone`` are true to all users, the others to users of the
+        population; rows of further users may be there, with some of their facts.
+        """
         facts = tuple(dict.fromkeys(facts))
-        if "activity" in self._materialized:
-            return self._materialized["activity"].select("user_id", *facts)
+        held = self._materialized.get("activity")
+        if held is not None and set(everyone) <= set(WIDE_FACTS) and set(facts) <= set(held.columns):
+            return held.select("user_id", *facts)
         specs = fact_specs(self.cfg)
+        return self._reduced({n: specs[n] for n in facts}, everyone)
+
+    def _reduced(self, specs: dict[str, tuple], everyone) -> DataFrame:
+        """One row per user with the facts that ``specs`` describe."""
         by_source: dict[str, list[str]] = {}
-        for name in facts:
-            by_source.setdefault(specs[name][0], []).append(name)
+        for name, spec in specs.items():
+            by_source.setdefault(spec[0], []).append(name)
         branches = []
         for source, names in by_source.items():
             df = self.pop() if source == "pop" else self.t[source]
-            conds = [specs[n][1] for n in names]
-            keep = reduce(lambda a, b: a | b, conds)
+            keep = reduce(lambda a, b: a | b, [specs[n][1] for n in names])
+            narrow = [n for n in names if n not in everyone]
+            if narrow and source != "pop":
+                wide = [specs[n][1] for n in names if n in everyone]
+                keep = keep & reduce(lambda a, b: a | b, wide, self.tracked())
             cols = []
             for n in names:
                 _, cond, kind, value = specs[n]
@@ -206,23 +234,13 @@ class ChannelModel:
             branches.append(
                 # NULL conditions drop the row, as a filter does; kept bare so
                 # the date and type predicates reach the Parquet scan.
-                df.filter(F.col("user_id").isNotNull() & keep).select(
-                    "user_id", *cols
-                )
+                df.filter(F.col("user_id").isNotNull() & keep).select("user_id", *cols)
             )
         if not branches:
             return self.pop_users()
         unioned = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), branches)
-        aggs = []
-        for n in facts:
-            kind = specs[n][2]
-            if kind == ANY:
-                aggs.append(F.coalesce(F.bool_or(n), F.lit(False)).alias(n))
-            elif kind == SUM:
-                aggs.append(F.sum(n).alias(n))
-            else:
-                aggs.append(F.min(n).alias(n))
-        return unioned.groupBy("user_id").agg(*aggs)
+        merged = {ANY: lambda n: F.coalesce(F.bool_or(n), F.lit(False)), SUM: F.sum, MIN: F.min}
+        return unioned.groupBy("user_id").agg(*[merged[spec[2]](n).alias(n) for n, spec in specs.items()])
 
     def share(self, facts) -> "ChannelModel":
         """A model whose reports all read one fact frame holding ``facts``.
@@ -233,16 +251,19 @@ class ChannelModel:
         model = ChannelModel(self.t, self.cfg)
         model._materialized = dict(self._materialized)
         if "activity" not in model._materialized:
-            model._materialized["activity"] = self.activity(facts)
+            model._materialized["activity"] = self.activity(facts, WIDE_FACTS)
         model._materialized.setdefault("members", self.members())
         model._materialized.setdefault("snapshot", self.snapshot())
         return model
 
-    def with_facts(self, frame: DataFrame, facts) -> DataFrame:
-        """Left-join user facts to a frame keyed by user_id; absent users get false flags."""
+    def with_facts(self, frame: DataFrame, facts, everyone: bool = False) -> DataFrame:
+        """Left-join user facts to a frame keyed by user_id; absent users get false flags.
+
+        ``everyone`` says that the frame has users outside the population.
+        """
         facts = tuple(dict.fromkeys(facts))
         specs = fact_specs(self.cfg)
-        joined = frame.join(self.activity(facts), "user_id", "left")
+        joined = frame.join(self.activity(facts, facts if everyone else ()), "user_id", "left")
         fixed = {
             n: F.coalesce(F.col(n), F.lit(False)) for n in facts if specs[n][2] == ANY
         }
@@ -259,23 +280,46 @@ class ChannelModel:
         The written tables cut the lineage, so the 23 reports of a run reuse
         one scan and one shuffle of each source.
         """
-        spark = self.spark
-        frames = {
-            "members": self.members(),
-            "snapshot": self.snapshot(),
-            "activity": self.activity(ALL_FACTS),
-        }
+        return self.materialize_dates([self.cfg], folder)[0]
 
-        def write(name: str) -> None:
-            frames[name].write.mode("overwrite").parquet(os.path.join(folder, name))
+    def materialize_dates(self, configs: list[ReportConfig], folder: str) -> list["ChannelModel"]:
+        """As ``materialize``, for one model per configuration, which differ in their dates only.
 
-        # Three independent jobs, submitted together.
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            list(pool.map(write, frames))
-        out = {name: spark.read.parquet(os.path.join(folder, name)) for name in frames}
-        model = ChannelModel(self.t, self.cfg)
-        model._materialized = out
-        return model
+        Each source is read once for all dates: facts that depend on the date are
+        further columns of the same table, and profiles of all months are one table.
+        Parts that an earlier call wrote to ``folder`` in full are kept.
+        """
+        spark = self.spark
+        every = fact_specs(self.cfg)
+        specs = {n: every[n] for n in ALL_FACTS if n not in DATED_FACTS}
+        for cfg in configs:
+            specs |= {f"{n}@{cfg.active_week}": fact_specs(cfg)[n] for n in DATED_FACTS}
+        months = sorted({cfg.snapshot_month for cfg in configs})
+        profiles = self.t.monthly_profiles.filter(F.col("month").isin(months)).dropDuplicates(["user_id", "month"])
+
+        def write(name: str, frame: DataFrame) -> DataFrame:
+            path = os.path.join(folder, name)
+            if not is_written(spark, path):
+                frame.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
+
+        members = write("members", self.members())
+        known = ChannelModel(self.t, self.cfg)
+        known._materialized = {"members": members}
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            parts = {"snapshot": profiles, "activity": known._reduced(specs, WIDE_FACTS)}
+            snapshots, activity = pool.map(write, parts, parts.values())
+        models = []
+        for cfg in configs:
+            model = ChannelModel(self.t, cfg)
+            dated = [F.col(f"`{n}@{cfg.active_week}`").alias(n) for n in DATED_FACTS]
+            model._materialized = {
+                "members": members,
+                "snapshot": snapshots.filter(F.col("month") == lit_date(cfg.snapshot_month)),
+                "activity": activity.select("user_id", *(n for n in ALL_FACTS if n not in DATED_FACTS), *dated),
+            }
+            models.append(model)
+        return models
 
 
 def user_feature_flags(m: ChannelModel) -> DataFrame:

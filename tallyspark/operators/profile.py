@@ -214,19 +214,14 @@ class Profile:
             j = j.join(part, "column_name", "left")
         return j
 
-    def dataset(self) -> DataFrame:
-        """row_count, column_count and the number of columns with any flag."""
-        rows = self.completeness.agg(F.max("total_rows").alias("row_count"))
-        issues = self.flags.agg(F.count_if(F.size("quality_flags") > 0).cast("int").alias("columns_with_issues"))
-        long = rows.select(F.lit("rows").alias("k"), F.col("row_count").cast("double").alias("v")).unionByName(
-            issues.select(F.lit("issues").alias("k"), F.col("columns_with_issues").cast("double").alias("v"))
-        )
-        return long.agg(
-            F.coalesce(F.max(F.when(F.col("k") == "rows", F.col("v"))), F.lit(0.0)).cast("long").alias("row_count"),
+    def dataset(self, profile: DataFrame | None = None) -> DataFrame:
+        """row_count, column_count and the number of columns with any flag, from
+        ``columns_profile`` or a written copy of it."""
+        profile = self.columns_profile() if profile is None else profile
+        return profile.agg(
+            F.coalesce(F.max("total_rows"), F.lit(0)).alias("row_count"),
             F.lit(len(self.columns)).cast("int").alias("column_count"),
-            F.coalesce(F.max(F.when(F.col("k") == "issues", F.col("v"))), F.lit(0.0)).cast("int").alias(
-                "columns_with_issues"
-            ),
+            F.count_if(F.size("quality_flags") > 0).cast("int").alias("columns_with_issues"),
         )
 
 
@@ -339,20 +334,14 @@ class SummaryReport:
         )
         return outliers.unionByName(shape)
 
-    def report(self, highlights: DataFrame | None = None) -> DataFrame:
-        """One row: total rows, columns, numeric columns and highlights."""
-        h = highlights if highlights is not None else self.highlights()
-        rows = self.df.agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows").alias("k"), "v")
-        nums = self.numeric_columns().agg(F.count(F.lit(1)).alias("v")).select(F.lit("numeric").alias("k"), "v")
-        hl = h.agg(F.count(F.lit(1)).alias("v")).select(F.lit("highlights").alias("k"), "v")
-        long = rows.unionByName(nums).unionByName(hl)
-
-        def pick(k: str) -> F.Column:
-            return F.coalesce(F.max(F.when(F.col("k") == k, F.col("v"))), F.lit(0))
-
-        return long.agg(
-            pick("rows").cast("long").alias("total_rows"),
+    def report(self, summary: DataFrame | None = None, highlights: DataFrame | None = None) -> DataFrame:
+        """One row: total rows, columns, numeric columns and highlights, from
+        written copies of the numeric summary and the highlights if given."""
+        summary = self.numeric_summary() if summary is None else summary
+        highlights = self.highlights(summary) if highlights is None else highlights
+        return self.df.agg(F.count(F.lit(1)).alias("total_rows")).select(
+            "total_rows",
             F.lit(len(self.df.columns)).cast("int").alias("total_columns"),
-            pick("numeric").cast("int").alias("numeric_columns"),
-            pick("highlights").cast("int").alias("highlight_count"),
+            summary.agg(F.count(F.lit(1)).cast("int")).scalar().alias("numeric_columns"),
+            highlights.agg(F.count(F.lit(1)).cast("int")).scalar().alias("highlight_count"),
         )

@@ -96,7 +96,7 @@ def journey_outcomes(m: ChannelModel) -> DataFrame:
     )
     owned = m.t.journeys.groupBy("status", band.alias("step_band"), "user_id").agg(F.count(F.lit(1)).alias("n"))
     return (
-        m.with_facts(owned, ["active", "converted"])
+        m.with_facts(owned, ["active", "converted"], everyone=True)
         .groupBy("status", "step_band")
         .agg(
             F.sum("n").alias("automations"), F.count("user_id").alias("owners"),

@@ -1,1665 +1,5 @@
--- One headline row per weekly run date: the weekly report evaluated at 2026-03-25, 2026-04-01,
--- 2026-04-08 and 2026-04-15, each with its own snapshot month, active week and daily-adds window.
-SELECT * FROM (
-WITH r_daily_connections AS (
-SELECT name AS channel, (created_at AT TIME ZONE 'UTC')::DATE AS day,
-       count(*) AS connections, count(user_created_at) AS new_signups
-FROM integrations
-WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')
-GROUP BY 1, 2
-),
-r_channel_summary AS (
-SELECT name, type,
-       count(DISTINCT user_id) AS unique_users,
-       count(*) AS total_connections,
-       count(user_created_at) AS new_signups,
-       ((count(user_created_at) * 20000 + count(*)) // (2 * count(*))) / 100.0 AS signup_rate_pct,
-       count(*) FILTER (WHERE is_deleted = false) AS active,
-       count(*) FILTER (WHERE is_deleted = true) AS churned,
-       min(created_at) AS first_connection,
-       max(created_at) AS last_connection,
-       date_diff('day', (min(created_at) AT TIME ZONE 'UTC')::DATE, DATE '2026-03-25') AS days_since_launch
-FROM integrations
-WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')
-GROUP BY name, type
-),
-r_plan_distribution AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-c AS (
-  SELECT p.channel, a.primary_plan_type, count(DISTINCT p.user_id) AS users
-  FROM pop p JOIN accounts a ON a.user_id = p.user_id
-  GROUP BY 1, 2)
-SELECT channel, primary_plan_type, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct
-FROM c
-),
-r_engagement_by_tier AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-03-01'), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-03-22' AND wau),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-x AS (
-  SELECT u.channel, s.monthly_plan, count(DISTINCT u.user_id) AS total_users,
-         count(DISTINCT CASE WHEN act.user_id IS NOT NULL THEN u.user_id END) AS wau_users
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id
-  GROUP BY 1, 2)
-SELECT *, CASE WHEN total_users > 0 THEN ((wau_users * 2000 + total_users) // (2 * total_users)) / 10.0 END AS wau_pct FROM x
-),
-r_eligible_engagement AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-03-01'), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-03-22' AND wau),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-x AS (
-  SELECT u.channel, count(DISTINCT u.user_id) AS total_users,
-         count(DISTINCT CASE WHEN s.email_inline THEN u.user_id END) AS eligible,
-         count(DISTINCT CASE WHEN s.email_inline AND act.user_id IS NOT NULL THEN u.user_id END) AS eligible_active
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id
-  GROUP BY 1)
-SELECT *, CASE WHEN eligible > 0 THEN ((eligible_active * 2000 + eligible) // (2 * eligible)) / 10.0 END AS engagement_rate FROM x
-),
-r_product_attachment AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-sms AS (SELECT DISTINCT user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-tx AS (SELECT DISTINCT user_id FROM transactional_sends WHERE sent > 0),
-chat AS (SELECT DISTINCT user_id FROM outreach_rollup WHERE is_chat_outreach AND delivery_metrics.total_messages_delivered > 0),
-x AS (
-  SELECT u.channel, count(*) AS total,
-         count(auto.user_id) AS a, count(sms.user_id) AS s, count(tx.user_id) AS t, count(chat.user_id) AS c
-  FROM u LEFT JOIN auto ON auto.user_id = u.user_id LEFT JOIN sms ON sms.user_id = u.user_id
-         LEFT JOIN tx ON tx.user_id = u.user_id LEFT JOIN chat ON chat.user_id = u.user_id
-  GROUP BY 1)
-SELECT channel, total,
-       ((a * 2000 + total) // (2 * total)) / 10.0 AS automation_pct,
-       ((s * 2000 + total) // (2 * total)) / 10.0 AS sms_pct,
-       ((t * 2000 + total) // (2 * total)) / 10.0 AS tx_email_pct,
-       ((c * 2000 + total) // (2 * total)) / 10.0 AS chat_pct
-FROM x
-),
-r_acquisition_conversion AS (
-WITH s AS (
-  SELECT * FROM integrations
-  WHERE type = 'oauth2' AND user_created_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00'
-    AND lower(name) IN ('orbit', 'lumen', 'shopfront', 'cartwheel', 'tillpoint', 'beatbox', 'craftmarket')),
-o AS (SELECT * FROM billing_orders WHERE new_conversion),
-x AS (
-  SELECT s.name AS channel, count(DISTINCT s.user_id) AS total_signups,
-         count(DISTINCT o.user_id) AS paid_conversions,
-         avg(o.days_from_signup_to_order) AS avg_days
-  FROM s LEFT JOIN o ON o.user_id = s.user_id
-  GROUP BY 1)
-SELECT channel, total_signups, paid_conversions,
-       ((paid_conversions * 20000 + total_signups) // (2 * total_signups)) / 100.0 AS conversion_rate,
-       round(avg_days, 1) AS avg_days_to_convert
-FROM x
-),
-r_treatment_lift AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-03-01'),
-u AS (SELECT DISTINCT user_id FROM pop),
-seg AS (SELECT user_id, sum(all_action_count) AS n FROM segment_actions
-        WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%' GROUP BY 1),
-em AS (SELECT user_id, sum(sends.delivered) AS n FROM email_sends WHERE send_date >= DATE '2025-12-01' GROUP BY 1),
-c AS (
-  SELECT CASE WHEN s.analyzer_enabled THEN 'with_analyzer' ELSE 'without_analyzer' END AS cohort,
-         u.user_id, seg.user_id AS seg_user, seg.n AS seg_n, em.user_id AS em_user, em.n AS em_n
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN seg ON seg.user_id = u.user_id
-         LEFT JOIN em ON em.user_id = u.user_id),
-k AS (SELECT * FROM (VALUES ('with_analyzer'), ('without_analyzer')) t(cohort)),
-x AS (
-  SELECT k.cohort, count(c.user_id) AS users, count(c.seg_user) AS su, count(c.em_user) AS eu,
-         avg(c.seg_n) AS aseg, avg(c.em_n) AS aem
-  FROM k LEFT JOIN c ON c.cohort = k.cohort GROUP BY 1)
-SELECT cohort, users,
-       CASE WHEN users > 0 THEN ((su * 2000 + users) // (2 * users)) / 10.0 END AS segment_pct,
-       CASE WHEN users > 0 THEN ((eu * 2000 + users) // (2 * users)) / 10.0 END AS email_pct,
-       round(aseg, 1) AS avg_seg_actions, round(aem, 0) AS avg_emails
-FROM x
-),
-r_retention_by_behavior AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-03-01'),
-paid AS (SELECT DISTINCT p.user_id FROM pop p JOIN snap s ON s.user_id = p.user_id WHERE s.monthly_plan IS NOT NULL),
-recent AS (SELECT DISTINCT user_id FROM segment_actions WHERE action_date >= DATE '2026-01-01' AND action_type LIKE '%segment%'),
-churn AS (SELECT DISTINCT user_id FROM churn_details),
-disc AS (SELECT DISTINCT user_id FROM pop WHERE is_deleted),
-x AS (
-  SELECT CASE WHEN r.user_id IS NOT NULL THEN 'segment_creators' ELSE 'no_segment_activity' END AS behavior,
-         count(*) AS users, count(c.user_id) AS ch, count(d.user_id) AS di
-  FROM paid LEFT JOIN recent r ON r.user_id = paid.user_id LEFT JOIN churn c ON c.user_id = paid.user_id
-       LEFT JOIN disc d ON d.user_id = paid.user_id
-  GROUP BY 1)
-SELECT behavior, users, ((ch * 2000 + users) // (2 * users)) / 10.0 AS churn_pct,
-       ((di * 2000 + users) // (2 * users)) / 10.0 AS disconnect_pct
-FROM x
-),
-r_platform_churn AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-03-01'),
-paid AS (SELECT DISTINCT p.user_id FROM pop p JOIN snap s ON s.user_id = p.user_id WHERE s.monthly_plan IS NOT NULL),
-x AS (SELECT count(*) AS total,
-             count(*) FILTER (WHERE user_id IN (SELECT user_id FROM churn_details)) AS churned FROM paid)
-SELECT total, churned, CASE WHEN total > 0 THEN ((churned * 2000 + total) // (2 * total)) / 10.0 END AS churn_pct FROM x
-),
-r_upgrade_rate AS (
-WITH base AS (SELECT DISTINCT user_id FROM monthly_profiles
-              WHERE month = DATE '2026-01-01' AND monthly_plan = 'standard' AND analyzer_enabled),
-seg AS (SELECT DISTINCT user_id FROM segment_actions
-        WHERE action_date >= DATE '2025-10-01' AND action_date < DATE '2026-01-01' AND action_type LIKE '%segment%'),
-up AS (SELECT DISTINCT user_id FROM monthly_profiles WHERE month = DATE '2026-03-01' AND monthly_plan = 'premium'),
-x AS (
-  SELECT CASE WHEN seg.user_id IS NOT NULL THEN 'active_segmenters' ELSE 'non_segmenters' END AS cohort,
-         count(*) AS total, count(up.user_id) AS upgraded_premium
-  FROM base LEFT JOIN seg ON seg.user_id = base.user_id LEFT JOIN up ON up.user_id = base.user_id
-  GROUP BY 1)
-SELECT cohort, total, upgraded_premium, ((upgraded_premium * 200000 + total) // (2 * total)) / 1000.0 AS upgrade_rate FROM x
-),
-r_free_to_paid AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-03-01'),
-free AS (SELECT DISTINCT user_id FROM accounts WHERE primary_plan_type = 'free'),
-conv AS (SELECT DISTINCT user_id FROM billing_orders WHERE new_conversion AND ordered_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00'),
-c AS (
-  SELECT f.user_id,
-         CASE WHEN f.user_id IN (SELECT user_id FROM pop) THEN 'in_pop'
-              WHEN f.user_id IN (SELECT user_id FROM snap WHERE analyzer_enabled) THEN 'with_analyzer'
-              ELSE 'other' END AS cohort
-  FROM free f),
-x AS (SELECT cohort, count(*) AS free_users, count(conv.user_id) AS converted
-      FROM c LEFT JOIN conv ON conv.user_id = c.user_id GROUP BY 1)
-SELECT cohort, free_users, converted, ((converted * 20000 + free_users) // (2 * free_users)) / 100.0 AS conversion_rate FROM x
-),
-r_plan_tier_metrics AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-03-01'), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-03-22' AND wau),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-seg AS (SELECT DISTINCT user_id FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%'),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-sms AS (SELECT DISTINCT user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-em AS (SELECT DISTINCT user_id FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0),
-x AS (
-  SELECT u.channel, coalesce(s.monthly_plan, 'free') AS plan, count(*) AS users,
-         count(act.user_id) AS w, count(seg.user_id) AS g, count(auto.user_id) AS a, count(sms.user_id) AS m, count(em.user_id) AS e
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id
-       LEFT JOIN seg ON seg.user_id = u.user_id LEFT JOIN auto ON auto.user_id = u.user_id
-       LEFT JOIN sms ON sms.user_id = u.user_id LEFT JOIN em ON em.user_id = u.user_id
-  GROUP BY 1, 2)
-SELECT channel, plan, users,
-       ((w * 2000 + users) // (2 * users)) / 10.0 AS wau_pct,
-       ((g * 2000 + users) // (2 * users)) / 10.0 AS segment_pct,
-       ((a * 2000 + users) // (2 * users)) / 10.0 AS automation_pct,
-       ((m * 2000 + users) // (2 * users)) / 10.0 AS sms_pct,
-       ((e * 2000 + users) // (2 * users)) / 10.0 AS email_pct
-FROM x
-),
-r_industry_breakdown AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-03-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-c AS (SELECT u.channel, s.industry, count(*) AS users FROM u LEFT JOIN snap s ON s.user_id = u.user_id GROUP BY 1, 2)
-SELECT channel, industry, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct_of_channel
-FROM c
-),
-r_value_segments AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-03-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-x AS (
-  SELECT u.channel, count(*) AS total,
-         count(*) FILTER (WHERE s.ecomm_level IS NOT NULL AND s.ecomm_level <> '') AS ecomm_users,
-         count(*) FILTER (WHERE s.is_high_value) AS high_value_users
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id GROUP BY 1)
-SELECT channel, total, ecomm_users, ((ecomm_users * 2000 + total) // (2 * total)) / 10.0 AS ecomm_pct,
-       high_value_users, ((high_value_users * 2000 + total) // (2 * total)) / 10.0 AS high_value_pct
-FROM x
-),
-r_geography_breakdown AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-03-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-c AS (SELECT u.channel, s.country, count(*) AS users FROM u JOIN snap s ON s.user_id = u.user_id
-      WHERE s.country IS NOT NULL GROUP BY 1, 2)
-SELECT channel, country, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct_of_channel
-FROM c ORDER BY channel, users DESC, country LIMIT 40
-),
-r_language_breakdown AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-03-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-c AS (SELECT u.channel, s.language, count(*) AS users FROM u JOIN snap s ON s.user_id = u.user_id
-      WHERE s.language IS NOT NULL GROUP BY 1, 2)
-SELECT channel, language, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct_of_channel
-FROM c
-),
-r_activation_funnel AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-conn AS (SELECT DISTINCT user_id, channel, (created_at AT TIME ZONE 'UTC')::DATE AS d FROM pop),
-wau AS (SELECT DISTINCT user_id FROM weekly_activity WHERE wau AND week >= DATE '2025-12-01'),
-fe AS (SELECT user_id, min(send_date) AS d FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0 GROUP BY 1),
-fs AS (SELECT user_id, min(action_date) AS d FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%' GROUP BY 1),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-x AS (
-  SELECT conn.channel, count(DISTINCT conn.user_id) AS connected,
-         count(DISTINCT wau.user_id) AS became_wau,
-         count(DISTINCT CASE WHEN fe.d <= conn.d + 30 THEN conn.user_id END) AS sent_email_30d,
-         count(DISTINCT CASE WHEN fs.d <= conn.d + 30 THEN conn.user_id END) AS created_segment_30d,
-         count(DISTINCT auto.user_id) AS has_automation
-  FROM conn LEFT JOIN wau ON wau.user_id = conn.user_id LEFT JOIN fe ON fe.user_id = conn.user_id
-       LEFT JOIN fs ON fs.user_id = conn.user_id LEFT JOIN auto ON auto.user_id = conn.user_id
-  GROUP BY 1)
-SELECT channel, connected,
-       became_wau, ((became_wau * 2000 + connected) // (2 * connected)) / 10.0 AS wau_rate,
-       sent_email_30d, ((sent_email_30d * 2000 + connected) // (2 * connected)) / 10.0 AS email_30d_rate,
-       created_segment_30d, ((created_segment_30d * 2000 + connected) // (2 * connected)) / 10.0 AS segment_30d_rate,
-       has_automation, ((has_automation * 2000 + connected) // (2 * connected)) / 10.0 AS automation_rate
-FROM x
-),
-r_time_to_value AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT user_id, channel, (created_at AT TIME ZONE 'UTC')::DATE AS d FROM pop),
-fe AS (SELECT user_id, min(send_date) AS d FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0 GROUP BY 1),
-fs AS (SELECT user_id, min(action_date) AS d FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%' GROUP BY 1),
-k AS (
-  SELECT u.channel,
-         CASE WHEN fe.d - u.d >= 0 THEN fe.d - u.d END AS ed,
-         CASE WHEN fs.d - u.d >= 0 THEN fs.d - u.d END AS sd
-  FROM u LEFT JOIN fe ON fe.user_id = u.user_id LEFT JOIN fs ON fs.user_id = u.user_id),
-k2 AS (SELECT * FROM k WHERE ed IS NOT NULL OR sd IS NOT NULL),
-er AS (SELECT channel, ed, row_number() OVER (PARTITION BY channel ORDER BY ed) AS r,
-              count(*) OVER (PARTITION BY channel) AS n FROM k2 WHERE ed IS NOT NULL),
-sr AS (SELECT channel, sd, row_number() OVER (PARTITION BY channel ORDER BY sd) AS r,
-              count(*) OVER (PARTITION BY channel) AS n FROM k2 WHERE sd IS NOT NULL),
-ch AS (SELECT DISTINCT channel FROM k2)
-SELECT ch.channel,
-       (SELECT ed FROM er WHERE er.channel = ch.channel AND er.r = (er.n + 1) // 2)::BIGINT AS median_days_to_first_email,
-       (SELECT sd FROM sr WHERE sr.channel = ch.channel AND sr.r = (sr.n + 1) // 2)::BIGINT AS median_days_to_first_segment
-FROM ch
-),
-r_feature_conversion AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT p.user_id FROM pop p JOIN accounts a ON a.user_id = p.user_id WHERE a.primary_plan_type = 'free'),
-conv AS (SELECT DISTINCT user_id FROM billing_orders WHERE new_conversion AND ordered_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00'),
-feat AS (
-  SELECT 'segment_creation' AS feature, user_id FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%'
-  UNION SELECT 'email_send', user_id FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0
-  UNION SELECT 'automation', user_id FROM journeys WHERE user_id IS NOT NULL
-  UNION SELECT 'sms', user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-names AS (SELECT * FROM (VALUES ('segment_creation'), ('email_send'), ('automation'), ('sms')) t(feature)),
-g AS (
-  SELECT names.feature, (feat.user_id IS NOT NULL) AS has, count(*) AS n, count(conv.user_id) AS c
-  FROM names CROSS JOIN u LEFT JOIN feat ON feat.feature = names.feature AND feat.user_id = u.user_id
-       LEFT JOIN conv ON conv.user_id = u.user_id
-  GROUP BY 1, 2)
-SELECT names.feature,
-       coalesce(w.n, 0) AS users_with_feature, coalesce(w.c, 0) AS converted_with_feature,
-       CASE WHEN w.n > 0 THEN ((w.c * 2000 + w.n) // (2 * w.n)) / 10.0 END AS conversion_rate_with,
-       CASE WHEN wo.n > 0 THEN ((wo.c * 2000 + wo.n) // (2 * wo.n)) / 10.0 END AS conversion_rate_without
-FROM names LEFT JOIN g w ON w.feature = names.feature AND w.has LEFT JOIN g wo ON wo.feature = names.feature AND NOT wo.has
-),
-r_product_stacking AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-03-22' AND wau),
-u AS (SELECT DISTINCT user_id FROM pop),
-seg AS (SELECT DISTINCT user_id FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%'),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-sms AS (SELECT DISTINCT user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-em AS (SELECT DISTINCT user_id FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0),
-c AS (
-  SELECT u.user_id,
-         (CASE WHEN seg.user_id IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN auto.user_id IS NOT NULL THEN 1 ELSE 0 END
-          + CASE WHEN sms.user_id IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN em.user_id IS NOT NULL THEN 1 ELSE 0 END)::INTEGER AS product_count,
-         act.user_id IS NOT NULL AS active
-  FROM u LEFT JOIN seg ON seg.user_id = u.user_id LEFT JOIN auto ON auto.user_id = u.user_id
-       LEFT JOIN sms ON sms.user_id = u.user_id LEFT JOIN em ON em.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id),
-x AS (SELECT product_count, count(*) AS users, count(*) FILTER (WHERE active) AS wau_users FROM c GROUP BY 1)
-SELECT product_count, users, wau_users, ((wau_users * 2000 + users) // (2 * users)) / 10.0 AS wau_pct FROM x
-),
-r_weekly_cohort_retention AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-m AS (SELECT DISTINCT user_id, channel,
-             (created_at AT TIME ZONE 'UTC')::DATE - CAST(dayofweek((created_at AT TIME ZONE 'UTC')::DATE) AS INTEGER) AS cohort_week
-      FROM pop),
-w AS (SELECT DISTINCT user_id, week FROM weekly_activity WHERE wau)
-SELECT m.channel, m.cohort_week, count(DISTINCT m.user_id) AS cohort_size,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 0 THEN m.user_id END) AS week_0,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 7 THEN m.user_id END) AS week_1,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 14 THEN m.user_id END) AS week_2,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 28 THEN m.user_id END) AS week_4,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 56 THEN m.user_id END) AS week_8,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 84 THEN m.user_id END) AS week_12
-FROM m LEFT JOIN w ON w.user_id = m.user_id
-GROUP BY 1, 2
-),
-r_churn_timing AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT user_id, channel, (created_at AT TIME ZONE 'UTC')::DATE AS c, (deleted_at AT TIME ZONE 'UTC')::DATE AS d
-      FROM pop WHERE is_deleted)
-SELECT channel, count(*) AS total_churned,
-       count(*) FILTER (WHERE d - c <= 7) AS churned_week1,
-       count(*) FILTER (WHERE d - c BETWEEN 8 AND 30) AS churned_month1,
-       count(*) FILTER (WHERE d - c BETWEEN 31 AND 60) AS churned_month2,
-       count(*) FILTER (WHERE d - c > 60) AS churned_after_60d,
-       round(avg(d - c), 1) AS avg_days_to_churn
-FROM u GROUP BY 1
-),
-rate_rows AS (
-  SELECT 'channel_summary' AS result, 'signup_rate_pct' AS column_name, min(signup_rate_pct)::DOUBLE AS observed_min, max(signup_rate_pct)::DOUBLE AS observed_max FROM r_channel_summary
-  UNION ALL SELECT 'plan_distribution' AS result, 'pct' AS column_name, min(pct)::DOUBLE AS observed_min, max(pct)::DOUBLE AS observed_max FROM r_plan_distribution
-  UNION ALL SELECT 'engagement_by_tier' AS result, 'wau_pct' AS column_name, min(wau_pct)::DOUBLE AS observed_min, max(wau_pct)::DOUBLE AS observed_max FROM r_engagement_by_tier
-  UNION ALL SELECT 'eligible_engagement' AS result, 'engagement_rate' AS column_name, min(engagement_rate)::DOUBLE AS observed_min, max(engagement_rate)::DOUBLE AS observed_max FROM r_eligible_engagement
-  UNION ALL SELECT 'product_attachment' AS result, 'automation_pct' AS column_name, min(automation_pct)::DOUBLE AS observed_min, max(automation_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'product_attachment' AS result, 'sms_pct' AS column_name, min(sms_pct)::DOUBLE AS observed_min, max(sms_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'product_attachment' AS result, 'tx_email_pct' AS column_name, min(tx_email_pct)::DOUBLE AS observed_min, max(tx_email_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'product_attachment' AS result, 'chat_pct' AS column_name, min(chat_pct)::DOUBLE AS observed_min, max(chat_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'acquisition_conversion' AS result, 'conversion_rate' AS column_name, min(conversion_rate)::DOUBLE AS observed_min, max(conversion_rate)::DOUBLE AS observed_max FROM r_acquisition_conversion
-  UNION ALL SELECT 'treatment_lift' AS result, 'segment_pct' AS column_name, min(segment_pct)::DOUBLE AS observed_min, max(segment_pct)::DOUBLE AS observed_max FROM r_treatment_lift
-  UNION ALL SELECT 'treatment_lift' AS result, 'email_pct' AS column_name, min(email_pct)::DOUBLE AS observed_min, max(email_pct)::DOUBLE AS observed_max FROM r_treatment_lift
-  UNION ALL SELECT 'retention_by_behavior' AS result, 'churn_pct' AS column_name, min(churn_pct)::DOUBLE AS observed_min, max(churn_pct)::DOUBLE AS observed_max FROM r_retention_by_behavior
-  UNION ALL SELECT 'retention_by_behavior' AS result, 'disconnect_pct' AS column_name, min(disconnect_pct)::DOUBLE AS observed_min, max(disconnect_pct)::DOUBLE AS observed_max FROM r_retention_by_behavior
-  UNION ALL SELECT 'platform_churn' AS result, 'churn_pct' AS column_name, min(churn_pct)::DOUBLE AS observed_min, max(churn_pct)::DOUBLE AS observed_max FROM r_platform_churn
-  UNION ALL SELECT 'upgrade_rate' AS result, 'upgrade_rate' AS column_name, min(upgrade_rate)::DOUBLE AS observed_min, max(upgrade_rate)::DOUBLE AS observed_max FROM r_upgrade_rate
-  UNION ALL SELECT 'free_to_paid' AS result, 'conversion_rate' AS column_name, min(conversion_rate)::DOUBLE AS observed_min, max(conversion_rate)::DOUBLE AS observed_max FROM r_free_to_paid
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'wau_pct' AS column_name, min(wau_pct)::DOUBLE AS observed_min, max(wau_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'segment_pct' AS column_name, min(segment_pct)::DOUBLE AS observed_min, max(segment_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'automation_pct' AS column_name, min(automation_pct)::DOUBLE AS observed_min, max(automation_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'sms_pct' AS column_name, min(sms_pct)::DOUBLE AS observed_min, max(sms_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'email_pct' AS column_name, min(email_pct)::DOUBLE AS observed_min, max(email_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'value_segments' AS result, 'ecomm_pct' AS column_name, min(ecomm_pct)::DOUBLE AS observed_min, max(ecomm_pct)::DOUBLE AS observed_max FROM r_value_segments
-  UNION ALL SELECT 'value_segments' AS result, 'high_value_pct' AS column_name, min(high_value_pct)::DOUBLE AS observed_min, max(high_value_pct)::DOUBLE AS observed_max FROM r_value_segments
-  UNION ALL SELECT 'activation_funnel' AS result, 'wau_rate' AS column_name, min(wau_rate)::DOUBLE AS observed_min, max(wau_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'activation_funnel' AS result, 'email_30d_rate' AS column_name, min(email_30d_rate)::DOUBLE AS observed_min, max(email_30d_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'activation_funnel' AS result, 'segment_30d_rate' AS column_name, min(segment_30d_rate)::DOUBLE AS observed_min, max(segment_30d_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'activation_funnel' AS result, 'automation_rate' AS column_name, min(automation_rate)::DOUBLE AS observed_min, max(automation_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'product_stacking' AS result, 'wau_pct' AS column_name, min(wau_pct)::DOUBLE AS observed_min, max(wau_pct)::DOUBLE AS observed_max FROM r_product_stacking),
-rate_bounds AS (
-  SELECT result, column_name,
-         CASE WHEN observed_min < 0 OR observed_max > 100 THEN 'fail' ELSE 'pass' END AS status, observed_min, observed_max
-  FROM rate_rows),
-v AS (
-  SELECT coalesce(max(segment_pct) FILTER (WHERE cohort = 'with_analyzer'), 0) AS sa,
-         coalesce(max(segment_pct) FILTER (WHERE cohort = 'without_analyzer'), 0) AS sb,
-         coalesce(max(email_pct) FILTER (WHERE cohort = 'with_analyzer'), 0) AS ea,
-         coalesce(max(email_pct) FILTER (WHERE cohort = 'without_analyzer'), 0) AS eb FROM r_treatment_lift),
-w AS (SELECT coalesce(max(disconnect_pct) FILTER (WHERE behavior = 'no_segment_activity'), 0) AS da,
-             coalesce(max(disconnect_pct) FILTER (WHERE behavior = 'segment_creators'), 0) AS db FROM r_retention_by_behavior),
-x AS (SELECT coalesce(max(upgrade_rate) FILTER (WHERE cohort = 'active_segmenters'), 0) AS ua,
-             coalesce(max(upgrade_rate) FILTER (WHERE cohort = 'non_segmenters'), 0) AS ub FROM r_upgrade_rate),
-y AS (SELECT coalesce(max(conversion_rate) FILTER (WHERE cohort = 'with_analyzer'), 0) AS fa,
-             coalesce(max(conversion_rate) FILTER (WHERE cohort = 'in_pop'), 0) AS fb FROM r_free_to_paid),
-cc AS (
-  SELECT 'segment_lift' AS comparison, round(CASE WHEN sb = 0 THEN 0 ELSE sa / sb END, 1) AS result FROM v
-  UNION ALL SELECT 'email_lift', round(CASE WHEN eb = 0 THEN 0 ELSE ea / eb END, 1) FROM v
-  UNION ALL SELECT 'disconnect_reduction', round(CASE WHEN da = 0 THEN 0 ELSE 100 * (da - db) / da END, 1) FROM w
-  UNION ALL SELECT 'upgrade_multiplier', round(CASE WHEN ub = 0 THEN 0 ELSE ua / ub END, 1) FROM x
-  UNION ALL SELECT 'free_to_paid', round(fa - fb, 1) FROM y),
-rq AS (
-  SELECT CASE WHEN count(*) >= 2 THEN 'pass' ELSE 'warn' END AS status FROM r_channel_summary
-  UNION ALL SELECT CASE WHEN count(*) > 0 AND count(*) FILTER (WHERE channel IS NULL) / count(*) <= 0.05 THEN 'pass' ELSE 'warn' END
-  FROM r_daily_connections),
-ls AS (SELECT CASE WHEN result > 0 THEN 'pass' ELSE 'warn' END AS status FROM cc
-       WHERE comparison IN ('segment_lift', 'email_lift', 'upgrade_multiplier')),
-ccheck AS (
-  SELECT CASE WHEN a.connected IS NOT NULL AND b.total IS NOT NULL AND a.connected = b.total THEN 'pass' ELSE 'warn' END AS status
-  FROM r_activation_funnel a FULL OUTER JOIN r_product_attachment b ON a.channel = b.channel),
-wk AS (SELECT lower(channel) AS channel, day - CAST(dayofweek(day) AS INTEGER) AS week, sum(connections) AS value
-       FROM r_daily_connections GROUP BY 1, 2),
-wow AS (
-  SELECT CASE WHEN coalesce(p.value, 0) <> 0 AND abs(w.value - p.value) / abs(p.value) > 0.5 THEN 'warn' ELSE 'pass' END AS status
-  FROM wk w LEFT JOIN wk p ON p.channel = w.channel AND p.week + 7 = w.week),
-statuses AS (
-  SELECT status FROM rq UNION ALL SELECT status FROM rate_bounds UNION ALL SELECT status FROM ls
-  UNION ALL SELECT status FROM ccheck UNION ALL SELECT status FROM wow),
-qs AS (
-  SELECT count(*) AS checks, count(*) FILTER (WHERE status = 'fail') AS failures,
-         count(*) FILTER (WHERE status = 'warn') AS warnings FROM statuses),
-headline AS (
-  SELECT DATE '2026-03-25' AS as_of,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'segment_lift'), 0), 1) AS segment_lift,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'email_lift'), 0), 1) AS email_lift,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'disconnect_reduction'), 0), 1) AS disconnect_reduction,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'upgrade_multiplier'), 0), 1) AS upgrade_multiplier,
-         round(coalesce((SELECT sum(connections) FROM r_daily_connections
-                         WHERE lower(channel) = 'orbit' AND day BETWEEN DATE '2026-03-19' AND DATE '2026-03-25'), 0) / 7.0, 1) AS daily_adds,
-         round(coalesce((SELECT max(conversion_rate) FROM r_free_to_paid WHERE cohort = 'in_pop'), 0), 1) AS paid_conversion,
-         (SELECT failures = 0 FROM qs) AS checks_passed)
-SELECT * FROM headline
-)
-UNION ALL
-SELECT * FROM (
-WITH r_daily_connections AS (
-SELECT name AS channel, (created_at AT TIME ZONE 'UTC')::DATE AS day,
-       count(*) AS connections, count(user_created_at) AS new_signups
-FROM integrations
-WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')
-GROUP BY 1, 2
-),
-r_channel_summary AS (
-SELECT name, type,
-       count(DISTINCT user_id) AS unique_users,
-       count(*) AS total_connections,
-       count(user_created_at) AS new_signups,
-       ((count(user_created_at) * 20000 + count(*)) // (2 * count(*))) / 100.0 AS signup_rate_pct,
-       count(*) FILTER (WHERE is_deleted = false) AS active,
-       count(*) FILTER (WHERE is_deleted = true) AS churned,
-       min(created_at) AS first_connection,
-       max(created_at) AS last_connection,
-       date_diff('day', (min(created_at) AT TIME ZONE 'UTC')::DATE, DATE '2026-04-01') AS days_since_launch
-FROM integrations
-WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')
-GROUP BY name, type
-),
-r_plan_distribution AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-c AS (
-  SELECT p.channel, a.primary_plan_type, count(DISTINCT p.user_id) AS users
-  FROM pop p JOIN accounts a ON a.user_id = p.user_id
-  GROUP BY 1, 2)
-SELECT channel, primary_plan_type, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct
-FROM c
-),
-r_engagement_by_tier AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-03-29' AND wau),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-x AS (
-  SELECT u.channel, s.monthly_plan, count(DISTINCT u.user_id) AS total_users,
-         count(DISTINCT CASE WHEN act.user_id IS NOT NULL THEN u.user_id END) AS wau_users
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id
-  GROUP BY 1, 2)
-SELECT *, CASE WHEN total_users > 0 THEN ((wau_users * 2000 + total_users) // (2 * total_users)) / 10.0 END AS wau_pct FROM x
-),
-r_eligible_engagement AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-03-29' AND wau),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-x AS (
-  SELECT u.channel, count(DISTINCT u.user_id) AS total_users,
-         count(DISTINCT CASE WHEN s.email_inline THEN u.user_id END) AS eligible,
-         count(DISTINCT CASE WHEN s.email_inline AND act.user_id IS NOT NULL THEN u.user_id END) AS eligible_active
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id
-  GROUP BY 1)
-SELECT *, CASE WHEN eligible > 0 THEN ((eligible_active * 2000 + eligible) // (2 * eligible)) / 10.0 END AS engagement_rate FROM x
-),
-r_product_attachment AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-sms AS (SELECT DISTINCT user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-tx AS (SELECT DISTINCT user_id FROM transactional_sends WHERE sent > 0),
-chat AS (SELECT DISTINCT user_id FROM outreach_rollup WHERE is_chat_outreach AND delivery_metrics.total_messages_delivered > 0),
-x AS (
-  SELECT u.channel, count(*) AS total,
-         count(auto.user_id) AS a, count(sms.user_id) AS s, count(tx.user_id) AS t, count(chat.user_id) AS c
-  FROM u LEFT JOIN auto ON auto.user_id = u.user_id LEFT JOIN sms ON sms.user_id = u.user_id
-         LEFT JOIN tx ON tx.user_id = u.user_id LEFT JOIN chat ON chat.user_id = u.user_id
-  GROUP BY 1)
-SELECT channel, total,
-       ((a * 2000 + total) // (2 * total)) / 10.0 AS automation_pct,
-       ((s * 2000 + total) // (2 * total)) / 10.0 AS sms_pct,
-       ((t * 2000 + total) // (2 * total)) / 10.0 AS tx_email_pct,
-       ((c * 2000 + total) // (2 * total)) / 10.0 AS chat_pct
-FROM x
-),
-r_acquisition_conversion AS (
-WITH s AS (
-  SELECT * FROM integrations
-  WHERE type = 'oauth2' AND user_created_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00'
-    AND lower(name) IN ('orbit', 'lumen', 'shopfront', 'cartwheel', 'tillpoint', 'beatbox', 'craftmarket')),
-o AS (SELECT * FROM billing_orders WHERE new_conversion),
-x AS (
-  SELECT s.name AS channel, count(DISTINCT s.user_id) AS total_signups,
-         count(DISTINCT o.user_id) AS paid_conversions,
-         avg(o.days_from_signup_to_order) AS avg_days
-  FROM s LEFT JOIN o ON o.user_id = s.user_id
-  GROUP BY 1)
-SELECT channel, total_signups, paid_conversions,
-       ((paid_conversions * 20000 + total_signups) // (2 * total_signups)) / 100.0 AS conversion_rate,
-       round(avg_days, 1) AS avg_days_to_convert
-FROM x
-),
-r_treatment_lift AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id FROM pop),
-seg AS (SELECT user_id, sum(all_action_count) AS n FROM segment_actions
-        WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%' GROUP BY 1),
-em AS (SELECT user_id, sum(sends.delivered) AS n FROM email_sends WHERE send_date >= DATE '2025-12-01' GROUP BY 1),
-c AS (
-  SELECT CASE WHEN s.analyzer_enabled THEN 'with_analyzer' ELSE 'without_analyzer' END AS cohort,
-         u.user_id, seg.user_id AS seg_user, seg.n AS seg_n, em.user_id AS em_user, em.n AS em_n
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN seg ON seg.user_id = u.user_id
-         LEFT JOIN em ON em.user_id = u.user_id),
-k AS (SELECT * FROM (VALUES ('with_analyzer'), ('without_analyzer')) t(cohort)),
-x AS (
-  SELECT k.cohort, count(c.user_id) AS users, count(c.seg_user) AS su, count(c.em_user) AS eu,
-         avg(c.seg_n) AS aseg, avg(c.em_n) AS aem
-  FROM k LEFT JOIN c ON c.cohort = k.cohort GROUP BY 1)
-SELECT cohort, users,
-       CASE WHEN users > 0 THEN ((su * 2000 + users) // (2 * users)) / 10.0 END AS segment_pct,
-       CASE WHEN users > 0 THEN ((eu * 2000 + users) // (2 * users)) / 10.0 END AS email_pct,
-       round(aseg, 1) AS avg_seg_actions, round(aem, 0) AS avg_emails
-FROM x
-),
-r_retention_by_behavior AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-paid AS (SELECT DISTINCT p.user_id FROM pop p JOIN snap s ON s.user_id = p.user_id WHERE s.monthly_plan IS NOT NULL),
-recent AS (SELECT DISTINCT user_id FROM segment_actions WHERE action_date >= DATE '2026-01-01' AND action_type LIKE '%segment%'),
-churn AS (SELECT DISTINCT user_id FROM churn_details),
-disc AS (SELECT DISTINCT user_id FROM pop WHERE is_deleted),
-x AS (
-  SELECT CASE WHEN r.user_id IS NOT NULL THEN 'segment_creators' ELSE 'no_segment_activity' END AS behavior,
-         count(*) AS users, count(c.user_id) AS ch, count(d.user_id) AS di
-  FROM paid LEFT JOIN recent r ON r.user_id = paid.user_id LEFT JOIN churn c ON c.user_id = paid.user_id
-       LEFT JOIN disc d ON d.user_id = paid.user_id
-  GROUP BY 1)
-SELECT behavior, users, ((ch * 2000 + users) // (2 * users)) / 10.0 AS churn_pct,
-       ((di * 2000 + users) // (2 * users)) / 10.0 AS disconnect_pct
-FROM x
-),
-r_platform_churn AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-paid AS (SELECT DISTINCT p.user_id FROM pop p JOIN snap s ON s.user_id = p.user_id WHERE s.monthly_plan IS NOT NULL),
-x AS (SELECT count(*) AS total,
-             count(*) FILTER (WHERE user_id IN (SELECT user_id FROM churn_details)) AS churned FROM paid)
-SELECT total, churned, CASE WHEN total > 0 THEN ((churned * 2000 + total) // (2 * total)) / 10.0 END AS churn_pct FROM x
-),
-r_upgrade_rate AS (
-WITH base AS (SELECT DISTINCT user_id FROM monthly_profiles
-              WHERE month = DATE '2026-01-01' AND monthly_plan = 'standard' AND analyzer_enabled),
-seg AS (SELECT DISTINCT user_id FROM segment_actions
-        WHERE action_date >= DATE '2025-10-01' AND action_date < DATE '2026-01-01' AND action_type LIKE '%segment%'),
-up AS (SELECT DISTINCT user_id FROM monthly_profiles WHERE month = DATE '2026-04-01' AND monthly_plan = 'premium'),
-x AS (
-  SELECT CASE WHEN seg.user_id IS NOT NULL THEN 'active_segmenters' ELSE 'non_segmenters' END AS cohort,
-         count(*) AS total, count(up.user_id) AS upgraded_premium
-  FROM base LEFT JOIN seg ON seg.user_id = base.user_id LEFT JOIN up ON up.user_id = base.user_id
-  GROUP BY 1)
-SELECT cohort, total, upgraded_premium, ((upgraded_premium * 200000 + total) // (2 * total)) / 1000.0 AS upgrade_rate FROM x
-),
-r_free_to_paid AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-free AS (SELECT DISTINCT user_id FROM accounts WHERE primary_plan_type = 'free'),
-conv AS (SELECT DISTINCT user_id FROM billing_orders WHERE new_conversion AND ordered_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00'),
-c AS (
-  SELECT f.user_id,
-         CASE WHEN f.user_id IN (SELECT user_id FROM pop) THEN 'in_pop'
-              WHEN f.user_id IN (SELECT user_id FROM snap WHERE analyzer_enabled) THEN 'with_analyzer'
-              ELSE 'other' END AS cohort
-  FROM free f),
-x AS (SELECT cohort, count(*) AS free_users, count(conv.user_id) AS converted
-      FROM c LEFT JOIN conv ON conv.user_id = c.user_id GROUP BY 1)
-SELECT cohort, free_users, converted, ((converted * 20000 + free_users) // (2 * free_users)) / 100.0 AS conversion_rate FROM x
-),
-r_plan_tier_metrics AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-03-29' AND wau),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-seg AS (SELECT DISTINCT user_id FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%'),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-sms AS (SELECT DISTINCT user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-em AS (SELECT DISTINCT user_id FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0),
-x AS (
-  SELECT u.channel, coalesce(s.monthly_plan, 'free') AS plan, count(*) AS users,
-         count(act.user_id) AS w, count(seg.user_id) AS g, count(auto.user_id) AS a, count(sms.user_id) AS m, count(em.user_id) AS e
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id
-       LEFT JOIN seg ON seg.user_id = u.user_id LEFT JOIN auto ON auto.user_id = u.user_id
-       LEFT JOIN sms ON sms.user_id = u.user_id LEFT JOIN em ON em.user_id = u.user_id
-  GROUP BY 1, 2)
-SELECT channel, plan, users,
-       ((w * 2000 + users) // (2 * users)) / 10.0 AS wau_pct,
-       ((g * 2000 + users) // (2 * users)) / 10.0 AS segment_pct,
-       ((a * 2000 + users) // (2 * users)) / 10.0 AS automation_pct,
-       ((m * 2000 + users) // (2 * users)) / 10.0 AS sms_pct,
-       ((e * 2000 + users) // (2 * users)) / 10.0 AS email_pct
-FROM x
-),
-r_industry_breakdown AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-c AS (SELECT u.channel, s.industry, count(*) AS users FROM u LEFT JOIN snap s ON s.user_id = u.user_id GROUP BY 1, 2)
-SELECT channel, industry, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct_of_channel
-FROM c
-),
-r_value_segments AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-x AS (
-  SELECT u.channel, count(*) AS total,
-         count(*) FILTER (WHERE s.ecomm_level IS NOT NULL AND s.ecomm_level <> '') AS ecomm_users,
-         count(*) FILTER (WHERE s.is_high_value) AS high_value_users
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id GROUP BY 1)
-SELECT channel, total, ecomm_users, ((ecomm_users * 2000 + total) // (2 * total)) / 10.0 AS ecomm_pct,
-       high_value_users, ((high_value_users * 2000 + total) // (2 * total)) / 10.0 AS high_value_pct
-FROM x
-),
-r_geography_breakdown AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-c AS (SELECT u.channel, s.country, count(*) AS users FROM u JOIN snap s ON s.user_id = u.user_id
-      WHERE s.country IS NOT NULL GROUP BY 1, 2)
-SELECT channel, country, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct_of_channel
-FROM c ORDER BY channel, users DESC, country LIMIT 40
-),
-r_language_breakdown AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-c AS (SELECT u.channel, s.language, count(*) AS users FROM u JOIN snap s ON s.user_id = u.user_id
-      WHERE s.language IS NOT NULL GROUP BY 1, 2)
-SELECT channel, language, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct_of_channel
-FROM c
-),
-r_activation_funnel AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-conn AS (SELECT DISTINCT user_id, channel, (created_at AT TIME ZONE 'UTC')::DATE AS d FROM pop),
-wau AS (SELECT DISTINCT user_id FROM weekly_activity WHERE wau AND week >= DATE '2025-12-01'),
-fe AS (SELECT user_id, min(send_date) AS d FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0 GROUP BY 1),
-fs AS (SELECT user_id, min(action_date) AS d FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%' GROUP BY 1),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-x AS (
-  SELECT conn.channel, count(DISTINCT conn.user_id) AS connected,
-         count(DISTINCT wau.user_id) AS became_wau,
-         count(DISTINCT CASE WHEN fe.d <= conn.d + 30 THEN conn.user_id END) AS sent_email_30d,
-         count(DISTINCT CASE WHEN fs.d <= conn.d + 30 THEN conn.user_id END) AS created_segment_30d,
-         count(DISTINCT auto.user_id) AS has_automation
-  FROM conn LEFT JOIN wau ON wau.user_id = conn.user_id LEFT JOIN fe ON fe.user_id = conn.user_id
-       LEFT JOIN fs ON fs.user_id = conn.user_id LEFT JOIN auto ON auto.user_id = conn.user_id
-  GROUP BY 1)
-SELECT channel, connected,
-       became_wau, ((became_wau * 2000 + connected) // (2 * connected)) / 10.0 AS wau_rate,
-       sent_email_30d, ((sent_email_30d * 2000 + connected) // (2 * connected)) / 10.0 AS email_30d_rate,
-       created_segment_30d, ((created_segment_30d * 2000 + connected) // (2 * connected)) / 10.0 AS segment_30d_rate,
-       has_automation, ((has_automation * 2000 + connected) // (2 * connected)) / 10.0 AS automation_rate
-FROM x
-),
-r_time_to_value AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT user_id, channel, (created_at AT TIME ZONE 'UTC')::DATE AS d FROM pop),
-fe AS (SELECT user_id, min(send_date) AS d FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0 GROUP BY 1),
-fs AS (SELECT user_id, min(action_date) AS d FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%' GROUP BY 1),
-k AS (
-  SELECT u.channel,
-         CASE WHEN fe.d - u.d >= 0 THEN fe.d - u.d END AS ed,
-         CASE WHEN fs.d - u.d >= 0 THEN fs.d - u.d END AS sd
-  FROM u LEFT JOIN fe ON fe.user_id = u.user_id LEFT JOIN fs ON fs.user_id = u.user_id),
-k2 AS (SELECT * FROM k WHERE ed IS NOT NULL OR sd IS NOT NULL),
-er AS (SELECT channel, ed, row_number() OVER (PARTITION BY channel ORDER BY ed) AS r,
-              count(*) OVER (PARTITION BY channel) AS n FROM k2 WHERE ed IS NOT NULL),
-sr AS (SELECT channel, sd, row_number() OVER (PARTITION BY channel ORDER BY sd) AS r,
-              count(*) OVER (PARTITION BY channel) AS n FROM k2 WHERE sd IS NOT NULL),
-ch AS (SELECT DISTINCT channel FROM k2)
-SELECT ch.channel,
-       (SELECT ed FROM er WHERE er.channel = ch.channel AND er.r = (er.n + 1) // 2)::BIGINT AS median_days_to_first_email,
-       (SELECT sd FROM sr WHERE sr.channel = ch.channel AND sr.r = (sr.n + 1) // 2)::BIGINT AS median_days_to_first_segment
-FROM ch
-),
-r_feature_conversion AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT p.user_id FROM pop p JOIN accounts a ON a.user_id = p.user_id WHERE a.primary_plan_type = 'free'),
-conv AS (SELECT DISTINCT user_id FROM billing_orders WHERE new_conversion AND ordered_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00'),
-feat AS (
-  SELECT 'segment_creation' AS feature, user_id FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%'
-  UNION SELECT 'email_send', user_id FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0
-  UNION SELECT 'automation', user_id FROM journeys WHERE user_id IS NOT NULL
-  UNION SELECT 'sms', user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-names AS (SELECT * FROM (VALUES ('segment_creation'), ('email_send'), ('automation'), ('sms')) t(feature)),
-g AS (
-  SELECT names.feature, (feat.user_id IS NOT NULL) AS has, count(*) AS n, count(conv.user_id) AS c
-  FROM names CROSS JOIN u LEFT JOIN feat ON feat.feature = names.feature AND feat.user_id = u.user_id
-       LEFT JOIN conv ON conv.user_id = u.user_id
-  GROUP BY 1, 2)
-SELECT names.feature,
-       coalesce(w.n, 0) AS users_with_feature, coalesce(w.c, 0) AS converted_with_feature,
-       CASE WHEN w.n > 0 THEN ((w.c * 2000 + w.n) // (2 * w.n)) / 10.0 END AS conversion_rate_with,
-       CASE WHEN wo.n > 0 THEN ((wo.c * 2000 + wo.n) // (2 * wo.n)) / 10.0 END AS conversion_rate_without
-FROM names LEFT JOIN g w ON w.feature = names.feature AND w.has LEFT JOIN g wo ON wo.feature = names.feature AND NOT wo.has
-),
-r_product_stacking AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-03-29' AND wau),
-u AS (SELECT DISTINCT user_id FROM pop),
-seg AS (SELECT DISTINCT user_id FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%'),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-sms AS (SELECT DISTINCT user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-em AS (SELECT DISTINCT user_id FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0),
-c AS (
-  SELECT u.user_id,
-         (CASE WHEN seg.user_id IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN auto.user_id IS NOT NULL THEN 1 ELSE 0 END
-          + CASE WHEN sms.user_id IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN em.user_id IS NOT NULL THEN 1 ELSE 0 END)::INTEGER AS product_count,
-         act.user_id IS NOT NULL AS active
-  FROM u LEFT JOIN seg ON seg.user_id = u.user_id LEFT JOIN auto ON auto.user_id = u.user_id
-       LEFT JOIN sms ON sms.user_id = u.user_id LEFT JOIN em ON em.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id),
-x AS (SELECT product_count, count(*) AS users, count(*) FILTER (WHERE active) AS wau_users FROM c GROUP BY 1)
-SELECT product_count, users, wau_users, ((wau_users * 2000 + users) // (2 * users)) / 10.0 AS wau_pct FROM x
-),
-r_weekly_cohort_retention AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-m AS (SELECT DISTINCT user_id, channel,
-             (created_at AT TIME ZONE 'UTC')::DATE - CAST(dayofweek((created_at AT TIME ZONE 'UTC')::DATE) AS INTEGER) AS cohort_week
-      FROM pop),
-w AS (SELECT DISTINCT user_id, week FROM weekly_activity WHERE wau)
-SELECT m.channel, m.cohort_week, count(DISTINCT m.user_id) AS cohort_size,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 0 THEN m.user_id END) AS week_0,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 7 THEN m.user_id END) AS week_1,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 14 THEN m.user_id END) AS week_2,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 28 THEN m.user_id END) AS week_4,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 56 THEN m.user_id END) AS week_8,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 84 THEN m.user_id END) AS week_12
-FROM m LEFT JOIN w ON w.user_id = m.user_id
-GROUP BY 1, 2
-),
-r_churn_timing AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT user_id, channel, (created_at AT TIME ZONE 'UTC')::DATE AS c, (deleted_at AT TIME ZONE 'UTC')::DATE AS d
-      FROM pop WHERE is_deleted)
-SELECT channel, count(*) AS total_churned,
-       count(*) FILTER (WHERE d - c <= 7) AS churned_week1,
-       count(*) FILTER (WHERE d - c BETWEEN 8 AND 30) AS churned_month1,
-       count(*) FILTER (WHERE d - c BETWEEN 31 AND 60) AS churned_month2,
-       count(*) FILTER (WHERE d - c > 60) AS churned_after_60d,
-       round(avg(d - c), 1) AS avg_days_to_churn
-FROM u GROUP BY 1
-),
-rate_rows AS (
-  SELECT 'channel_summary' AS result, 'signup_rate_pct' AS column_name, min(signup_rate_pct)::DOUBLE AS observed_min, max(signup_rate_pct)::DOUBLE AS observed_max FROM r_channel_summary
-  UNION ALL SELECT 'plan_distribution' AS result, 'pct' AS column_name, min(pct)::DOUBLE AS observed_min, max(pct)::DOUBLE AS observed_max FROM r_plan_distribution
-  UNION ALL SELECT 'engagement_by_tier' AS result, 'wau_pct' AS column_name, min(wau_pct)::DOUBLE AS observed_min, max(wau_pct)::DOUBLE AS observed_max FROM r_engagement_by_tier
-  UNION ALL SELECT 'eligible_engagement' AS result, 'engagement_rate' AS column_name, min(engagement_rate)::DOUBLE AS observed_min, max(engagement_rate)::DOUBLE AS observed_max FROM r_eligible_engagement
-  UNION ALL SELECT 'product_attachment' AS result, 'automation_pct' AS column_name, min(automation_pct)::DOUBLE AS observed_min, max(automation_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'product_attachment' AS result, 'sms_pct' AS column_name, min(sms_pct)::DOUBLE AS observed_min, max(sms_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'product_attachment' AS result, 'tx_email_pct' AS column_name, min(tx_email_pct)::DOUBLE AS observed_min, max(tx_email_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'product_attachment' AS result, 'chat_pct' AS column_name, min(chat_pct)::DOUBLE AS observed_min, max(chat_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'acquisition_conversion' AS result, 'conversion_rate' AS column_name, min(conversion_rate)::DOUBLE AS observed_min, max(conversion_rate)::DOUBLE AS observed_max FROM r_acquisition_conversion
-  UNION ALL SELECT 'treatment_lift' AS result, 'segment_pct' AS column_name, min(segment_pct)::DOUBLE AS observed_min, max(segment_pct)::DOUBLE AS observed_max FROM r_treatment_lift
-  UNION ALL SELECT 'treatment_lift' AS result, 'email_pct' AS column_name, min(email_pct)::DOUBLE AS observed_min, max(email_pct)::DOUBLE AS observed_max FROM r_treatment_lift
-  UNION ALL SELECT 'retention_by_behavior' AS result, 'churn_pct' AS column_name, min(churn_pct)::DOUBLE AS observed_min, max(churn_pct)::DOUBLE AS observed_max FROM r_retention_by_behavior
-  UNION ALL SELECT 'retention_by_behavior' AS result, 'disconnect_pct' AS column_name, min(disconnect_pct)::DOUBLE AS observed_min, max(disconnect_pct)::DOUBLE AS observed_max FROM r_retention_by_behavior
-  UNION ALL SELECT 'platform_churn' AS result, 'churn_pct' AS column_name, min(churn_pct)::DOUBLE AS observed_min, max(churn_pct)::DOUBLE AS observed_max FROM r_platform_churn
-  UNION ALL SELECT 'upgrade_rate' AS result, 'upgrade_rate' AS column_name, min(upgrade_rate)::DOUBLE AS observed_min, max(upgrade_rate)::DOUBLE AS observed_max FROM r_upgrade_rate
-  UNION ALL SELECT 'free_to_paid' AS result, 'conversion_rate' AS column_name, min(conversion_rate)::DOUBLE AS observed_min, max(conversion_rate)::DOUBLE AS observed_max FROM r_free_to_paid
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'wau_pct' AS column_name, min(wau_pct)::DOUBLE AS observed_min, max(wau_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'segment_pct' AS column_name, min(segment_pct)::DOUBLE AS observed_min, max(segment_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'automation_pct' AS column_name, min(automation_pct)::DOUBLE AS observed_min, max(automation_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'sms_pct' AS column_name, min(sms_pct)::DOUBLE AS observed_min, max(sms_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'email_pct' AS column_name, min(email_pct)::DOUBLE AS observed_min, max(email_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'value_segments' AS result, 'ecomm_pct' AS column_name, min(ecomm_pct)::DOUBLE AS observed_min, max(ecomm_pct)::DOUBLE AS observed_max FROM r_value_segments
-  UNION ALL SELECT 'value_segments' AS result, 'high_value_pct' AS column_name, min(high_value_pct)::DOUBLE AS observed_min, max(high_value_pct)::DOUBLE AS observed_max FROM r_value_segments
-  UNION ALL SELECT 'activation_funnel' AS result, 'wau_rate' AS column_name, min(wau_rate)::DOUBLE AS observed_min, max(wau_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'activation_funnel' AS result, 'email_30d_rate' AS column_name, min(email_30d_rate)::DOUBLE AS observed_min, max(email_30d_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'activation_funnel' AS result, 'segment_30d_rate' AS column_name, min(segment_30d_rate)::DOUBLE AS observed_min, max(segment_30d_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'activation_funnel' AS result, 'automation_rate' AS column_name, min(automation_rate)::DOUBLE AS observed_min, max(automation_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'product_stacking' AS result, 'wau_pct' AS column_name, min(wau_pct)::DOUBLE AS observed_min, max(wau_pct)::DOUBLE AS observed_max FROM r_product_stacking),
-rate_bounds AS (
-  SELECT result, column_name,
-         CASE WHEN observed_min < 0 OR observed_max > 100 THEN 'fail' ELSE 'pass' END AS status, observed_min, observed_max
-  FROM rate_rows),
-v AS (
-  SELECT coalesce(max(segment_pct) FILTER (WHERE cohort = 'with_analyzer'), 0) AS sa,
-         coalesce(max(segment_pct) FILTER (WHERE cohort = 'without_analyzer'), 0) AS sb,
-         coalesce(max(email_pct) FILTER (WHERE cohort = 'with_analyzer'), 0) AS ea,
-         coalesce(max(email_pct) FILTER (WHERE cohort = 'without_analyzer'), 0) AS eb FROM r_treatment_lift),
-w AS (SELECT coalesce(max(disconnect_pct) FILTER (WHERE behavior = 'no_segment_activity'), 0) AS da,
-             coalesce(max(disconnect_pct) FILTER (WHERE behavior = 'segment_creators'), 0) AS db FROM r_retention_by_behavior),
-x AS (SELECT coalesce(max(upgrade_rate) FILTER (WHERE cohort = 'active_segmenters'), 0) AS ua,
-             coalesce(max(upgrade_rate) FILTER (WHERE cohort = 'non_segmenters'), 0) AS ub FROM r_upgrade_rate),
-y AS (SELECT coalesce(max(conversion_rate) FILTER (WHERE cohort = 'with_analyzer'), 0) AS fa,
-             coalesce(max(conversion_rate) FILTER (WHERE cohort = 'in_pop'), 0) AS fb FROM r_free_to_paid),
-cc AS (
-  SELECT 'segment_lift' AS comparison, round(CASE WHEN sb = 0 THEN 0 ELSE sa / sb END, 1) AS result FROM v
-  UNION ALL SELECT 'email_lift', round(CASE WHEN eb = 0 THEN 0 ELSE ea / eb END, 1) FROM v
-  UNION ALL SELECT 'disconnect_reduction', round(CASE WHEN da = 0 THEN 0 ELSE 100 * (da - db) / da END, 1) FROM w
-  UNION ALL SELECT 'upgrade_multiplier', round(CASE WHEN ub = 0 THEN 0 ELSE ua / ub END, 1) FROM x
-  UNION ALL SELECT 'free_to_paid', round(fa - fb, 1) FROM y),
-rq AS (
-  SELECT CASE WHEN count(*) >= 2 THEN 'pass' ELSE 'warn' END AS status FROM r_channel_summary
-  UNION ALL SELECT CASE WHEN count(*) > 0 AND count(*) FILTER (WHERE channel IS NULL) / count(*) <= 0.05 THEN 'pass' ELSE 'warn' END
-  FROM r_daily_connections),
-ls AS (SELECT CASE WHEN result > 0 THEN 'pass' ELSE 'warn' END AS status FROM cc
-       WHERE comparison IN ('segment_lift', 'email_lift', 'upgrade_multiplier')),
-ccheck AS (
-  SELECT CASE WHEN a.connected IS NOT NULL AND b.total IS NOT NULL AND a.connected = b.total THEN 'pass' ELSE 'warn' END AS status
-  FROM r_activation_funnel a FULL OUTER JOIN r_product_attachment b ON a.channel = b.channel),
-wk AS (SELECT lower(channel) AS channel, day - CAST(dayofweek(day) AS INTEGER) AS week, sum(connections) AS value
-       FROM r_daily_connections GROUP BY 1, 2),
-wow AS (
-  SELECT CASE WHEN coalesce(p.value, 0) <> 0 AND abs(w.value - p.value) / abs(p.value) > 0.5 THEN 'warn' ELSE 'pass' END AS status
-  FROM wk w LEFT JOIN wk p ON p.channel = w.channel AND p.week + 7 = w.week),
-statuses AS (
-  SELECT status FROM rq UNION ALL SELECT status FROM rate_bounds UNION ALL SELECT status FROM ls
-  UNION ALL SELECT status FROM ccheck UNION ALL SELECT status FROM wow),
-qs AS (
-  SELECT count(*) AS checks, count(*) FILTER (WHERE status = 'fail') AS failures,
-         count(*) FILTER (WHERE status = 'warn') AS warnings FROM statuses),
-headline AS (
-  SELECT DATE '2026-04-01' AS as_of,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'segment_lift'), 0), 1) AS segment_lift,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'email_lift'), 0), 1) AS email_lift,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'disconnect_reduction'), 0), 1) AS disconnect_reduction,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'upgrade_multiplier'), 0), 1) AS upgrade_multiplier,
-         round(coalesce((SELECT sum(connections) FROM r_daily_connections
-                         WHERE lower(channel) = 'orbit' AND day BETWEEN DATE '2026-03-26' AND DATE '2026-04-01'), 0) / 7.0, 1) AS daily_adds,
-         round(coalesce((SELECT max(conversion_rate) FROM r_free_to_paid WHERE cohort = 'in_pop'), 0), 1) AS paid_conversion,
-         (SELECT failures = 0 FROM qs) AS checks_passed)
-SELECT * FROM headline
-)
-UNION ALL
-SELECT * FROM (
-WITH r_daily_connections AS (
-SELECT name AS channel, (created_at AT TIME ZONE 'UTC')::DATE AS day,
-       count(*) AS connections, count(user_created_at) AS new_signups
-FROM integrations
-WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')
-GROUP BY 1, 2
-),
-r_channel_summary AS (
-SELECT name, type,
-       count(DISTINCT user_id) AS unique_users,
-       count(*) AS total_connections,
-       count(user_created_at) AS new_signups,
-       ((count(user_created_at) * 20000 + count(*)) // (2 * count(*))) / 100.0 AS signup_rate_pct,
-       count(*) FILTER (WHERE is_deleted = false) AS active,
-       count(*) FILTER (WHERE is_deleted = true) AS churned,
-       min(created_at) AS first_connection,
-       max(created_at) AS last_connection,
-       date_diff('day', (min(created_at) AT TIME ZONE 'UTC')::DATE, DATE '2026-04-08') AS days_since_launch
-FROM integrations
-WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')
-GROUP BY name, type
-),
-r_plan_distribution AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-c AS (
-  SELECT p.channel, a.primary_plan_type, count(DISTINCT p.user_id) AS users
-  FROM pop p JOIN accounts a ON a.user_id = p.user_id
-  GROUP BY 1, 2)
-SELECT channel, primary_plan_type, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct
-FROM c
-),
-r_engagement_by_tier AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-04-05' AND wau),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-x AS (
-  SELECT u.channel, s.monthly_plan, count(DISTINCT u.user_id) AS total_users,
-         count(DISTINCT CASE WHEN act.user_id IS NOT NULL THEN u.user_id END) AS wau_users
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id
-  GROUP BY 1, 2)
-SELECT *, CASE WHEN total_users > 0 THEN ((wau_users * 2000 + total_users) // (2 * total_users)) / 10.0 END AS wau_pct FROM x
-),
-r_eligible_engagement AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-04-05' AND wau),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-x AS (
-  SELECT u.channel, count(DISTINCT u.user_id) AS total_users,
-         count(DISTINCT CASE WHEN s.email_inline THEN u.user_id END) AS eligible,
-         count(DISTINCT CASE WHEN s.email_inline AND act.user_id IS NOT NULL THEN u.user_id END) AS eligible_active
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id
-  GROUP BY 1)
-SELECT *, CASE WHEN eligible > 0 THEN ((eligible_active * 2000 + eligible) // (2 * eligible)) / 10.0 END AS engagement_rate FROM x
-),
-r_product_attachment AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-sms AS (SELECT DISTINCT user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-tx AS (SELECT DISTINCT user_id FROM transactional_sends WHERE sent > 0),
-chat AS (SELECT DISTINCT user_id FROM outreach_rollup WHERE is_chat_outreach AND delivery_metrics.total_messages_delivered > 0),
-x AS (
-  SELECT u.channel, count(*) AS total,
-         count(auto.user_id) AS a, count(sms.user_id) AS s, count(tx.user_id) AS t, count(chat.user_id) AS c
-  FROM u LEFT JOIN auto ON auto.user_id = u.user_id LEFT JOIN sms ON sms.user_id = u.user_id
-         LEFT JOIN tx ON tx.user_id = u.user_id LEFT JOIN chat ON chat.user_id = u.user_id
-  GROUP BY 1)
-SELECT channel, total,
-       ((a * 2000 + total) // (2 * total)) / 10.0 AS automation_pct,
-       ((s * 2000 + total) // (2 * total)) / 10.0 AS sms_pct,
-       ((t * 2000 + total) // (2 * total)) / 10.0 AS tx_email_pct,
-       ((c * 2000 + total) // (2 * total)) / 10.0 AS chat_pct
-FROM x
-),
-r_acquisition_conversion AS (
-WITH s AS (
-  SELECT * FROM integrations
-  WHERE type = 'oauth2' AND user_created_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00'
-    AND lower(name) IN ('orbit', 'lumen', 'shopfront', 'cartwheel', 'tillpoint', 'beatbox', 'craftmarket')),
-o AS (SELECT * FROM billing_orders WHERE new_conversion),
-x AS (
-  SELECT s.name AS channel, count(DISTINCT s.user_id) AS total_signups,
-         count(DISTINCT o.user_id) AS paid_conversions,
-         avg(o.days_from_signup_to_order) AS avg_days
-  FROM s LEFT JOIN o ON o.user_id = s.user_id
-  GROUP BY 1)
-SELECT channel, total_signups, paid_conversions,
-       ((paid_conversions * 20000 + total_signups) // (2 * total_signups)) / 100.0 AS conversion_rate,
-       round(avg_days, 1) AS avg_days_to_convert
-FROM x
-),
-r_treatment_lift AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id FROM pop),
-seg AS (SELECT user_id, sum(all_action_count) AS n FROM segment_actions
-        WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%' GROUP BY 1),
-em AS (SELECT user_id, sum(sends.delivered) AS n FROM email_sends WHERE send_date >= DATE '2025-12-01' GROUP BY 1),
-c AS (
-  SELECT CASE WHEN s.analyzer_enabled THEN 'with_analyzer' ELSE 'without_analyzer' END AS cohort,
-         u.user_id, seg.user_id AS seg_user, seg.n AS seg_n, em.user_id AS em_user, em.n AS em_n
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN seg ON seg.user_id = u.user_id
-         LEFT JOIN em ON em.user_id = u.user_id),
-k AS (SELECT * FROM (VALUES ('with_analyzer'), ('without_analyzer')) t(cohort)),
-x AS (
-  SELECT k.cohort, count(c.user_id) AS users, count(c.seg_user) AS su, count(c.em_user) AS eu,
-         avg(c.seg_n) AS aseg, avg(c.em_n) AS aem
-  FROM k LEFT JOIN c ON c.cohort = k.cohort GROUP BY 1)
-SELECT cohort, users,
-       CASE WHEN users > 0 THEN ((su * 2000 + users) // (2 * users)) / 10.0 END AS segment_pct,
-       CASE WHEN users > 0 THEN ((eu * 2000 + users) // (2 * users)) / 10.0 END AS email_pct,
-       round(aseg, 1) AS avg_seg_actions, round(aem, 0) AS avg_emails
-FROM x
-),
-r_retention_by_behavior AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-paid AS (SELECT DISTINCT p.user_id FROM pop p JOIN snap s ON s.user_id = p.user_id WHERE s.monthly_plan IS NOT NULL),
-recent AS (SELECT DISTINCT user_id FROM segment_actions WHERE action_date >= DATE '2026-01-01' AND action_type LIKE '%segment%'),
-churn AS (SELECT DISTINCT user_id FROM churn_details),
-disc AS (SELECT DISTINCT user_id FROM pop WHERE is_deleted),
-x AS (
-  SELECT CASE WHEN r.user_id IS NOT NULL THEN 'segment_creators' ELSE 'no_segment_activity' END AS behavior,
-         count(*) AS users, count(c.user_id) AS ch, count(d.user_id) AS di
-  FROM paid LEFT JOIN recent r ON r.user_id = paid.user_id LEFT JOIN churn c ON c.user_id = paid.user_id
-       LEFT JOIN disc d ON d.user_id = paid.user_id
-  GROUP BY 1)
-SELECT behavior, users, ((ch * 2000 + users) // (2 * users)) / 10.0 AS churn_pct,
-       ((di * 2000 + users) // (2 * users)) / 10.0 AS disconnect_pct
-FROM x
-),
-r_platform_churn AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-paid AS (SELECT DISTINCT p.user_id FROM pop p JOIN snap s ON s.user_id = p.user_id WHERE s.monthly_plan IS NOT NULL),
-x AS (SELECT count(*) AS total,
-             count(*) FILTER (WHERE user_id IN (SELECT user_id FROM churn_details)) AS churned FROM paid)
-SELECT total, churned, CASE WHEN total > 0 THEN ((churned * 2000 + total) // (2 * total)) / 10.0 END AS churn_pct FROM x
-),
-r_upgrade_rate AS (
-WITH base AS (SELECT DISTINCT user_id FROM monthly_profiles
-              WHERE month = DATE '2026-01-01' AND monthly_plan = 'standard' AND analyzer_enabled),
-seg AS (SELECT DISTINCT user_id FROM segment_actions
-        WHERE action_date >= DATE '2025-10-01' AND action_date < DATE '2026-01-01' AND action_type LIKE '%segment%'),
-up AS (SELECT DISTINCT user_id FROM monthly_profiles WHERE month = DATE '2026-04-01' AND monthly_plan = 'premium'),
-x AS (
-  SELECT CASE WHEN seg.user_id IS NOT NULL THEN 'active_segmenters' ELSE 'non_segmenters' END AS cohort,
-         count(*) AS total, count(up.user_id) AS upgraded_premium
-  FROM base LEFT JOIN seg ON seg.user_id = base.user_id LEFT JOIN up ON up.user_id = base.user_id
-  GROUP BY 1)
-SELECT cohort, total, upgraded_premium, ((upgraded_premium * 200000 + total) // (2 * total)) / 1000.0 AS upgrade_rate FROM x
-),
-r_free_to_paid AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-free AS (SELECT DISTINCT user_id FROM accounts WHERE primary_plan_type = 'free'),
-conv AS (SELECT DISTINCT user_id FROM billing_orders WHERE new_conversion AND ordered_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00'),
-c AS (
-  SELECT f.user_id,
-         CASE WHEN f.user_id IN (SELECT user_id FROM pop) THEN 'in_pop'
-              WHEN f.user_id IN (SELECT user_id FROM snap WHERE analyzer_enabled) THEN 'with_analyzer'
-              ELSE 'other' END AS cohort
-  FROM free f),
-x AS (SELECT cohort, count(*) AS free_users, count(conv.user_id) AS converted
-      FROM c LEFT JOIN conv ON conv.user_id = c.user_id GROUP BY 1)
-SELECT cohort, free_users, converted, ((converted * 20000 + free_users) // (2 * free_users)) / 100.0 AS conversion_rate FROM x
-),
-r_plan_tier_metrics AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-04-05' AND wau),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-seg AS (SELECT DISTINCT user_id FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%'),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-sms AS (SELECT DISTINCT user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-em AS (SELECT DISTINCT user_id FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0),
-x AS (
-  SELECT u.channel, coalesce(s.monthly_plan, 'free') AS plan, count(*) AS users,
-         count(act.user_id) AS w, count(seg.user_id) AS g, count(auto.user_id) AS a, count(sms.user_id) AS m, count(em.user_id) AS e
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id
-       LEFT JOIN seg ON seg.user_id = u.user_id LEFT JOIN auto ON auto.user_id = u.user_id
-       LEFT JOIN sms ON sms.user_id = u.user_id LEFT JOIN em ON em.user_id = u.user_id
-  GROUP BY 1, 2)
-SELECT channel, plan, users,
-       ((w * 2000 + users) // (2 * users)) / 10.0 AS wau_pct,
-       ((g * 2000 + users) // (2 * users)) / 10.0 AS segment_pct,
-       ((a * 2000 + users) // (2 * users)) / 10.0 AS automation_pct,
-       ((m * 2000 + users) // (2 * users)) / 10.0 AS sms_pct,
-       ((e * 2000 + users) // (2 * users)) / 10.0 AS email_pct
-FROM x
-),
-r_industry_breakdown AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-c AS (SELECT u.channel, s.industry, count(*) AS users FROM u LEFT JOIN snap s ON s.user_id = u.user_id GROUP BY 1, 2)
-SELECT channel, industry, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct_of_channel
-FROM c
-),
-r_value_segments AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-x AS (
-  SELECT u.channel, count(*) AS total,
-         count(*) FILTER (WHERE s.ecomm_level IS NOT NULL AND s.ecomm_level <> '') AS ecomm_users,
-         count(*) FILTER (WHERE s.is_high_value) AS high_value_users
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id GROUP BY 1)
-SELECT channel, total, ecomm_users, ((ecomm_users * 2000 + total) // (2 * total)) / 10.0 AS ecomm_pct,
-       high_value_users, ((high_value_users * 2000 + total) // (2 * total)) / 10.0 AS high_value_pct
-FROM x
-),
-r_geography_breakdown AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-c AS (SELECT u.channel, s.country, count(*) AS users FROM u JOIN snap s ON s.user_id = u.user_id
-      WHERE s.country IS NOT NULL GROUP BY 1, 2)
-SELECT channel, country, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct_of_channel
-FROM c ORDER BY channel, users DESC, country LIMIT 40
-),
-r_language_breakdown AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-c AS (SELECT u.channel, s.language, count(*) AS users FROM u JOIN snap s ON s.user_id = u.user_id
-      WHERE s.language IS NOT NULL GROUP BY 1, 2)
-SELECT channel, language, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct_of_channel
-FROM c
-),
-r_activation_funnel AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-conn AS (SELECT DISTINCT user_id, channel, (created_at AT TIME ZONE 'UTC')::DATE AS d FROM pop),
-wau AS (SELECT DISTINCT user_id FROM weekly_activity WHERE wau AND week >= DATE '2025-12-01'),
-fe AS (SELECT user_id, min(send_date) AS d FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0 GROUP BY 1),
-fs AS (SELECT user_id, min(action_date) AS d FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%' GROUP BY 1),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-x AS (
-  SELECT conn.channel, count(DISTINCT conn.user_id) AS connected,
-         count(DISTINCT wau.user_id) AS became_wau,
-         count(DISTINCT CASE WHEN fe.d <= conn.d + 30 THEN conn.user_id END) AS sent_email_30d,
-         count(DISTINCT CASE WHEN fs.d <= conn.d + 30 THEN conn.user_id END) AS created_segment_30d,
-         count(DISTINCT auto.user_id) AS has_automation
-  FROM conn LEFT JOIN wau ON wau.user_id = conn.user_id LEFT JOIN fe ON fe.user_id = conn.user_id
-       LEFT JOIN fs ON fs.user_id = conn.user_id LEFT JOIN auto ON auto.user_id = conn.user_id
-  GROUP BY 1)
-SELECT channel, connected,
-       became_wau, ((became_wau * 2000 + connected) // (2 * connected)) / 10.0 AS wau_rate,
-       sent_email_30d, ((sent_email_30d * 2000 + connected) // (2 * connected)) / 10.0 AS email_30d_rate,
-       created_segment_30d, ((created_segment_30d * 2000 + connected) // (2 * connected)) / 10.0 AS segment_30d_rate,
-       has_automation, ((has_automation * 2000 + connected) // (2 * connected)) / 10.0 AS automation_rate
-FROM x
-),
-r_time_to_value AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT user_id, channel, (created_at AT TIME ZONE 'UTC')::DATE AS d FROM pop),
-fe AS (SELECT user_id, min(send_date) AS d FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0 GROUP BY 1),
-fs AS (SELECT user_id, min(action_date) AS d FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%' GROUP BY 1),
-k AS (
-  SELECT u.channel,
-         CASE WHEN fe.d - u.d >= 0 THEN fe.d - u.d END AS ed,
-         CASE WHEN fs.d - u.d >= 0 THEN fs.d - u.d END AS sd
-  FROM u LEFT JOIN fe ON fe.user_id = u.user_id LEFT JOIN fs ON fs.user_id = u.user_id),
-k2 AS (SELECT * FROM k WHERE ed IS NOT NULL OR sd IS NOT NULL),
-er AS (SELECT channel, ed, row_number() OVER (PARTITION BY channel ORDER BY ed) AS r,
-              count(*) OVER (PARTITION BY channel) AS n FROM k2 WHERE ed IS NOT NULL),
-sr AS (SELECT channel, sd, row_number() OVER (PARTITION BY channel ORDER BY sd) AS r,
-              count(*) OVER (PARTITION BY channel) AS n FROM k2 WHERE sd IS NOT NULL),
-ch AS (SELECT DISTINCT channel FROM k2)
-SELECT ch.channel,
-       (SELECT ed FROM er WHERE er.channel = ch.channel AND er.r = (er.n + 1) // 2)::BIGINT AS median_days_to_first_email,
-       (SELECT sd FROM sr WHERE sr.channel = ch.channel AND sr.r = (sr.n + 1) // 2)::BIGINT AS median_days_to_first_segment
-FROM ch
-),
-r_feature_conversion AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT p.user_id FROM pop p JOIN accounts a ON a.user_id = p.user_id WHERE a.primary_plan_type = 'free'),
-conv AS (SELECT DISTINCT user_id FROM billing_orders WHERE new_conversion AND ordered_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00'),
-feat AS (
-  SELECT 'segment_creation' AS feature, user_id FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%'
-  UNION SELECT 'email_send', user_id FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0
-  UNION SELECT 'automation', user_id FROM journeys WHERE user_id IS NOT NULL
-  UNION SELECT 'sms', user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-names AS (SELECT * FROM (VALUES ('segment_creation'), ('email_send'), ('automation'), ('sms')) t(feature)),
-g AS (
-  SELECT names.feature, (feat.user_id IS NOT NULL) AS has, count(*) AS n, count(conv.user_id) AS c
-  FROM names CROSS JOIN u LEFT JOIN feat ON feat.feature = names.feature AND feat.user_id = u.user_id
-       LEFT JOIN conv ON conv.user_id = u.user_id
-  GROUP BY 1, 2)
-SELECT names.feature,
-       coalesce(w.n, 0) AS users_with_feature, coalesce(w.c, 0) AS converted_with_feature,
-       CASE WHEN w.n > 0 THEN ((w.c * 2000 + w.n) // (2 * w.n)) / 10.0 END AS conversion_rate_with,
-       CASE WHEN wo.n > 0 THEN ((wo.c * 2000 + wo.n) // (2 * wo.n)) / 10.0 END AS conversion_rate_without
-FROM names LEFT JOIN g w ON w.feature = names.feature AND w.has LEFT JOIN g wo ON wo.feature = names.feature AND NOT wo.has
-),
-r_product_stacking AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-04-05' AND wau),
-u AS (SELECT DISTINCT user_id FROM pop),
-seg AS (SELECT DISTINCT user_id FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%'),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-sms AS (SELECT DISTINCT user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-em AS (SELECT DISTINCT user_id FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0),
-c AS (
-  SELECT u.user_id,
-         (CASE WHEN seg.user_id IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN auto.user_id IS NOT NULL THEN 1 ELSE 0 END
-          + CASE WHEN sms.user_id IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN em.user_id IS NOT NULL THEN 1 ELSE 0 END)::INTEGER AS product_count,
-         act.user_id IS NOT NULL AS active
-  FROM u LEFT JOIN seg ON seg.user_id = u.user_id LEFT JOIN auto ON auto.user_id = u.user_id
-       LEFT JOIN sms ON sms.user_id = u.user_id LEFT JOIN em ON em.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id),
-x AS (SELECT product_count, count(*) AS users, count(*) FILTER (WHERE active) AS wau_users FROM c GROUP BY 1)
-SELECT product_count, users, wau_users, ((wau_users * 2000 + users) // (2 * users)) / 10.0 AS wau_pct FROM x
-),
-r_weekly_cohort_retention AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-m AS (SELECT DISTINCT user_id, channel,
-             (created_at AT TIME ZONE 'UTC')::DATE - CAST(dayofweek((created_at AT TIME ZONE 'UTC')::DATE) AS INTEGER) AS cohort_week
-      FROM pop),
-w AS (SELECT DISTINCT user_id, week FROM weekly_activity WHERE wau)
-SELECT m.channel, m.cohort_week, count(DISTINCT m.user_id) AS cohort_size,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 0 THEN m.user_id END) AS week_0,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 7 THEN m.user_id END) AS week_1,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 14 THEN m.user_id END) AS week_2,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 28 THEN m.user_id END) AS week_4,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 56 THEN m.user_id END) AS week_8,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 84 THEN m.user_id END) AS week_12
-FROM m LEFT JOIN w ON w.user_id = m.user_id
-GROUP BY 1, 2
-),
-r_churn_timing AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT user_id, channel, (created_at AT TIME ZONE 'UTC')::DATE AS c, (deleted_at AT TIME ZONE 'UTC')::DATE AS d
-      FROM pop WHERE is_deleted)
-SELECT channel, count(*) AS total_churned,
-       count(*) FILTER (WHERE d - c <= 7) AS churned_week1,
-       count(*) FILTER (WHERE d - c BETWEEN 8 AND 30) AS churned_month1,
-       count(*) FILTER (WHERE d - c BETWEEN 31 AND 60) AS churned_month2,
-       count(*) FILTER (WHERE d - c > 60) AS churned_after_60d,
-       round(avg(d - c), 1) AS avg_days_to_churn
-FROM u GROUP BY 1
-),
-rate_rows AS (
-  SELECT 'channel_summary' AS result, 'signup_rate_pct' AS column_name, min(signup_rate_pct)::DOUBLE AS observed_min, max(signup_rate_pct)::DOUBLE AS observed_max FROM r_channel_summary
-  UNION ALL SELECT 'plan_distribution' AS result, 'pct' AS column_name, min(pct)::DOUBLE AS observed_min, max(pct)::DOUBLE AS observed_max FROM r_plan_distribution
-  UNION ALL SELECT 'engagement_by_tier' AS result, 'wau_pct' AS column_name, min(wau_pct)::DOUBLE AS observed_min, max(wau_pct)::DOUBLE AS observed_max FROM r_engagement_by_tier
-  UNION ALL SELECT 'eligible_engagement' AS result, 'engagement_rate' AS column_name, min(engagement_rate)::DOUBLE AS observed_min, max(engagement_rate)::DOUBLE AS observed_max FROM r_eligible_engagement
-  UNION ALL SELECT 'product_attachment' AS result, 'automation_pct' AS column_name, min(automation_pct)::DOUBLE AS observed_min, max(automation_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'product_attachment' AS result, 'sms_pct' AS column_name, min(sms_pct)::DOUBLE AS observed_min, max(sms_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'product_attachment' AS result, 'tx_email_pct' AS column_name, min(tx_email_pct)::DOUBLE AS observed_min, max(tx_email_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'product_attachment' AS result, 'chat_pct' AS column_name, min(chat_pct)::DOUBLE AS observed_min, max(chat_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'acquisition_conversion' AS result, 'conversion_rate' AS column_name, min(conversion_rate)::DOUBLE AS observed_min, max(conversion_rate)::DOUBLE AS observed_max FROM r_acquisition_conversion
-  UNION ALL SELECT 'treatment_lift' AS result, 'segment_pct' AS column_name, min(segment_pct)::DOUBLE AS observed_min, max(segment_pct)::DOUBLE AS observed_max FROM r_treatment_lift
-  UNION ALL SELECT 'treatment_lift' AS result, 'email_pct' AS column_name, min(email_pct)::DOUBLE AS observed_min, max(email_pct)::DOUBLE AS observed_max FROM r_treatment_lift
-  UNION ALL SELECT 'retention_by_behavior' AS result, 'churn_pct' AS column_name, min(churn_pct)::DOUBLE AS observed_min, max(churn_pct)::DOUBLE AS observed_max FROM r_retention_by_behavior
-  UNION ALL SELECT 'retention_by_behavior' AS result, 'disconnect_pct' AS column_name, min(disconnect_pct)::DOUBLE AS observed_min, max(disconnect_pct)::DOUBLE AS observed_max FROM r_retention_by_behavior
-  UNION ALL SELECT 'platform_churn' AS result, 'churn_pct' AS column_name, min(churn_pct)::DOUBLE AS observed_min, max(churn_pct)::DOUBLE AS observed_max FROM r_platform_churn
-  UNION ALL SELECT 'upgrade_rate' AS result, 'upgrade_rate' AS column_name, min(upgrade_rate)::DOUBLE AS observed_min, max(upgrade_rate)::DOUBLE AS observed_max FROM r_upgrade_rate
-  UNION ALL SELECT 'free_to_paid' AS result, 'conversion_rate' AS column_name, min(conversion_rate)::DOUBLE AS observed_min, max(conversion_rate)::DOUBLE AS observed_max FROM r_free_to_paid
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'wau_pct' AS column_name, min(wau_pct)::DOUBLE AS observed_min, max(wau_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'segment_pct' AS column_name, min(segment_pct)::DOUBLE AS observed_min, max(segment_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'automation_pct' AS column_name, min(automation_pct)::DOUBLE AS observed_min, max(automation_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'sms_pct' AS column_name, min(sms_pct)::DOUBLE AS observed_min, max(sms_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'email_pct' AS column_name, min(email_pct)::DOUBLE AS observed_min, max(email_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'value_segments' AS result, 'ecomm_pct' AS column_name, min(ecomm_pct)::DOUBLE AS observed_min, max(ecomm_pct)::DOUBLE AS observed_max FROM r_value_segments
-  UNION ALL SELECT 'value_segments' AS result, 'high_value_pct' AS column_name, min(high_value_pct)::DOUBLE AS observed_min, max(high_value_pct)::DOUBLE AS observed_max FROM r_value_segments
-  UNION ALL SELECT 'activation_funnel' AS result, 'wau_rate' AS column_name, min(wau_rate)::DOUBLE AS observed_min, max(wau_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'activation_funnel' AS result, 'email_30d_rate' AS column_name, min(email_30d_rate)::DOUBLE AS observed_min, max(email_30d_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'activation_funnel' AS result, 'segment_30d_rate' AS column_name, min(segment_30d_rate)::DOUBLE AS observed_min, max(segment_30d_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'activation_funnel' AS result, 'automation_rate' AS column_name, min(automation_rate)::DOUBLE AS observed_min, max(automation_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'product_stacking' AS result, 'wau_pct' AS column_name, min(wau_pct)::DOUBLE AS observed_min, max(wau_pct)::DOUBLE AS observed_max FROM r_product_stacking),
-rate_bounds AS (
-  SELECT result, column_name,
-         CASE WHEN observed_min < 0 OR observed_max > 100 THEN 'fail' ELSE 'pass' END AS status, observed_min, observed_max
-  FROM rate_rows),
-v AS (
-  SELECT coalesce(max(segment_pct) FILTER (WHERE cohort = 'with_analyzer'), 0) AS sa,
-         coalesce(max(segment_pct) FILTER (WHERE cohort = 'without_analyzer'), 0) AS sb,
-         coalesce(max(email_pct) FILTER (WHERE cohort = 'with_analyzer'), 0) AS ea,
-         coalesce(max(email_pct) FILTER (WHERE cohort = 'without_analyzer'), 0) AS eb FROM r_treatment_lift),
-w AS (SELECT coalesce(max(disconnect_pct) FILTER (WHERE behavior = 'no_segment_activity'), 0) AS da,
-             coalesce(max(disconnect_pct) FILTER (WHERE behavior = 'segment_creators'), 0) AS db FROM r_retention_by_behavior),
-x AS (SELECT coalesce(max(upgrade_rate) FILTER (WHERE cohort = 'active_segmenters'), 0) AS ua,
-             coalesce(max(upgrade_rate) FILTER (WHERE cohort = 'non_segmenters'), 0) AS ub FROM r_upgrade_rate),
-y AS (SELECT coalesce(max(conversion_rate) FILTER (WHERE cohort = 'with_analyzer'), 0) AS fa,
-             coalesce(max(conversion_rate) FILTER (WHERE cohort = 'in_pop'), 0) AS fb FROM r_free_to_paid),
-cc AS (
-  SELECT 'segment_lift' AS comparison, round(CASE WHEN sb = 0 THEN 0 ELSE sa / sb END, 1) AS result FROM v
-  UNION ALL SELECT 'email_lift', round(CASE WHEN eb = 0 THEN 0 ELSE ea / eb END, 1) FROM v
-  UNION ALL SELECT 'disconnect_reduction', round(CASE WHEN da = 0 THEN 0 ELSE 100 * (da - db) / da END, 1) FROM w
-  UNION ALL SELECT 'upgrade_multiplier', round(CASE WHEN ub = 0 THEN 0 ELSE ua / ub END, 1) FROM x
-  UNION ALL SELECT 'free_to_paid', round(fa - fb, 1) FROM y),
-rq AS (
-  SELECT CASE WHEN count(*) >= 2 THEN 'pass' ELSE 'warn' END AS status FROM r_channel_summary
-  UNION ALL SELECT CASE WHEN count(*) > 0 AND count(*) FILTER (WHERE channel IS NULL) / count(*) <= 0.05 THEN 'pass' ELSE 'warn' END
-  FROM r_daily_connections),
-ls AS (SELECT CASE WHEN result > 0 THEN 'pass' ELSE 'warn' END AS status FROM cc
-       WHERE comparison IN ('segment_lift', 'email_lift', 'upgrade_multiplier')),
-ccheck AS (
-  SELECT CASE WHEN a.connected IS NOT NULL AND b.total IS NOT NULL AND a.connected = b.total THEN 'pass' ELSE 'warn' END AS status
-  FROM r_activation_funnel a FULL OUTER JOIN r_product_attachment b ON a.channel = b.channel),
-wk AS (SELECT lower(channel) AS channel, day - CAST(dayofweek(day) AS INTEGER) AS week, sum(connections) AS value
-       FROM r_daily_connections GROUP BY 1, 2),
-wow AS (
-  SELECT CASE WHEN coalesce(p.value, 0) <> 0 AND abs(w.value - p.value) / abs(p.value) > 0.5 THEN 'warn' ELSE 'pass' END AS status
-  FROM wk w LEFT JOIN wk p ON p.channel = w.channel AND p.week + 7 = w.week),
-statuses AS (
-  SELECT status FROM rq UNION ALL SELECT status FROM rate_bounds UNION ALL SELECT status FROM ls
-  UNION ALL SELECT status FROM ccheck UNION ALL SELECT status FROM wow),
-qs AS (
-  SELECT count(*) AS checks, count(*) FILTER (WHERE status = 'fail') AS failures,
-         count(*) FILTER (WHERE status = 'warn') AS warnings FROM statuses),
-headline AS (
-  SELECT DATE '2026-04-08' AS as_of,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'segment_lift'), 0), 1) AS segment_lift,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'email_lift'), 0), 1) AS email_lift,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'disconnect_reduction'), 0), 1) AS disconnect_reduction,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'upgrade_multiplier'), 0), 1) AS upgrade_multiplier,
-         round(coalesce((SELECT sum(connections) FROM r_daily_connections
-                         WHERE lower(channel) = 'orbit' AND day BETWEEN DATE '2026-04-02' AND DATE '2026-04-08'), 0) / 7.0, 1) AS daily_adds,
-         round(coalesce((SELECT max(conversion_rate) FROM r_free_to_paid WHERE cohort = 'in_pop'), 0), 1) AS paid_conversion,
-         (SELECT failures = 0 FROM qs) AS checks_passed)
-SELECT * FROM headline
-)
-UNION ALL
-SELECT * FROM (
-WITH r_daily_connections AS (
-SELECT name AS channel, (created_at AT TIME ZONE 'UTC')::DATE AS day,
-       count(*) AS connections, count(user_created_at) AS new_signups
-FROM integrations
-WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')
-GROUP BY 1, 2
-),
-r_channel_summary AS (
-SELECT name, type,
-       count(DISTINCT user_id) AS unique_users,
-       count(*) AS total_connections,
-       count(user_created_at) AS new_signups,
-       ((count(user_created_at) * 20000 + count(*)) // (2 * count(*))) / 100.0 AS signup_rate_pct,
-       count(*) FILTER (WHERE is_deleted = false) AS active,
-       count(*) FILTER (WHERE is_deleted = true) AS churned,
-       min(created_at) AS first_connection,
-       max(created_at) AS last_connection,
-       date_diff('day', (min(created_at) AT TIME ZONE 'UTC')::DATE, DATE '2026-04-15') AS days_since_launch
-FROM integrations
-WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')
-GROUP BY name, type
-),
-r_plan_distribution AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-c AS (
-  SELECT p.channel, a.primary_plan_type, count(DISTINCT p.user_id) AS users
-  FROM pop p JOIN accounts a ON a.user_id = p.user_id
-  GROUP BY 1, 2)
-SELECT channel, primary_plan_type, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct
-FROM c
-),
-r_engagement_by_tier AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-04-12' AND wau),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-x AS (
-  SELECT u.channel, s.monthly_plan, count(DISTINCT u.user_id) AS total_users,
-         count(DISTINCT CASE WHEN act.user_id IS NOT NULL THEN u.user_id END) AS wau_users
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id
-  GROUP BY 1, 2)
-SELECT *, CASE WHEN total_users > 0 THEN ((wau_users * 2000 + total_users) // (2 * total_users)) / 10.0 END AS wau_pct FROM x
-),
-r_eligible_engagement AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-04-12' AND wau),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-x AS (
-  SELECT u.channel, count(DISTINCT u.user_id) AS total_users,
-         count(DISTINCT CASE WHEN s.email_inline THEN u.user_id END) AS eligible,
-         count(DISTINCT CASE WHEN s.email_inline AND act.user_id IS NOT NULL THEN u.user_id END) AS eligible_active
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id
-  GROUP BY 1)
-SELECT *, CASE WHEN eligible > 0 THEN ((eligible_active * 2000 + eligible) // (2 * eligible)) / 10.0 END AS engagement_rate FROM x
-),
-r_product_attachment AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-sms AS (SELECT DISTINCT user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-tx AS (SELECT DISTINCT user_id FROM transactional_sends WHERE sent > 0),
-chat AS (SELECT DISTINCT user_id FROM outreach_rollup WHERE is_chat_outreach AND delivery_metrics.total_messages_delivered > 0),
-x AS (
-  SELECT u.channel, count(*) AS total,
-         count(auto.user_id) AS a, count(sms.user_id) AS s, count(tx.user_id) AS t, count(chat.user_id) AS c
-  FROM u LEFT JOIN auto ON auto.user_id = u.user_id LEFT JOIN sms ON sms.user_id = u.user_id
-         LEFT JOIN tx ON tx.user_id = u.user_id LEFT JOIN chat ON chat.user_id = u.user_id
-  GROUP BY 1)
-SELECT channel, total,
-       ((a * 2000 + total) // (2 * total)) / 10.0 AS automation_pct,
-       ((s * 2000 + total) // (2 * total)) / 10.0 AS sms_pct,
-       ((t * 2000 + total) // (2 * total)) / 10.0 AS tx_email_pct,
-       ((c * 2000 + total) // (2 * total)) / 10.0 AS chat_pct
-FROM x
-),
-r_acquisition_conversion AS (
-WITH s AS (
-  SELECT * FROM integrations
-  WHERE type = 'oauth2' AND user_created_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00'
-    AND lower(name) IN ('orbit', 'lumen', 'shopfront', 'cartwheel', 'tillpoint', 'beatbox', 'craftmarket')),
-o AS (SELECT * FROM billing_orders WHERE new_conversion),
-x AS (
-  SELECT s.name AS channel, count(DISTINCT s.user_id) AS total_signups,
-         count(DISTINCT o.user_id) AS paid_conversions,
-         avg(o.days_from_signup_to_order) AS avg_days
-  FROM s LEFT JOIN o ON o.user_id = s.user_id
-  GROUP BY 1)
-SELECT channel, total_signups, paid_conversions,
-       ((paid_conversions * 20000 + total_signups) // (2 * total_signups)) / 100.0 AS conversion_rate,
-       round(avg_days, 1) AS avg_days_to_convert
-FROM x
-),
-r_treatment_lift AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id FROM pop),
-seg AS (SELECT user_id, sum(all_action_count) AS n FROM segment_actions
-        WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%' GROUP BY 1),
-em AS (SELECT user_id, sum(sends.delivered) AS n FROM email_sends WHERE send_date >= DATE '2025-12-01' GROUP BY 1),
-c AS (
-  SELECT CASE WHEN s.analyzer_enabled THEN 'with_analyzer' ELSE 'without_analyzer' END AS cohort,
-         u.user_id, seg.user_id AS seg_user, seg.n AS seg_n, em.user_id AS em_user, em.n AS em_n
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN seg ON seg.user_id = u.user_id
-         LEFT JOIN em ON em.user_id = u.user_id),
-k AS (SELECT * FROM (VALUES ('with_analyzer'), ('without_analyzer')) t(cohort)),
-x AS (
-  SELECT k.cohort, count(c.user_id) AS users, count(c.seg_user) AS su, count(c.em_user) AS eu,
-         avg(c.seg_n) AS aseg, avg(c.em_n) AS aem
-  FROM k LEFT JOIN c ON c.cohort = k.cohort GROUP BY 1)
-SELECT cohort, users,
-       CASE WHEN users > 0 THEN ((su * 2000 + users) // (2 * users)) / 10.0 END AS segment_pct,
-       CASE WHEN users > 0 THEN ((eu * 2000 + users) // (2 * users)) / 10.0 END AS email_pct,
-       round(aseg, 1) AS avg_seg_actions, round(aem, 0) AS avg_emails
-FROM x
-),
-r_retention_by_behavior AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-paid AS (SELECT DISTINCT p.user_id FROM pop p JOIN snap s ON s.user_id = p.user_id WHERE s.monthly_plan IS NOT NULL),
-recent AS (SELECT DISTINCT user_id FROM segment_actions WHERE action_date >= DATE '2026-01-01' AND action_type LIKE '%segment%'),
-churn AS (SELECT DISTINCT user_id FROM churn_details),
-disc AS (SELECT DISTINCT user_id FROM pop WHERE is_deleted),
-x AS (
-  SELECT CASE WHEN r.user_id IS NOT NULL THEN 'segment_creators' ELSE 'no_segment_activity' END AS behavior,
-         count(*) AS users, count(c.user_id) AS ch, count(d.user_id) AS di
-  FROM paid LEFT JOIN recent r ON r.user_id = paid.user_id LEFT JOIN churn c ON c.user_id = paid.user_id
-       LEFT JOIN disc d ON d.user_id = paid.user_id
-  GROUP BY 1)
-SELECT behavior, users, ((ch * 2000 + users) // (2 * users)) / 10.0 AS churn_pct,
-       ((di * 2000 + users) // (2 * users)) / 10.0 AS disconnect_pct
-FROM x
-),
-r_platform_churn AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-paid AS (SELECT DISTINCT p.user_id FROM pop p JOIN snap s ON s.user_id = p.user_id WHERE s.monthly_plan IS NOT NULL),
-x AS (SELECT count(*) AS total,
-             count(*) FILTER (WHERE user_id IN (SELECT user_id FROM churn_details)) AS churned FROM paid)
-SELECT total, churned, CASE WHEN total > 0 THEN ((churned * 2000 + total) // (2 * total)) / 10.0 END AS churn_pct FROM x
-),
-r_upgrade_rate AS (
-WITH base AS (SELECT DISTINCT user_id FROM monthly_profiles
-              WHERE month = DATE '2026-01-01' AND monthly_plan = 'standard' AND analyzer_enabled),
-seg AS (SELECT DISTINCT user_id FROM segment_actions
-        WHERE action_date >= DATE '2025-10-01' AND action_date < DATE '2026-01-01' AND action_type LIKE '%segment%'),
-up AS (SELECT DISTINCT user_id FROM monthly_profiles WHERE month = DATE '2026-04-01' AND monthly_plan = 'premium'),
-x AS (
-  SELECT CASE WHEN seg.user_id IS NOT NULL THEN 'active_segmenters' ELSE 'non_segmenters' END AS cohort,
-         count(*) AS total, count(up.user_id) AS upgraded_premium
-  FROM base LEFT JOIN seg ON seg.user_id = base.user_id LEFT JOIN up ON up.user_id = base.user_id
-  GROUP BY 1)
-SELECT cohort, total, upgraded_premium, ((upgraded_premium * 200000 + total) // (2 * total)) / 1000.0 AS upgrade_rate FROM x
-),
-r_free_to_paid AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-free AS (SELECT DISTINCT user_id FROM accounts WHERE primary_plan_type = 'free'),
-conv AS (SELECT DISTINCT user_id FROM billing_orders WHERE new_conversion AND ordered_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00'),
-c AS (
-  SELECT f.user_id,
-         CASE WHEN f.user_id IN (SELECT user_id FROM pop) THEN 'in_pop'
-              WHEN f.user_id IN (SELECT user_id FROM snap WHERE analyzer_enabled) THEN 'with_analyzer'
-              ELSE 'other' END AS cohort
-  FROM free f),
-x AS (SELECT cohort, count(*) AS free_users, count(conv.user_id) AS converted
-      FROM c LEFT JOIN conv ON conv.user_id = c.user_id GROUP BY 1)
-SELECT cohort, free_users, converted, ((converted * 20000 + free_users) // (2 * free_users)) / 100.0 AS conversion_rate FROM x
-),
-r_plan_tier_metrics AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-04-12' AND wau),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-seg AS (SELECT DISTINCT user_id FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%'),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-sms AS (SELECT DISTINCT user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-em AS (SELECT DISTINCT user_id FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0),
-x AS (
-  SELECT u.channel, coalesce(s.monthly_plan, 'free') AS plan, count(*) AS users,
-         count(act.user_id) AS w, count(seg.user_id) AS g, count(auto.user_id) AS a, count(sms.user_id) AS m, count(em.user_id) AS e
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id
-       LEFT JOIN seg ON seg.user_id = u.user_id LEFT JOIN auto ON auto.user_id = u.user_id
-       LEFT JOIN sms ON sms.user_id = u.user_id LEFT JOIN em ON em.user_id = u.user_id
-  GROUP BY 1, 2)
-SELECT channel, plan, users,
-       ((w * 2000 + users) // (2 * users)) / 10.0 AS wau_pct,
-       ((g * 2000 + users) // (2 * users)) / 10.0 AS segment_pct,
-       ((a * 2000 + users) // (2 * users)) / 10.0 AS automation_pct,
-       ((m * 2000 + users) // (2 * users)) / 10.0 AS sms_pct,
-       ((e * 2000 + users) // (2 * users)) / 10.0 AS email_pct
-FROM x
-),
-r_industry_breakdown AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-c AS (SELECT u.channel, s.industry, count(*) AS users FROM u LEFT JOIN snap s ON s.user_id = u.user_id GROUP BY 1, 2)
-SELECT channel, industry, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct_of_channel
-FROM c
-),
-r_value_segments AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-x AS (
-  SELECT u.channel, count(*) AS total,
-         count(*) FILTER (WHERE s.ecomm_level IS NOT NULL AND s.ecomm_level <> '') AS ecomm_users,
-         count(*) FILTER (WHERE s.is_high_value) AS high_value_users
-  FROM u LEFT JOIN snap s ON s.user_id = u.user_id GROUP BY 1)
-SELECT channel, total, ecomm_users, ((ecomm_users * 2000 + total) // (2 * total)) / 10.0 AS ecomm_pct,
-       high_value_users, ((high_value_users * 2000 + total) // (2 * total)) / 10.0 AS high_value_pct
-FROM x
-),
-r_geography_breakdown AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-c AS (SELECT u.channel, s.country, count(*) AS users FROM u JOIN snap s ON s.user_id = u.user_id
-      WHERE s.country IS NOT NULL GROUP BY 1, 2)
-SELECT channel, country, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct_of_channel
-FROM c ORDER BY channel, users DESC, country LIMIT 40
-),
-r_language_breakdown AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), snap AS (SELECT DISTINCT * FROM monthly_profiles WHERE month = DATE '2026-04-01'),
-u AS (SELECT DISTINCT user_id, channel FROM pop),
-c AS (SELECT u.channel, s.language, count(*) AS users FROM u JOIN snap s ON s.user_id = u.user_id
-      WHERE s.language IS NOT NULL GROUP BY 1, 2)
-SELECT channel, language, users,
-       ((users * 2000 + sum(users) OVER (PARTITION BY channel)) // (2 * sum(users) OVER (PARTITION BY channel))) / 10.0 AS pct_of_channel
-FROM c
-),
-r_activation_funnel AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-conn AS (SELECT DISTINCT user_id, channel, (created_at AT TIME ZONE 'UTC')::DATE AS d FROM pop),
-wau AS (SELECT DISTINCT user_id FROM weekly_activity WHERE wau AND week >= DATE '2025-12-01'),
-fe AS (SELECT user_id, min(send_date) AS d FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0 GROUP BY 1),
-fs AS (SELECT user_id, min(action_date) AS d FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%' GROUP BY 1),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-x AS (
-  SELECT conn.channel, count(DISTINCT conn.user_id) AS connected,
-         count(DISTINCT wau.user_id) AS became_wau,
-         count(DISTINCT CASE WHEN fe.d <= conn.d + 30 THEN conn.user_id END) AS sent_email_30d,
-         count(DISTINCT CASE WHEN fs.d <= conn.d + 30 THEN conn.user_id END) AS created_segment_30d,
-         count(DISTINCT auto.user_id) AS has_automation
-  FROM conn LEFT JOIN wau ON wau.user_id = conn.user_id LEFT JOIN fe ON fe.user_id = conn.user_id
-       LEFT JOIN fs ON fs.user_id = conn.user_id LEFT JOIN auto ON auto.user_id = conn.user_id
-  GROUP BY 1)
-SELECT channel, connected,
-       became_wau, ((became_wau * 2000 + connected) // (2 * connected)) / 10.0 AS wau_rate,
-       sent_email_30d, ((sent_email_30d * 2000 + connected) // (2 * connected)) / 10.0 AS email_30d_rate,
-       created_segment_30d, ((created_segment_30d * 2000 + connected) // (2 * connected)) / 10.0 AS segment_30d_rate,
-       has_automation, ((has_automation * 2000 + connected) // (2 * connected)) / 10.0 AS automation_rate
-FROM x
-),
-r_time_to_value AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT user_id, channel, (created_at AT TIME ZONE 'UTC')::DATE AS d FROM pop),
-fe AS (SELECT user_id, min(send_date) AS d FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0 GROUP BY 1),
-fs AS (SELECT user_id, min(action_date) AS d FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%' GROUP BY 1),
-k AS (
-  SELECT u.channel,
-         CASE WHEN fe.d - u.d >= 0 THEN fe.d - u.d END AS ed,
-         CASE WHEN fs.d - u.d >= 0 THEN fs.d - u.d END AS sd
-  FROM u LEFT JOIN fe ON fe.user_id = u.user_id LEFT JOIN fs ON fs.user_id = u.user_id),
-k2 AS (SELECT * FROM k WHERE ed IS NOT NULL OR sd IS NOT NULL),
-er AS (SELECT channel, ed, row_number() OVER (PARTITION BY channel ORDER BY ed) AS r,
-              count(*) OVER (PARTITION BY channel) AS n FROM k2 WHERE ed IS NOT NULL),
-sr AS (SELECT channel, sd, row_number() OVER (PARTITION BY channel ORDER BY sd) AS r,
-              count(*) OVER (PARTITION BY channel) AS n FROM k2 WHERE sd IS NOT NULL),
-ch AS (SELECT DISTINCT channel FROM k2)
-SELECT ch.channel,
-       (SELECT ed FROM er WHERE er.channel = ch.channel AND er.r = (er.n + 1) // 2)::BIGINT AS median_days_to_first_email,
-       (SELECT sd FROM sr WHERE sr.channel = ch.channel AND sr.r = (sr.n + 1) // 2)::BIGINT AS median_days_to_first_segment
-FROM ch
-),
-r_feature_conversion AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT p.user_id FROM pop p JOIN accounts a ON a.user_id = p.user_id WHERE a.primary_plan_type = 'free'),
-conv AS (SELECT DISTINCT user_id FROM billing_orders WHERE new_conversion AND ordered_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00'),
-feat AS (
-  SELECT 'segment_creation' AS feature, user_id FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%'
-  UNION SELECT 'email_send', user_id FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0
-  UNION SELECT 'automation', user_id FROM journeys WHERE user_id IS NOT NULL
-  UNION SELECT 'sms', user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-names AS (SELECT * FROM (VALUES ('segment_creation'), ('email_send'), ('automation'), ('sms')) t(feature)),
-g AS (
-  SELECT names.feature, (feat.user_id IS NOT NULL) AS has, count(*) AS n, count(conv.user_id) AS c
-  FROM names CROSS JOIN u LEFT JOIN feat ON feat.feature = names.feature AND feat.user_id = u.user_id
-       LEFT JOIN conv ON conv.user_id = u.user_id
-  GROUP BY 1, 2)
-SELECT names.feature,
-       coalesce(w.n, 0) AS users_with_feature, coalesce(w.c, 0) AS converted_with_feature,
-       CASE WHEN w.n > 0 THEN ((w.c * 2000 + w.n) // (2 * w.n)) / 10.0 END AS conversion_rate_with,
-       CASE WHEN wo.n > 0 THEN ((wo.c * 2000 + wo.n) // (2 * wo.n)) / 10.0 END AS conversion_rate_without
-FROM names LEFT JOIN g w ON w.feature = names.feature AND w.has LEFT JOIN g wo ON wo.feature = names.feature AND NOT wo.has
-),
-r_product_stacking AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')), act AS (SELECT DISTINCT user_id FROM weekly_activity WHERE week = DATE '2026-04-12' AND wau),
-u AS (SELECT DISTINCT user_id FROM pop),
-seg AS (SELECT DISTINCT user_id FROM segment_actions WHERE action_date >= DATE '2025-12-01' AND action_type LIKE '%segment%'),
-auto AS (SELECT DISTINCT user_id FROM journeys),
-sms AS (SELECT DISTINCT user_id FROM sms_rollup WHERE metrics.message.outbound.delivered_message_count > 0),
-em AS (SELECT DISTINCT user_id FROM email_sends WHERE send_date >= DATE '2025-12-01' AND sends.delivered > 0),
-c AS (
-  SELECT u.user_id,
-         (CASE WHEN seg.user_id IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN auto.user_id IS NOT NULL THEN 1 ELSE 0 END
-          + CASE WHEN sms.user_id IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN em.user_id IS NOT NULL THEN 1 ELSE 0 END)::INTEGER AS product_count,
-         act.user_id IS NOT NULL AS active
-  FROM u LEFT JOIN seg ON seg.user_id = u.user_id LEFT JOIN auto ON auto.user_id = u.user_id
-       LEFT JOIN sms ON sms.user_id = u.user_id LEFT JOIN em ON em.user_id = u.user_id LEFT JOIN act ON act.user_id = u.user_id),
-x AS (SELECT product_count, count(*) AS users, count(*) FILTER (WHERE active) AS wau_users FROM c GROUP BY 1)
-SELECT product_count, users, wau_users, ((wau_users * 2000 + users) // (2 * users)) / 10.0 AS wau_pct FROM x
-),
-r_weekly_cohort_retention AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-m AS (SELECT DISTINCT user_id, channel,
-             (created_at AT TIME ZONE 'UTC')::DATE - CAST(dayofweek((created_at AT TIME ZONE 'UTC')::DATE) AS INTEGER) AS cohort_week
-      FROM pop),
-w AS (SELECT DISTINCT user_id, week FROM weekly_activity WHERE wau)
-SELECT m.channel, m.cohort_week, count(DISTINCT m.user_id) AS cohort_size,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 0 THEN m.user_id END) AS week_0,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 7 THEN m.user_id END) AS week_1,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 14 THEN m.user_id END) AS week_2,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 28 THEN m.user_id END) AS week_4,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 56 THEN m.user_id END) AS week_8,
-       count(DISTINCT CASE WHEN w.week = m.cohort_week + 84 THEN m.user_id END) AS week_12
-FROM m LEFT JOIN w ON w.user_id = m.user_id
-GROUP BY 1, 2
-),
-r_churn_timing AS (
-WITH pop AS (SELECT *, lower(name) AS channel FROM integrations WHERE type = 'oauth2' AND lower(name) IN ('orbit', 'lumen')),
-u AS (SELECT DISTINCT user_id, channel, (created_at AT TIME ZONE 'UTC')::DATE AS c, (deleted_at AT TIME ZONE 'UTC')::DATE AS d
-      FROM pop WHERE is_deleted)
-SELECT channel, count(*) AS total_churned,
-       count(*) FILTER (WHERE d - c <= 7) AS churned_week1,
-       count(*) FILTER (WHERE d - c BETWEEN 8 AND 30) AS churned_month1,
-       count(*) FILTER (WHERE d - c BETWEEN 31 AND 60) AS churned_month2,
-       count(*) FILTER (WHERE d - c > 60) AS churned_after_60d,
-       round(avg(d - c), 1) AS avg_days_to_churn
-FROM u GROUP BY 1
-),
-rate_rows AS (
-  SELECT 'channel_summary' AS result, 'signup_rate_pct' AS column_name, min(signup_rate_pct)::DOUBLE AS observed_min, max(signup_rate_pct)::DOUBLE AS observed_max FROM r_channel_summary
-  UNION ALL SELECT 'plan_distribution' AS result, 'pct' AS column_name, min(pct)::DOUBLE AS observed_min, max(pct)::DOUBLE AS observed_max FROM r_plan_distribution
-  UNION ALL SELECT 'engagement_by_tier' AS result, 'wau_pct' AS column_name, min(wau_pct)::DOUBLE AS observed_min, max(wau_pct)::DOUBLE AS observed_max FROM r_engagement_by_tier
-  UNION ALL SELECT 'eligible_engagement' AS result, 'engagement_rate' AS column_name, min(engagement_rate)::DOUBLE AS observed_min, max(engagement_rate)::DOUBLE AS observed_max FROM r_eligible_engagement
-  UNION ALL SELECT 'product_attachment' AS result, 'automation_pct' AS column_name, min(automation_pct)::DOUBLE AS observed_min, max(automation_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'product_attachment' AS result, 'sms_pct' AS column_name, min(sms_pct)::DOUBLE AS observed_min, max(sms_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'product_attachment' AS result, 'tx_email_pct' AS column_name, min(tx_email_pct)::DOUBLE AS observed_min, max(tx_email_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'product_attachment' AS result, 'chat_pct' AS column_name, min(chat_pct)::DOUBLE AS observed_min, max(chat_pct)::DOUBLE AS observed_max FROM r_product_attachment
-  UNION ALL SELECT 'acquisition_conversion' AS result, 'conversion_rate' AS column_name, min(conversion_rate)::DOUBLE AS observed_min, max(conversion_rate)::DOUBLE AS observed_max FROM r_acquisition_conversion
-  UNION ALL SELECT 'treatment_lift' AS result, 'segment_pct' AS column_name, min(segment_pct)::DOUBLE AS observed_min, max(segment_pct)::DOUBLE AS observed_max FROM r_treatment_lift
-  UNION ALL SELECT 'treatment_lift' AS result, 'email_pct' AS column_name, min(email_pct)::DOUBLE AS observed_min, max(email_pct)::DOUBLE AS observed_max FROM r_treatment_lift
-  UNION ALL SELECT 'retention_by_behavior' AS result, 'churn_pct' AS column_name, min(churn_pct)::DOUBLE AS observed_min, max(churn_pct)::DOUBLE AS observed_max FROM r_retention_by_behavior
-  UNION ALL SELECT 'retention_by_behavior' AS result, 'disconnect_pct' AS column_name, min(disconnect_pct)::DOUBLE AS observed_min, max(disconnect_pct)::DOUBLE AS observed_max FROM r_retention_by_behavior
-  UNION ALL SELECT 'platform_churn' AS result, 'churn_pct' AS column_name, min(churn_pct)::DOUBLE AS observed_min, max(churn_pct)::DOUBLE AS observed_max FROM r_platform_churn
-  UNION ALL SELECT 'upgrade_rate' AS result, 'upgrade_rate' AS column_name, min(upgrade_rate)::DOUBLE AS observed_min, max(upgrade_rate)::DOUBLE AS observed_max FROM r_upgrade_rate
-  UNION ALL SELECT 'free_to_paid' AS result, 'conversion_rate' AS column_name, min(conversion_rate)::DOUBLE AS observed_min, max(conversion_rate)::DOUBLE AS observed_max FROM r_free_to_paid
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'wau_pct' AS column_name, min(wau_pct)::DOUBLE AS observed_min, max(wau_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'segment_pct' AS column_name, min(segment_pct)::DOUBLE AS observed_min, max(segment_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'automation_pct' AS column_name, min(automation_pct)::DOUBLE AS observed_min, max(automation_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'sms_pct' AS column_name, min(sms_pct)::DOUBLE AS observed_min, max(sms_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'plan_tier_metrics' AS result, 'email_pct' AS column_name, min(email_pct)::DOUBLE AS observed_min, max(email_pct)::DOUBLE AS observed_max FROM r_plan_tier_metrics
-  UNION ALL SELECT 'value_segments' AS result, 'ecomm_pct' AS column_name, min(ecomm_pct)::DOUBLE AS observed_min, max(ecomm_pct)::DOUBLE AS observed_max FROM r_value_segments
-  UNION ALL SELECT 'value_segments' AS result, 'high_value_pct' AS column_name, min(high_value_pct)::DOUBLE AS observed_min, max(high_value_pct)::DOUBLE AS observed_max FROM r_value_segments
-  UNION ALL SELECT 'activation_funnel' AS result, 'wau_rate' AS column_name, min(wau_rate)::DOUBLE AS observed_min, max(wau_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'activation_funnel' AS result, 'email_30d_rate' AS column_name, min(email_30d_rate)::DOUBLE AS observed_min, max(email_30d_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'activation_funnel' AS result, 'segment_30d_rate' AS column_name, min(segment_30d_rate)::DOUBLE AS observed_min, max(segment_30d_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'activation_funnel' AS result, 'automation_rate' AS column_name, min(automation_rate)::DOUBLE AS observed_min, max(automation_rate)::DOUBLE AS observed_max FROM r_activation_funnel
-  UNION ALL SELECT 'product_stacking' AS result, 'wau_pct' AS column_name, min(wau_pct)::DOUBLE AS observed_min, max(wau_pct)::DOUBLE AS observed_max FROM r_product_stacking),
-rate_bounds AS (
-  SELECT result, column_name,
-         CASE WHEN observed_min < 0 OR observed_max > 100 THEN 'fail' ELSE 'pass' END AS status, observed_min, observed_max
-  FROM rate_rows),
-v AS (
-  SELECT coalesce(max(segment_pct) FILTER (WHERE cohort = 'with_analyzer'), 0) AS sa,
-         coalesce(max(segment_pct) FILTER (WHERE cohort = 'without_analyzer'), 0) AS sb,
-         coalesce(max(email_pct) FILTER (WHERE cohort = 'with_analyzer'), 0) AS ea,
-         coalesce(max(email_pct) FILTER (WHERE cohort = 'without_analyzer'), 0) AS eb FROM r_treatment_lift),
-w AS (SELECT coalesce(max(disconnect_pct) FILTER (WHERE behavior = 'no_segment_activity'), 0) AS da,
-             coalesce(max(disconnect_pct) FILTER (WHERE behavior = 'segment_creators'), 0) AS db FROM r_retention_by_behavior),
-x AS (SELECT coalesce(max(upgrade_rate) FILTER (WHERE cohort = 'active_segmenters'), 0) AS ua,
-             coalesce(max(upgrade_rate) FILTER (WHERE cohort = 'non_segmenters'), 0) AS ub FROM r_upgrade_rate),
-y AS (SELECT coalesce(max(conversion_rate) FILTER (WHERE cohort = 'with_analyzer'), 0) AS fa,
-             coalesce(max(conversion_rate) FILTER (WHERE cohort = 'in_pop'), 0) AS fb FROM r_free_to_paid),
-cc AS (
-  SELECT 'segment_lift' AS comparison, round(CASE WHEN sb = 0 THEN 0 ELSE sa / sb END, 1) AS result FROM v
-  UNION ALL SELECT 'email_lift', round(CASE WHEN eb = 0 THEN 0 ELSE ea / eb END, 1) FROM v
-  UNION ALL SELECT 'disconnect_reduction', round(CASE WHEN da = 0 THEN 0 ELSE 100 * (da - db) / da END, 1) FROM w
-  UNION ALL SELECT 'upgrade_multiplier', round(CASE WHEN ub = 0 THEN 0 ELSE ua / ub END, 1) FROM x
-  UNION ALL SELECT 'free_to_paid', round(fa - fb, 1) FROM y),
-rq AS (
-  SELECT CASE WHEN count(*) >= 2 THEN 'pass' ELSE 'warn' END AS status FROM r_channel_summary
-  UNION ALL SELECT CASE WHEN count(*) > 0 AND count(*) FILTER (WHERE channel IS NULL) / count(*) <= 0.05 THEN 'pass' ELSE 'warn' END
-  FROM r_daily_connections),
-ls AS (SELECT CASE WHEN result > 0 THEN 'pass' ELSE 'warn' END AS status FROM cc
-       WHERE comparison IN ('segment_lift', 'email_lift', 'upgrade_multiplier')),
-ccheck AS (
-  SELECT CASE WHEN a.connected IS NOT NULL AND b.total IS NOT NULL AND a.connected = b.total THEN 'pass' ELSE 'warn' END AS status
-  FROM r_activation_funnel a FULL OUTER JOIN r_product_attachment b ON a.channel = b.channel),
-wk AS (SELECT lower(channel) AS channel, day - CAST(dayofweek(day) AS INTEGER) AS week, sum(connections) AS value
-       FROM r_daily_connections GROUP BY 1, 2),
-wow AS (
-  SELECT CASE WHEN coalesce(p.value, 0) <> 0 AND abs(w.value - p.value) / abs(p.value) > 0.5 THEN 'warn' ELSE 'pass' END AS status
-  FROM wk w LEFT JOIN wk p ON p.channel = w.channel AND p.week + 7 = w.week),
-statuses AS (
-  SELECT status FROM rq UNION ALL SELECT status FROM rate_bounds UNION ALL SELECT status FROM ls
-  UNION ALL SELECT status FROM ccheck UNION ALL SELECT status FROM wow),
-qs AS (
-  SELECT count(*) AS checks, count(*) FILTER (WHERE status = 'fail') AS failures,
-         count(*) FILTER (WHERE status = 'warn') AS warnings FROM statuses),
-headline AS (
-  SELECT DATE '2026-04-15' AS as_of,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'segment_lift'), 0), 1) AS segment_lift,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'email_lift'), 0), 1) AS email_lift,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'disconnect_reduction'), 0), 1) AS disconnect_reduction,
-         round(coalesce((SELECT max(result) FROM cc WHERE comparison = 'upgrade_multiplier'), 0), 1) AS upgrade_multiplier,
-         round(coalesce((SELECT sum(connections) FROM r_daily_connections
-                         WHERE lower(channel) = 'orbit' AND day BETWEEN DATE '2026-04-09' AND DATE '2026-04-15'), 0) / 7.0, 1) AS daily_adds,
-         round(coalesce((SELECT max(conversion_rate) FROM r_free_to_paid WHERE cohort = 'in_pop'), 0), 1) AS paid_conversion,
-         (SELECT failures = 0 FROM qs) AS checks_passed)
-SELECT * FROM headline
-)
+-- One headline row per weekly run date: the weekly report evaluated at each of them.
+SELECT * FROM {weekly_report 2026-03-25}
+UNION ALL SELECT * FROM {weekly_report 2026-04-01}
+UNION ALL SELECT * FROM {weekly_report 2026-04-08}
+UNION ALL SELECT * FROM {weekly_report 2026-04-15}

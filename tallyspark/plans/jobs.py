@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from functools import reduce
 from importlib import resources
@@ -20,6 +22,7 @@ from ..config import DEFAULT_REPORT, ReportConfig
 from ..functions.exprs import is_blank
 from ..functions.joins import join_null_safe
 from ..functions.shared import written
+from ..functions.versions import Versions
 from ..operators import (
     channel,
     day_facts,
@@ -211,6 +214,24 @@ def output_root(spark: SparkSession, job: str, data_dir: str) -> str:
     return os.path.join(weekly.shared_root(spark), "tallyspark", job, tag)
 
 
+@contextmanager
+def new_version(spark: SparkSession, data_dir: str, job: str, subject: str) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+    """A function that writes a result as JSON records and returns it read back.
+
+    All results of the block are one version of the job's outputs, which is
+    published when the block ends without an error.
+    """
+    outputs = Versions(spark, os.path.join(output_root(spark, job, data_dir), subject))
+    folder = outputs.begin()
+
+    def save(name: str, frame: DataFrame) -> DataFrame:
+        write_result(frame, os.path.join(folder, name), "json")
+        return spark.read.schema(frame.schema).json(os.path.join(folder, name))
+
+    yield save
+    outputs.publish(folder)
+
+
 def run_weekly(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_REPORT) -> weekly.WeeklyReport:
     report = weekly.WeeklyReport(utc_session(spark), data_dir, output_root(spark, "weekly_report", data_dir), cfg)
     report.run()
@@ -273,10 +294,12 @@ def run_weekly_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_export_report_files(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_REPORT) -> DataFrame:
-    root = output_root(spark, "exports", data_dir)
-    m = channel_model(spark, data_dir, cfg).materialize(os.path.join(root, "_shared"))
-    folder = os.path.join(root, f"as_of={cfg.as_of.isoformat()}")
-    return weekly.export_report_files(weekly.report_frames(m), folder)
+    exports = Versions(utc_session(spark), os.path.join(output_root(spark, "exports", data_dir), f"as_of={cfg.as_of.isoformat()}"))
+    folder = exports.begin()
+    m = channel_model(spark, data_dir, cfg).materialize(os.path.join(folder, "_shared"))
+    rows = weekly.export_report_files(weekly.report_frames(m), folder)
+    exports.publish(folder)
+    return rows
 
 
 # -- checks ------------------------------------------------------------------
@@ -373,10 +396,8 @@ def run_profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the automation table; write the per-column profile and the dataset
     row as JSON records; return the dataset row."""
     p = journeys_profile(spark, data_dir)
-    folder = os.path.join(output_root(spark, "profiles", data_dir), "journeys")
-    write_result(p.columns_profile(), os.path.join(folder, "columns"), "json", replace=True)
-    write_result(p.dataset(), os.path.join(folder, "dataset"), "json", replace=True)
-    return spark.read.schema(p.dataset().schema).json(os.path.join(folder, "dataset"))
+    with new_version(spark, data_dir, "profiles", "journeys") as save:
+        return save("dataset", p.dataset(save("columns", p.columns_profile())))
 
 
 def run_numeric_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,14 +435,10 @@ def run_summary_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary report of billing orders; the parts are written as JSON beside it."""
     s = orders_summary(spark, data_dir)
-    folder = os.path.join(output_root(spark, "summaries", data_dir), "billing_orders")
-    write_result(s.numeric_summary(), os.path.join(folder, "numeric_summary"), "json", replace=True)
-    write_result(s.group_summary(list(GROUP_SUMMARY_COLUMNS)), os.path.join(folder, "group_summary"), "json", replace=True)
-    write_result(s.highlights(), os.path.join(folder, "highlights"), "json", replace=True)
-    highlights = spark.read.schema(s.highlights().schema).json(os.path.join(folder, "highlights"))
-    report = s.report(highlights)
-    write_result(report, os.path.join(folder, "report"), "json", replace=True)
-    return spark.read.schema(report.schema).json(os.path.join(folder, "report"))
+    with new_version(spark, data_dir, "summaries", "billing_orders") as save:
+        summary = save("numeric_summary", s.numeric_summary())
+        save("group_summary", s.group_summary(list(GROUP_SUMMARY_COLUMNS)))
+        return save("report", s.report(summary, save("highlights", s.highlights(summary))))
 
 
 # -- KPIs ------------------------------------------------------------------------
@@ -451,13 +468,8 @@ def run_kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_kpi_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI health of the orders table; status rows and the health row are written as JSON."""
-    folder = os.path.join(output_root(spark, "kpis", data_dir), "billing_orders")
-    status = _order_kpi_status(spark, data_dir)
-    write_result(status, os.path.join(folder, "status"), "json", replace=True)
-    status = spark.read.schema(status.schema).json(os.path.join(folder, "status"))
-    health = kpi.kpi_health(status)
-    write_result(health, os.path.join(folder, "health"), "json", replace=True)
-    return spark.read.schema(health.schema).json(os.path.join(folder, "health"))
+    with new_version(spark, data_dir, "kpis", "billing_orders") as save:
+        return save("health", kpi.kpi_health(save("status", _order_kpi_status(spark, data_dir))))
 
 
 def run_kpi_scorecard(
@@ -532,7 +544,7 @@ def run_ab_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ab_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment adoption since start: assistant users (treatment) against the rest."""
     m = channel_model(spark, data_dir)
-    users = m.with_facts(_snapshot_users(m).select("user_id", "analyzer_enabled"), ["segment"])
+    users = m.with_facts(_snapshot_users(m).select("user_id", "analyzer_enabled"), ["segment"], everyone=True)
     return stats.ab_analysis(users, "analyzer_enabled", "segment")
 
 
@@ -552,7 +564,7 @@ def conversion_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     m = channel_model(spark, data_dir)
     accounts = m.t.accounts.select("user_id", F.col("primary_plan_type").alias("plan")).dropDuplicates(["user_id"])
-    f = m.with_facts(accounts, ["all_actions", "delivered", "journey_count", "converted"])
+    f = m.with_facts(accounts, ["all_actions", "delivered", "journey_count", "converted"], everyone=True)
     f = m.with_snapshot(f, ["country"])
     return f.select(
         "user_id",
@@ -607,9 +619,8 @@ def run_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     binned = features.binned_values(rows, "user_id", list(NUMERIC_FEATURES) + ["target"], list(CATEGORICAL_FEATURES))
     mi = features.mutual_information(binned, "user_id")
     ranked = features.rank_features(q, c, mi)
-    folder = os.path.join(output_root(spark, "feature_ranking", data_dir), "ranked")
-    write_result(ranked, folder, "json", replace=True)
-    return spark.read.schema(ranked.schema).json(folder).select("feature", "data_type", "composite_score", "rank")
+    with new_version(spark, data_dir, "feature_ranking", "conversion") as save:
+        return save("ranked", ranked).select("feature", "data_type", "composite_score", "rank")
 
 
 # Profile columns that may predict an account's plan, beside its activity and country.
@@ -621,7 +632,7 @@ def run_plan_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best features for predicting an account's plan, by each scoring method."""
     m = channel_model(spark, data_dir)
     accounts = m.t.accounts.select("user_id", F.col("primary_plan_type").alias("target"))
-    known = m.with_snapshot(m.with_facts(accounts, ["all_actions", "delivered", "journey_count"]), PLAN_PROFILE)
+    known = m.with_snapshot(m.with_facts(accounts, ["all_actions", "delivered", "journey_count"], everyone=True), PLAN_PROFILE)
     counts = {"seg_actions": "all_actions", "delivered": "delivered", "journeys": "journey_count"}
     texts = read_as_text(known.select("target", *PLAN_PROFILE, "user_id", *[F.coalesce(F.col(c), F.lit(0)).alias(n) for n, c in counts.items()]))
     # Blank text is the same as none.

@@ -3,31 +3,31 @@
 ``WeeklyReport(...).run()`` reads the twelve sources with declared schemas,
 materializes the shared user facts once, writes each of the 23 reports, the
 derived results, the quality checks, the headline row and the recommendations
-as Parquet tables under ``<out_root>/as_of=<date>/``, and returns the headline.
+as Parquet tables under ``<out_root>/as_of=<date>/<version>/``, and returns the headline.
 
-Restart and rerun rules, kept in a small ledger table beside the outputs:
+Restart and rerun rules:
 
-* a run that stopped part-way is resumed: steps the ledger records as done
-  for that run are not repeated, the rest are written;
-* a run started after a completed one rewrites every output (overwrite,
-  never append);
+* every run writes a version folder of its own and publishes it at the end, so
+  readers never see a mix of two runs, and keep what they read while another
+  run goes on;
+* a run that stopped part-way is resumed: outputs that were written completely
+  stay as they are, the rest are written;
 * a failed check is recorded as a row and never stops the run.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
-from datetime import date, datetime, timezone
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..config import DEFAULT_REPORT, ReportConfig
 from ..functions.shared import shared_root
+from ..functions.versions import Versions, exists, is_written, mark
 from ..operators import channel, insights, journeys, quality
 from ..operators.population import ChannelModel
 from ..sources.schemas import SOURCE_TABLES
@@ -60,6 +60,12 @@ REPORTS: dict[str, Callable[[ChannelModel], DataFrame]] = {
     "churn_timing": journeys.churn_timing,
 }
 
+# Reports that are the same for every run date.
+UNDATED_REPORTS = (
+    "daily_connections", "plan_distribution", "product_attachment", "acquisition_conversion", "activation_funnel",
+    "time_to_value", "feature_conversion", "weekly_cohort_retention", "churn_timing",
+)
+
 
 def report_frames(m: ChannelModel) -> dict[str, DataFrame]:
     return {name: fn(m) for name, fn in REPORTS.items()}
@@ -93,61 +99,6 @@ def check_frames(r: dict[str, DataFrame], d: dict[str, DataFrame]) -> dict[str,
     }
 
 
-class RunLedger:
-    """Append-only record of runs and finished steps of one output folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.runs_path = os.path.join(folder, "_ledger", "runs")
-        self.steps_path = os.path.join(folder, "_ledger", "steps")
-        self.run_id: str | None = None
-        self.done: set[str] = set()
-
-    def _read(self, path: str) -> list:
-        try:
-            return self.spark.read.parquet(path).collect()
-        except AnalysisException:
-            return []
-
-    def _append(self, path: str, row: dict) -> None:
-        self.spark.createDataFrame([row]).write.mode("append").parquet(path)
-
-    def begin(self) -> bool:
-        """Start or resume a run; True when an unfinished run is resumed."""
-        runs = self._read(self.runs_path)
-        by_run: dict[str, set[str]] = {}
-        order: dict[str, datetime] = {}
-        for r in runs:
-            by_run.setdefault(r["run_id"], set()).add(r["status"])
-            order[r["run_id"]] = min(order.get(r["run_id"], r["at"]), r["at"])
-        latest = max(order, key=order.get) if order else None
-        if latest is not None and "complete" not in by_run[latest]:
-            self.run_id = latest
-            self.done = {s["step"] for s in self._read(self.steps_path) if s["run_id"] == latest}
-            return True
-        self.run_id = uuid.uuid4().hex
-        self.done = set()
-        self._append(self.runs_path, {"run_id": self.run_id, "status": "running", "at": _now()})
-        return False
-
-    def steps_done(self, steps: list[str]) -> None:
-        """Record finished steps of the current run with one append."""
-        if not steps:
-            return
-        self.done.update(steps)
-        at = _now()
-        self.spark.createDataFrame(
-            [{"run_id": self.run_id, "step": s, "at": at} for s in steps]
-        ).write.mode("append").parquet(self.steps_path)
-
-    def finish(self) -> None:
-        self._append(self.runs_path, {"run_id": self.run_id, "status": "complete", "at": _now()})
-
-
-def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
-
-
 class WeeklyReport:
     """One weekly run for an as-of date; see the module docstring."""
 
@@ -163,161 +114,122 @@ class WeeklyReport:
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
-        self.folder = os.path.join(out_root, f"as_of={cfg.as_of.isoformat()}")
-        self.ledger = RunLedger(spark, self.folder)
+        self.versions = Versions(spark, os.path.join(out_root, f"as_of={cfg.as_of.isoformat()}"))
+        self.folder: str | None = None
         # Outputs of one phase written concurrently.
         self.parallelism = parallelism
 
     def path(self, *parts: str) -> str:
-        return os.path.join(self.folder, *parts)
+        """A path in the version that this run writes, else in the one to read."""
+        folder = self.folder or self.versions.current()
+        if folder is None:
+            raise FileNotFoundError(f"no finished run in {self.versions.root}")
+        return os.path.join(folder, *parts)
 
-    def _write_phase(self, items: dict[str, tuple[str, Callable[[], DataFrame], str]]) -> dict[str, DataFrame]:
+    def _write_phase(self, folder: str, frames: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Write the independent outputs of one phase and return them read back.
 
-        Outputs not yet done in this run are submitted together from a small
-        thread pool (Spark runs the jobs concurrently). Each is recorded as soon
-        as it is written, so a run that dies keeps all finished outputs. When
-        one fails, the others are still written before the error is raised.
+        Outputs not yet written by this run are submitted together from a small
+        thread pool (Spark runs the jobs concurrently). When one fails, the others
+        are still written before the error is raised.
         """
-        todo = [(step, fn, path) for step, fn, path in items.values() if step not in self.ledger.done]
 
-        def write(step: str, fn: Callable[[], DataFrame], path: str) -> str:
-            fn().write.mode("overwrite").parquet(path)
-            return step
+        def write(name: str) -> DataFrame:
+            path = self.path(folder, name)
+            if not is_written(self.spark, path):
+                frames[name]().write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
 
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            running = {pool.submit(write, *job) for job in todo}
-            errors: list[BaseException] = []
-            while running:
-                ended, running = wait(running, return_when=FIRST_COMPLETED)
-                errors += [f.exception() for f in ended if f.exception()]
-                self.ledger.steps_done([f.result() for f in ended if not f.exception()])
-        if errors:
-            raise errors[0]
-        return {name: self.spark.read.parquet(path) for name, (_, _, path) in items.items()}
-
-    def run(self) -> DataFrame:
+            written = {name: pool.submit(write, name) for name in frames}
+        return {name: job.result() for name, job in written.items()}
+
+    def run(self, model: ChannelModel | None = None, known: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Write all outputs, publish them and return the headline.
+
+        ``model`` has facts that are already written, and ``known`` reports that
+        are; by default the run loads the sources and computes all.
+        """
         cfg = self.cfg
-        self.ledger.begin()
-        tables = self._load()
-        shared = self.path("_shared")
-        if "shared" in self.ledger.done:
-            model = ChannelModel(tables, cfg)
-            model._materialized = {
-                n: self.spark.read.parquet(os.path.join(shared, n)) for n in ("members", "snapshot", "activity")
-            }
-        else:
-            model = ChannelModel(tables, cfg).materialize(shared)
-            self.ledger.steps_done(["shared"])
-        reports = self._write_phase(
-            {
-                name: (f"report:{name}", (lambda fn=fn: fn(model)), self.path("reports", name))
-                for name, fn in REPORTS.items()
-            }
-        )
-        derived = self._write_phase(
-            {
-                name: (f"derived:{name}", (lambda df=df: df), self.path("derived", name))
-                for name, df in derived_frames(reports, cfg).items()
-            }
-        )
-        checks = self._write_phase(
-            {
-                name: (f"check:{name}", (lambda df=df: df), self.path("checks", name))
-                for name, df in check_frames(reports, derived).items()
-            }
-        )
-        summary = self._write_phase(
-            {
-                "quality_summary": (
-                    "check:quality_summary",
-                    lambda: quality.quality_summary(*checks.values()),
-                    self.path("checks", "quality_summary"),
-                )
-            }
-        )["quality_summary"]
+        self.folder = self.versions.resume()
+        if model is None:
+            model = ChannelModel(self._load(), cfg).materialize(self.path("_shared"))
+        reports = self._write_phase("reports", {n: (lambda n=n, fn=fn: (known or {}).get(n) or fn(model)) for n, fn in REPORTS.items()})
+        derived = self._write_phase("derived", {n: (lambda df=df: df) for n, df in derived_frames(reports, cfg).items()})
+        checks = self._write_phase("checks", {n: (lambda df=df: df) for n, df in check_frames(reports, derived).items()})
+        summary = self._write_phase("checks", {"quality_summary": lambda: quality.quality_summary(*checks.values())})["quality_summary"]
         headline = self._write_phase(
+            "",
             {
-                "headline": (
-                    "headline",
-                    lambda: insights.headline_metrics(
-                        derived["cohort_contrast"], reports["daily_connections"], reports["free_to_paid"], summary, cfg
-                    ),
-                    self.path("headline"),
+                "headline": lambda: insights.headline_metrics(
+                    derived["cohort_contrast"], reports["daily_connections"], reports["free_to_paid"], summary, cfg
                 )
-            }
+            },
         )["headline"]
-        self._write_phase(
-            {
-                "recommendations": (
-                    "derived:threshold_recommendations",
-                    lambda: insights.threshold_recommendations(headline),
-                    self.path("derived", "threshold_recommendations"),
-                )
-            }
-        )
-        self.ledger.finish()
+        self._write_phase("derived", {"threshold_recommendations": lambda: insights.threshold_recommendations(headline)})
+        self.versions.publish(self.folder)
         return headline
 
     def _load(self) -> Tables:
         """Read the sources with declared schemas; bad rows go to quarantine once per run."""
-        if "sources" in self.ledger.done:
-            t = Tables(self.spark, self.data_dir)
-            return Tables(
-                self.spark,
-                self.data_dir,
-                {n: t[n].filter(F.col(t[n].columns[0]).isNotNull()) for n in SOURCE_TABLES},
-            )
+        loaded = self.path("sources", "_SUCCESS")
+        if exists(self.spark, loaded):
+            return usable_sources(self.spark, self.data_dir)
         tables, _ = load_sources(
             self.spark, self.data_dir, self.path("sources", "quarantine"), register_views=True
         )
-        self.ledger.steps_done(["sources"])
+        mark(self.spark, loaded)
         return tables
 
     def output(self, *parts: str) -> DataFrame:
         return self.spark.read.parquet(self.path(*parts))
 
 
-def upsert_history(headline: DataFrame, history_path: str) -> None:
-    """Replace the history row of the headline's as_of, leaving other dates unchanged.
-
-    The history is partitioned by as_of and written with dynamic partition
-    overwrite, so only the partition of this date is replaced.
-    """
-    (
-        headline.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of")
-        .parquet(history_path)
-    )
+def usable_sources(spark: SparkSession, data_dir: str) -> Tables:
+    """The sources without the rows that a load puts into quarantine."""
+    t = Tables(spark, data_dir)
+    return Tables(spark, data_dir, {n: t[n].filter(F.col(t[n].columns[0]).isNotNull()) for n in SOURCE_TABLES})
 
 
-def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    df = spark.read.parquet(history_path)
-    cols = ["as_of", *insights.HEADLINE_COLUMNS, "checks_passed"]
-    return df.select(F.col("as_of").cast("date").alias("as_of"), *cols[1:])
+def upsert_history(headline: DataFrame, history: Versions) -> None:
+    """Replace the history row of the headline's as_of, leaving other dates unchanged."""
+    before, after = history.current(), history.begin()
+    if before is not None:
+        others = headline.sparkSession.read.parquet(before).join(headline, "as_of", "left_anti")
+        headline = others.unionByName(headline)
+    headline.coalesce(1).write.parquet(after)  # a row per weekly run
+    history.publish(after)
 
 
 def weekly_metric_history(
     spark: SparkSession, data_dir: str, out_root: str, run_dates: list[date], cfg: ReportConfig = DEFAULT_REPORT
 ) -> DataFrame:
-    """Run the weekly report for each date in order and upsert its headline row."""
-    history_path = os.path.join(out_root, "history")
+    """Run the weekly report for each date in order and upsert its headline row.
+
+    The sources are read once for all dates, and reports that don't depend on the
+    date are computed once.
+    """
+    history = Versions(spark, os.path.join(out_root, "history"))
+    dates = sorted(set(run_dates))
+    facts = Versions(spark, os.path.join(out_root, "facts")).begin()
+    models = dict(zip(dates, ChannelModel(usable_sources(spark, data_dir), cfg).materialize_dates([cfg.at(d) for d in dates], facts)))
+    known: dict[str, DataFrame] = {}
     for d in run_dates:
-        headline = WeeklyReport(spark, data_dir, os.path.join(out_root, "runs"), cfg.at(d)).run()
-        upsert_history(headline, history_path)
-    return read_history(spark, history_path)
+        report = WeeklyReport(spark, data_dir, os.path.join(out_root, "runs"), cfg.at(d))
+        upsert_history(report.run(models[d], known), history)
+        known = known or {n: report.output("reports", n) for n in UNDATED_REPORTS}
+    return spark.read.parquet(history.current())
 
 
 def export_report_files(reports: dict[str, DataFrame], folder: str, parallelism: int = 8) -> DataFrame:
     """Write each result as JSON records and as CSV with a header under ``folder``
-    (replacing earlier files) and return the rows each holds, read back from JSON."""
+    and return the rows each holds, read back from JSON."""
     from ..sources.tables import write_result
 
     def export(item):
         name, df = item
-        write_result(df, os.path.join(folder, name, "json"), "json", replace=True)
-        write_result(df, os.path.join(folder, name, "csv"), "csv", replace=True)
+        write_result(df, os.path.join(folder, name, "json"), "json")
+        write_result(df, os.path.join(folder, name, "csv"), "csv")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(export, reports.items()))
@@ -333,15 +245,15 @@ def export_report_files(reports: dict[str, DataFrame], folder: str, parallelism:
 
 __all__ = [
     "REPORTS",
-    "RunLedger",
+    "UNDATED_REPORTS",
     "WeeklyReport",
     "check_frames",
     "derived_frames",
     "export_report_files",
-    "read_history",
     "report_frames",
     "shared_root",
     "source_load_summary",
     "upsert_history",
+    "usable_sources",
     "weekly_metric_history",
 ]

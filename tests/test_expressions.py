@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyspark.config import sunday_on_or_before
 from tallyspark.functions import exprs, metrics
 from tallyspark.functions.distributions import regularized_beta, student_t_two_sided
+from tallyspark.functions.joins import among_keys
 
 
 def one(spark, col):
@@ -111,3 +112,18 @@ def test_student_t_exact_tail():
     assert abs(student_t_two_sided(1.96, 1e6) - 0.05) < 1e-4
     assert abs(student_t_two_sided(0.0, 5) - 1.0) < 1e-12
     assert abs(regularized_beta(2.0, 3.0, 0.4) - 0.5248) < 1e-4
+
+
+@pytest.mark.parametrize("size", [0, 1, 500, 40_000])
+def test_key_filter_keeps_all_its_keys_and_few_others(spark, size):
+    keys = spark.range(0, 7 * size, 7).select(F.col("id").alias("key"))
+    rows = spark.range(0, 300_000).select(F.col("id").alias("key")).unionByName(spark.createDataFrame([(None,)], "key long"))
+    kept = rows.filter(among_keys(keys.unionByName(keys), "key"))
+    assert kept.join(keys, "key", "left_semi").count() == size
+    assert kept.count() - size < 0.05 * 300_000
+
+
+def test_key_filter_beyond_its_largest_size_still_keeps_all_keys(spark, monkeypatch):
+    monkeypatch.setattr("tallyspark.functions.joins.MAX_WORDS", 4)
+    keys = spark.range(0, 1000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"))
+    assert keys.filter(among_keys(keys, "key")).count() == 1000

@@ -61,3 +61,16 @@ def test_only_needed_columns_are_read(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     sms = [line for line in plan.splitlines() if "sms_rollup" in line and "ReadSchema" in line]
     assert sms and all("sent_message_count" not in s and "inbound" not in s for s in sms), sms
+
+
+def test_activity_of_other_users_is_dropped_before_it_is_aggregated(spark, sf0001):
+    plan = plan_of(jobs.run_treatment_lift(spark, sf0001)).splitlines()
+    filters = [line for line in plan if "Filter" in line and ("action_date" in line or "send_date" in line)]
+    assert len(filters) == 2 and all("Subquery subquery#" in line for line in filters), filters
+
+    m = jobs.channel_model(spark, sf0001)
+    users = {r["user_id"] for r in m.pop_users().collect()}
+    kept = {r["user_id"] for r in m.activity(["segment", "email", "became_wau"]).collect()}
+    everyone = {r["user_id"] for r in m.activity(["segment", "email", "became_wau"], ["segment", "email", "became_wau"]).collect()}
+    assert everyone & users <= kept
+    assert len(kept - users) < 0.1 * len(everyone - users)

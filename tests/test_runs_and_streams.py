@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.config import ReportConfig
 from tallyspark.operators import channel
 from tallyspark.operators.population import ChannelModel
-from tallyspark.plans import weekly
+from tallyspark.plans import jobs, weekly
 from tallyspark.plans.jobs import channel_model
 from tallyspark.sources import SchemaMismatch, Tables, load_sources, source_load_summary
 from tallyspark.sources.schemas import SOURCE_SCHEMAS
@@ -43,20 +43,38 @@ def test_weekly_run_resumes_after_a_stop_and_rerun_replaces(spark, sf0001, monke
             stopped.run()
     finished = report_files(stopped)
     assert finished
+    with pytest.raises(FileNotFoundError):  # nothing is read of a run that didn't end
+        weekly.WeeklyReport(spark, sf0001, out).output("headline")
     resumed = weekly.WeeklyReport(spark, sf0001, out)
-    headline = resumed.run().collect()
-    assert finished < report_files(resumed)  # finished outputs are left as they were
-    assert len(headline) == 1
-    steps = spark.read.parquet(os.path.join(resumed.folder, "_ledger", "steps"))
-    per_run = steps.groupBy("run_id", "step").count()
-    assert per_run.filter(F.col("count") > 1).count() == 0  # no step of the run was written twice
-    assert steps.select("run_id").distinct().count() == 1
+    first = resumed.run()
+    assert resumed.folder == stopped.folder
+    assert finished < report_files(resumed)  # finished outputs are left as they were, none is written twice
+    assert all(len(list(pathlib.Path(resumed.folder, "reports", n).glob("_SUCCESS"))) == 1 for n in weekly.REPORTS)
     first_counts = {n: resumed.output("reports", n).count() for n in weekly.REPORTS}
     again = weekly.WeeklyReport(spark, sf0001, out)
-    assert again.run().collect() == headline
+    headline = again.run().collect()
+    assert len(headline) == 1 and first.collect() == headline  # the first run's frame still reads its own files
+    assert again.folder != resumed.folder
     assert {n: again.output("reports", n).count() for n in weekly.REPORTS} == first_counts
-    runs = spark.read.parquet(os.path.join(again.folder, "_ledger", "runs"))
-    assert runs.filter(F.col("status") == "complete").count() == 2
+    assert weekly.WeeklyReport(spark, sf0001, out).path() == again.path()
+    assert len(list(pathlib.Path(out, "as_of=2026-04-15", "_published").glob("2*"))) == 2
+
+
+@pytest.mark.parametrize("job", ["profile_dataset", "summary_report", "kpi_health", "rank_features", "export_report_files"])
+def test_a_result_outlives_the_next_run(spark, sf0001, job):
+    run = getattr(jobs, f"run_{job}")
+    held = run(spark, sf0001)
+    again = rows_of_spark(run(spark, sf0001))
+    assert rows_of_spark(held) == again
+
+
+def test_facts_for_several_dates_equal_those_of_each_date(spark, sf0001):
+    m = channel_model(spark, sf0001)
+    dates = [ReportConfig().at(d) for d in (date(2026, 3, 25), date(2026, 4, 15))]
+    for cfg, model in zip(dates, m.materialize_dates(dates, fresh_dir())):
+        alone = channel_model(spark, sf0001, cfg)
+        for report in ("engagement_by_tier", "retention_by_behavior", "upgrade_rate", "free_to_paid"):
+            assert rows_of_spark(weekly.REPORTS[report](model)) == rows_of_spark(weekly.REPORTS[report](alone)), report
 
 
 def test_weekly_reports_equal_direct_reports(spark, sf0001):
