@@ -1,99 +1,63 @@
-"""Exact quantiles without holding a group's values in one task.
+"""Exact quantiles of groups of any size, without sorting or shuffling their values.
 
 ``exact_quantiles`` returns, per group, the quantiles interpolated at
 position (n - 1) p of the sorted values (0-based), like a sorted-list
-computation, but distributed:
+computation, but by narrowing down where they lie:
 
-1. values are counted per (group, value), so repeats collapse map-side;
-2. the counts are range-partitioned on (group, value): a group with most of
-   the rows spans many tasks;
-3. each block's total is summed per group over earlier blocks (a few rows
-   per group and block) to give every value its global rank interval;
-4. the target ranks (a few per group and probability, a bounded frame) are
-   broadcast, so each value row is matched locally without a shuffle.
+1. a histogram counts each group's values in narrow ranges; tasks count for
+   themselves, so only ranges and counts are shuffled;
+2. running totals over the ranges tell in which range each wanted value lies,
+   and its rank there; ranges of a single value are settled;
+3. only values in the remaining ranges, at most a few in ten thousand of evenly
+   spread ones, are counted one by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import among_keys
 from .shared import written
 
+# Ranges per factor of e: neighbouring values differ by less than one part in so many.
+FINENESS = 4096
 
-def exact_quantiles(
-    df: DataFrame, group: str, value: str, probabilities, partitions: int | None = None
-) -> DataFrame:
-    """(group, p, quantile) for each probability, NULL values ignored."""
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = (
-        df.filter(F.col(value).isNotNull())
-        .groupBy(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    # Written, so that all branches below read the same blocks.
-    ranged = written(counts.repartitionByRange(n_parts, "_g", "_v").withColumn("_pid", F.spark_partition_id()), "quantiles")
-    blocks = ranged.groupBy("_pid", "_g").agg(F.sum("_c").alias("_bc"))
-    earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        F.col("_pid").alias("_opid"), F.col("_g").alias("_og"), F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_off")
-    )
-    local = ranged.withColumn(
-        "_cum",
-        F.sum("_c").over(
-            Window.partitionBy("_pid", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    # A NULL group is a group: keys compare NULL-safe.
-    spans = local.join(offsets, (F.col("_pid") == F.col("_opid")) & F.col("_g").eqNullSafe(F.col("_og"))).select(
-        "_pid", "_g", "_v", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_start"), (F.col("_off") + F.col("_cum")).alias("_end")
-    )
-    sizes = blocks.groupBy("_g").agg(F.sum("_bc").alias("_n"))
-    pos = (F.col("_n") - 1).cast("double") * F.col("_p")
-    targets = sizes.select(
-        "_g", F.explode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("_p"), "_n"
-    ).select(
-        "_g",
-        "_p",
-        F.floor(pos).cast("long").alias("_lo"),
-        F.ceil(pos).cast("long").alias("_hi"),
-        (pos - F.floor(pos)).alias("_frac"),
-    )
-    ranks = targets.select(F.col("_g").alias("_tg"), "_p", F.col("_lo").alias("_r"), F.lit("lo").alias("_side")).unionByName(
-        targets.select(F.col("_g").alias("_tg"), "_p", F.col("_hi").alias("_r"), F.lit("hi").alias("_side"))
-    )
-    # Give every target rank the block that holds it: block starts and target
-    # ranks of a group (a few rows each) are merged in rank order and each
-    # target takes the last block start at or before it.
-    starts = offsets.select(
-        F.col("_og").alias("_tg"), F.lit(None).cast("double").alias("_p"), F.col("_off").alias("_r"),
-        F.lit(None).cast("string").alias("_side"), F.col("_opid").alias("_bpid"),
-    )
-    merged = ranks.withColumn("_bpid", F.lit(None).cast("int")).unionByName(starts)
-    in_order = Window.partitionBy("_tg").orderBy(F.col("_r"), F.col("_side").isNotNull()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    assigned = merged.withColumn("_tpid", F.last("_bpid", ignorenulls=True).over(in_order)).filter(
-        F.col("_side").isNotNull()
-    ).drop("_bpid")
-    # One row per group, probability and side: bounded by the number of groups.
-    # The block id is an equi-key, so the match is a broadcast hash join.
-    hits = spans.join(
-        F.broadcast(assigned),
-        (F.col("_pid") == F.col("_tpid"))
-        & F.col("_g").eqNullSafe(F.col("_tg"))
-        & (F.col("_start") <= F.col("_r"))
-        & (F.col("_r") < F.col("_end")),
-    ).select(F.col("_tg").alias("_g"), "_p", "_side", "_v")
-    picked = hits.groupBy("_g", "_p").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi"),
+
+def value_range(value: Column) -> Column:
+    """Number of the range that a double lies in; never smaller for a larger value. NaN is the largest."""
+    size = F.floor(F.least(F.ln(F.abs(value)), F.lit(710.0)) * FINENESS).cast("long") + 800 * FINENESS
+    return F.when(F.isnan(value), F.lit(2000 * FINENESS)).when(value > 0, size).when(value < 0, -size).otherwise(0).cast("long")
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, probabilities) -> DataFrame:
+    """(group, p, quantile) for each probability; NULL values are ignored, and a NULL group is a group."""
+    number = F.col(value).cast("double")
+    rows = df.filter(F.col(value).isNotNull()).select(F.col(group).alias("g"), number.alias("v"), value_range(number).alias("range"))
+    rows = rows.withColumn("place", F.xxhash64("g", "range"))
+    histogram = written(rows.groupBy("g", "range", "place").agg(F.count("v").alias("n"), F.min("v").alias("least"), F.max("v").alias("most")), "histogram")
+    in_group = Window.partitionBy("g")
+    # The values wanted of each group: those at the ranks on either side of each position.
+    position = (F.col("total") - 1).cast("double") * F.col("p")
+    ranges = histogram.withColumns({"end": F.sum("n").over(in_group.orderBy("range")), "total": F.sum("n").over(in_group)})
+    wanted = (
+        ranges.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probabilities])))
+        .withColumn("upper", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("rank", F.when(F.col("upper"), F.ceil(position)).otherwise(F.floor(position)) - (F.col("end") - F.col("n")))
+        .filter((F.col("rank") >= 0) & (F.col("rank") < F.col("n")))
+        .select("g", "range", "place", "p", "upper", "rank", "least", "most", (position - F.floor(position)).alias("part"))
     )
-    fracs = targets.select(F.col("_g").alias("_fg"), F.col("_p").alias("_fp"), "_frac")
-    out = picked.join(fracs, F.col("_g").eqNullSafe(F.col("_fg")) & (F.col("_p") == F.col("_fp")))
-    q = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    return out.select(F.col("_g").alias(group), F.col("_p").alias("p"), q.alias("quantile"))
+    found = wanted.filter("least = most").select("g", "p", "upper", "part", F.col("least").alias("v"))
+    open_ = wanted.filter("least < most")
+    if not open_.isEmpty():
+        counts = rows.filter(among_keys(open_, "place")).groupBy("place", "g", "range", "v").agg(F.count("*").alias("n"))
+        placed = counts.withColumn("end", F.sum("n").over(Window.partitionBy("place", "g", "range").orderBy("v"))).alias("a")
+        same = (F.col("a.place") == F.col("b.place")) & F.col("a.g").eqNullSafe(F.col("b.g")) & (F.col("a.range") == F.col("b.range"))
+        there = (F.col("rank") >= F.col("end") - F.col("n")) & (F.col("rank") < F.col("end"))
+        found = found.unionByName(placed.join(open_.alias("b"), same & there).select("b.g", "p", "upper", "part", "a.v"))
+    lower, upper = (F.max(F.when(F.col("upper") == side, F.col("v"))) for side in (False, True))
+    between = F.when(lower == upper, lower).otherwise(lower + F.max("part") * (upper - lower))
+    return found.groupBy(F.col("g").alias(group), "p").agg(between.alias("quantile"))
 
 
 def quantile_columns(quantiles: DataFrame, group: str, names: dict[float, str]) -> DataFrame:

@@ -73,7 +73,11 @@ def feature_quality(df: DataFrame, features: list[str]) -> DataFrame:
 
 def feature_correlation(df: DataFrame, features: list[str], target: str, min_pairs: int = 5) -> DataFrame:
     """|Pearson r| of each numeric feature with the target over complete pairs;
-    0 when either side is constant; omitted with ``min_pairs`` or fewer pairs."""
+    0 when either side is constant; omitted with ``min_pairs`` or fewer pairs.
+
+    Without a numeric target there is no correlation: more than 80% of all rows
+    must hold a number there.
+    """
     long = text_long(df, features)
     numeric = feature_types(long).filter(F.col("data_type") == "numeric").select("feature")
     rows = df.select(
@@ -82,17 +86,18 @@ def feature_correlation(df: DataFrame, features: list[str], target: str, min_pai
             F.array(*[F.struct(F.lit(f).alias("feature"), parse_number(f).alias("_x")) for f in features])
         ).alias("_p"),
     ).select("_y", "_p.feature", "_p._x")
-    pairs = rows.filter(F.col("_x").isNotNull() & F.col("_y").isNotNull()).join(
-        F.broadcast(numeric), "feature", "left_semi"
-    )
-    agg = pairs.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("_n"),
+    both = F.col("_x").isNotNull() & F.col("_y").isNotNull()
+    # One row per feature: bounded by the table's width.
+    agg = rows.join(F.broadcast(numeric), "feature", "left_semi").groupBy("feature").agg(
+        F.count("_y").alias("_targets"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(both).alias("_n"),
         F.covar_samp("_x", "_y").alias("_cov"),
-        F.stddev_samp("_x").alias("_sx"),
-        F.stddev_samp("_y").alias("_sy"),
+        F.stddev_samp(F.when(both, F.col("_x"))).alias("_sx"),
+        F.stddev_samp(F.when(both, F.col("_y"))).alias("_sy"),
     )
     corr = F.coalesce(F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")), F.lit(0.0))
-    return agg.filter(F.col("_n") > min_pairs).select(
+    return agg.filter((F.col("_n") > min_pairs) & (F.col("_targets") > 0.8 * F.col("_rows"))).select(
         "feature", round_half_up(F.abs(corr), 4).alias("abs_correlation")
     )
 
@@ -137,6 +142,16 @@ def binned_values(df: DataFrame, key: str, numeric: list[str], categorical: list
     return b.unionByName(cats)
 
 
+def binned_table(df: DataFrame, numeric: list[str], categorical: list[str], bins: int = 10) -> DataFrame:
+    """The columns as categories: numeric ones as bin labels, the others as text with NULL kept."""
+    ends = [F.struct(F.min(parse_number(c)).alias("lo"), F.max(parse_number(c)).alias("hi")).alias(c) for c in numeric]
+    edges = df.agg(F.struct(*ends)).scalar() if numeric else None
+    return df.select(
+        *[_bin_label(parse_number(c), edges[c]["lo"], edges[c]["hi"], bins).alias(c) for c in numeric],
+        *[F.col(c).cast("string").alias(c) for c in categorical],
+    )
+
+
 def _entropy_of_counts(counts: DataFrame, group: str) -> DataFrame:
     """Entropy per group from (group, value, n) counts.
 
@@ -160,29 +175,28 @@ def column_entropy(values: DataFrame) -> DataFrame:
     return h.select(F.col("feature").alias("column_name"), round_half_up("entropy", 4).alias("entropy"))
 
 
-def mutual_information(values: DataFrame, key: str, target_feature: str = "target") -> DataFrame:
-    """MI in bits of each feature with the target, and MI / H(target) capped at 1
+def mutual_information(table: DataFrame, target: str = "target") -> DataFrame:
+    """MI in bits of each other column with the target, and MI / H(target) capped at 1
     (0 when the target's entropy is 0).
 
-    Joint counts per (feature, value, target value) are joined to the
-    marginals and totals by key (NULL values are categories), with no window
-    over a whole feature.
+    ``table`` holds categories, as ``binned_table`` gives them; NULL is one. All
+    contingency tables are counted in one pass over its rows, and everything else
+    follows from these counts, with no window over a whole feature.
     """
-    tgt = values.filter(F.col("feature") == target_feature).select(key, F.col("value").alias("_t"))
-    feats = values.filter(F.col("feature") != target_feature)
-    joint = feats.join(tgt, key).groupBy("feature", "value", "_t").agg(F.count(F.lit(1)).alias("n"))
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in table.columns if c != target])
+    joint = written(
+        table.select(F.col(target).alias("_t"), F.inline(cells)).groupBy("feature", "value", "_t").agg(F.count(F.lit(1)).alias("n")), "contingency"
+    )
     pf = joint.groupBy("feature", "value").agg(F.sum("n").alias("_nf"))
     pt = joint.groupBy("feature", "_t").agg(F.sum("n").alias("_nt"))
-    totals = joint.groupBy("feature").agg(F.sum("n").alias("_n"))
-    j = join_null_safe(join_null_safe(join_null_safe(joint, pf, ["feature", "value"]), pt, ["feature", "_t"]), totals, ["feature"])
+    # Every row has a value of the target, so these are the target's counts for any feature.
+    share = F.col("_nt") / F.col("_n")
+    totals = pt.groupBy("feature").agg(F.sum("_nt").alias("_n"))
+    entropy = pt.join(totals, "feature").groupBy("feature").agg(F.sum(-share * F.log2(share)).alias("_ht"))
+    j = join_null_safe(join_null_safe(joint, pf, ["feature", "value"]), pt, ["feature", "_t"]).join(totals, "feature")
     term = F.col("n") / F.col("_n") * F.log2(F.col("n") * F.col("_n") / (F.col("_nf") * F.col("_nt")))
-    mi = j.groupBy("feature").agg(F.sum(term).alias("mi"))
-    counts = tgt.groupBy("_t").agg(F.count(F.lit(1)).alias("n"))
-    # The target's entropy from scalar subqueries (its total, then the sum),
-    # inlined as constants.
-    n_all = counts.agg(F.sum("n")).scalar()
-    ht = counts.agg(F.sum(-(F.col("n") / n_all) * F.log2(F.col("n") / n_all))).scalar()
-    norm = F.when(ht > 0, F.least(F.lit(1.0), F.col("mi") / ht)).otherwise(F.lit(0.0))
+    mi = j.groupBy("feature").agg(F.sum(term).alias("mi")).join(entropy, "feature")
+    norm = F.when(F.col("_ht") > 0, F.least(F.lit(1.0), F.col("mi") / F.col("_ht"))).otherwise(F.lit(0.0))
     return mi.select("feature", round_half_up("mi", 4).alias("mi"), round_half_up(norm, 4).alias("normalized_mi"))
 
 

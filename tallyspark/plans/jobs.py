@@ -607,17 +607,17 @@ def run_column_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.mutual_information(_binned(spark, data_dir), "user_id")
+    rows = written(conversion_features_text(spark, data_dir).drop("user_id"), "features")
+    return features.mutual_information(features.binned_table(rows, [*NUMERIC_FEATURES, "target"], list(CATEGORICAL_FEATURES)))
 
 
 def run_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the conversion features; the ranked features with their components
     are written as JSON records."""
-    rows = conversion_features_text(spark, data_dir)
+    rows = written(conversion_features_text(spark, data_dir), "features")
     q = features.feature_quality(rows, list(ALL_FEATURES))
     c = features.feature_correlation(rows, list(NUMERIC_FEATURES), "target")
-    binned = features.binned_values(rows, "user_id", list(NUMERIC_FEATURES) + ["target"], list(CATEGORICAL_FEATURES))
-    mi = features.mutual_information(binned, "user_id")
+    mi = features.mutual_information(features.binned_table(rows, [*NUMERIC_FEATURES, "target"], list(CATEGORICAL_FEATURES)))
     ranked = features.rank_features(q, c, mi)
     with new_version(spark, data_dir, "feature_ranking", "conversion") as save:
         return save("ranked", ranked).select("feature", "data_type", "composite_score", "rank")
@@ -640,8 +640,8 @@ def run_plan_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [*counts, *PLAN_PROFILE]
     quality_of = written(features.feature_quality(rows, names), "feature-quality")
     correlation = features.feature_correlation(rows, list(counts), "target")
-    binned = features.binned_values(rows, "user_id", list(counts), [*PLAN_PROFILE, "target"])
-    information = written(features.mutual_information(binned, "user_id"), "feature-information")
+    binned = features.binned_table(rows, list(counts), [*PLAN_PROFILE, "target"])
+    information = written(features.mutual_information(binned), "feature-information")
     ranked = [
         features.rank_features(quality_of, correlation, information, method, PLAN_FEATURES_KEPT).select(
             F.lit(method).alias("method"), "rank", "feature", "data_type", "composite_score"

@@ -67,7 +67,7 @@ def test_correlation_and_information_by_hand(spark, frame):
 
     assert ent["x"] == pytest.approx(round(h(bins), 4))
     assert ent["plan"] == pytest.approx(round(h([r[3] for r in rows]), 4))
-    mi = {r["feature"]: r for r in features.mutual_information(values, "user_id").collect()}
+    mi = {r["feature"]: r for r in features.mutual_information(features.binned_table(frame, ["x", "target"], ["plan"])).collect()}
     joint = Counter(zip(bins, ybins))
     px, py = Counter(bins), Counter(ybins)
     n = len(bins)
@@ -173,7 +173,15 @@ def test_export_job_writes_readable_files(spark, sf0001):
     assert len(counts) == 23
     m = jobs.channel_model(spark, sf0001)
     assert counts["daily_connections"] == jobs.channel.daily_connections(m).count()
-    root = jobs.output_root(spark, "exports", sf0001)
-    csv = spark.read.option("header", True).csv(os.path.join(root, "as_of=2026-04-15", "churn_timing", "csv"))
+    root = jobs.Versions(spark, os.path.join(jobs.output_root(spark, "exports", sf0001), "as_of=2026-04-15")).current()
+    csv = spark.read.option("header", True).csv(os.path.join(root, "churn_timing", "csv"))
     assert csv.count() == counts["churn_timing"]
     assert all(isinstance(v, (str, type(None))) for v in csv.first().asDict().values())
+
+
+def test_no_correlation_with_a_target_that_is_mostly_text(spark):
+    # Of ten rows, eight targets are numbers: not more than 80%.
+    rows = [(str(i), str(i * i) if i < 8 else "none") for i in range(10)]
+    frame = spark.createDataFrame(rows, "x string, target string")
+    assert features.feature_correlation(frame, ["x"], "target").count() == 0
+    assert features.feature_correlation(frame.filter("x < 9"), ["x"], "target").count() == 1

@@ -107,7 +107,7 @@ def _ranking(spark, rows):
     numeric = ["seg_actions", "delivered", "journeys"]
     q = fx.feature_quality(rows, ["plan", *numeric, "country"])
     c = fx.feature_correlation(rows, numeric, "target")
-    mi = fx.mutual_information(fx.binned_values(rows, "user_id", numeric + ["target"], ["plan", "country"]), "user_id")
+    mi = fx.mutual_information(fx.binned_table(rows, numeric + ["target"], ["plan", "country"]))
     return rows_of_spark(fx.rank_features(q, c, mi))
 
 

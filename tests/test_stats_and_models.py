@@ -161,7 +161,7 @@ def test_exact_quantiles_match_numpy_with_a_dominant_group(spark):
     rows += [("small", v) for v in (3.0, 1.0, 2.0, 10.0)]
     rows += [("one", 7.0), ("nulls", None), (None, 4.0), (None, 6.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "g", "v", [0.0, 0.25, 0.5, 0.75, 1.0], partitions=7).collect()}
+    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "g", "v", [0.0, 0.25, 0.5, 0.75, 1.0]).collect()}
     for g in ("big", "small", "one", None):
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
         for p in (0.0, 0.25, 0.5, 0.75, 1.0):
