@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from .joins import among_keys
 from .shared import written
 
+# So many ranges are sent to all tasks; more are looked up by a filter.
+SENT_RANGES = 10_000
 # Ranges per factor of e: neighbouring values differ by less than one part in so many.
 FINENESS = 4096
 
@@ -49,8 +51,10 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probabilities) -> Dat
     )
     found = wanted.filter("least = most").select("g", "p", "upper", "part", F.col("least").alias("v"))
     open_ = wanted.filter("least < most")
-    if not open_.isEmpty():
-        counts = rows.filter(among_keys(open_, "place")).groupBy("place", "g", "range", "v").agg(F.count("*").alias("n"))
+    if still_open := open_.count():
+        few = still_open <= SENT_RANGES
+        near = rows.join(F.broadcast(open_.select("place").distinct()), "place", "left_semi") if few else rows.filter(among_keys(open_, "place"))
+        counts = near.groupBy("place", "g", "range", "v").agg(F.count("*").alias("n"))
         placed = counts.withColumn("end", F.sum("n").over(Window.partitionBy("place", "g", "range").orderBy("v"))).alias("a")
         same = (F.col("a.place") == F.col("b.place")) & F.col("a.g").eqNullSafe(F.col("b.g")) & (F.col("a.range") == F.col("b.range"))
         there = (F.col("rank") >= F.col("end") - F.col("n")) & (F.col("rank") < F.col("end"))

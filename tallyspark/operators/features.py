@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.shared import written
 from ..functions.exprs import parse_number, round_half_up
 from ..functions.joins import join_null_safe
-from .profile import infer_column_types, text_long
+from .profile import column_statistics, infer_column_types, text_long
 
 # Weights of the composite feature score.
 SCORE_WEIGHTS = {"completeness": 0.15, "variability": 0.20, "abs_correlation": 0.35, "normalized_mi": 0.30}
@@ -25,7 +25,7 @@ SCORE_WEIGHTS = {"completeness": 0.15, "variability": 0.20, "abs_correlation": 0
 
 def feature_types(long: DataFrame) -> DataFrame:
     """numeric or categorical per feature, by the share of values that parse."""
-    t = infer_column_types(long)
+    t = infer_column_types(column_statistics(long))
     return t.select(
         F.col("column_name").alias("feature"),
         F.when(F.col("data_type") == "numeric", "numeric").otherwise("categorical").alias("data_type"),

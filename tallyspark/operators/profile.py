@@ -9,11 +9,14 @@ matter how many columns the table has.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import is_blank, parse_number, pct, round_half_up
 from ..functions.quantiles import exact_quantiles, quantile_columns
+from ..functions.shared import written
 from ..sources.tables import read_as_text
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -32,15 +35,35 @@ def text_long(df: DataFrame, columns=None) -> DataFrame:
     )
 
 
-def infer_column_types(long: DataFrame, threshold: float = 0.8) -> DataFrame:
+def column_statistics(long: DataFrame) -> DataFrame:
+    """All statistics of each column that tasks can merge, from one pass: counts of
+    rows, blanks and numbers, the numbers' moments, and lengths of text."""
+    filled = ~F.col("blank")
+    length = F.when(filled, F.length("value"))
+    return long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if("blank").alias("null_count"),
+        F.count_if(filled & F.col("number").isNotNull()).alias("parsed"),
+        F.min("number").alias("min"),
+        F.max("number").alias("max"),
+        F.sum("number").alias("sum"),
+        F.avg("number").alias("mean"),
+        F.stddev_samp("number").alias("deviation"),
+        F.count("number").alias("numbers"),
+        F.min(length).cast("long").alias("min_length"),
+        F.max(length).cast("long").alias("max_length"),
+        F.avg(length).alias("avg_length"),
+    )
+
+
+def infer_column_types(statistics: DataFrame, threshold: float = 0.8) -> DataFrame:
     """numeric when parsed values exceed ``threshold`` x non-blank values (and at
     least one parses), else text. All rows count."""
-    agg = long.groupBy("column_name").agg(
-        F.count_if(~F.col("blank")).alias("non_blank"),
-        F.count_if(~F.col("blank") & F.col("number").isNotNull()).alias("parsed"),
+    non_blank = F.col("total_rows") - F.col("null_count")
+    numeric = (F.col("parsed") > non_blank * threshold) & (F.col("parsed") > 0)
+    return statistics.select(
+        "column_name", non_blank.alias("non_blank"), "parsed", F.when(numeric, "numeric").otherwise("text").alias("data_type")
     )
-    numeric = (F.col("parsed") > F.col("non_blank") * threshold) & (F.col("parsed") > 0)
-    return agg.withColumn("data_type", F.when(numeric, "numeric").otherwise("text"))
 
 
 def value_counts(long: DataFrame) -> DataFrame:
@@ -52,14 +75,10 @@ def value_counts(long: DataFrame) -> DataFrame:
     )
 
 
-def profile_completeness(long: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def profile_completeness(statistics: DataFrame, counts: DataFrame) -> DataFrame:
     """Rows, blanks, distinct non-blank values and their shares of all rows."""
-    counts = counts if counts is not None else value_counts(long)
-    base = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("total_rows"), F.count_if("blank").alias("null_count")
-    )
     uniques = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_values"))
-    j = base.join(uniques, "column_name", "left").withColumn(
+    j = statistics.select("column_name", "total_rows", "null_count").join(uniques, "column_name", "left").withColumn(
         "unique_values", F.coalesce(F.col("unique_values"), F.lit(0)).cast("long")
     )
     return j.select(
@@ -79,29 +98,23 @@ def numeric_values(long: DataFrame, types: DataFrame) -> DataFrame:
     return long.filter(F.col("number").isNotNull()).join(F.broadcast(numeric_cols), "column_name", "left_semi")
 
 
-def profile_numeric(nums: DataFrame) -> DataFrame:
+def profile_numeric(statistics: DataFrame, types: DataFrame, nums: DataFrame) -> DataFrame:
     """min, max (unrounded); mean, median, sample std (0 below two values) and
     quartiles interpolated at (n - 1) p, rounded to 4 places. Quantiles are
     exact and distributed (``exact_quantiles``)."""
-    agg = nums.groupBy("column_name").agg(
-        F.min("number").alias("min"),
-        F.max("number").alias("max"),
-        F.avg("number").alias("mean"),
-        F.count("number").alias("_n"),
-        F.stddev_samp("number").alias("_sd"),
-    )
+    numeric = statistics.join(types.filter("data_type = 'numeric'").select("column_name"), "column_name", "left_semi")
     q = quantile_columns(
         exact_quantiles(nums, "column_name", "number", QUARTILES),
         "column_name",
         {0.25: "_q25", 0.5: "_q50", 0.75: "_q75"},
     )
-    return agg.join(q, "column_name", "left").select(
+    return numeric.join(q, "column_name", "left").select(
         "column_name",
         "min",
         "max",
         round_half_up("mean", 4).alias("mean"),
         round_half_up("_q50", 4).alias("median"),
-        round_half_up(F.when(F.col("_n") >= 2, F.col("_sd")).otherwise(F.lit(0.0)), 4).alias("std_dev"),
+        round_half_up(F.when(F.col("numbers") >= 2, F.col("deviation")).otherwise(F.lit(0.0)), 4).alias("std_dev"),
         round_half_up("_q25", 4).alias("q25"),
         round_half_up("_q75", 4).alias("q75"),
     )
@@ -123,14 +136,11 @@ def iqr_outliers(nums: DataFrame, stats: DataFrame, k: float = 1.5) -> DataFrame
     return agg.select("column_name", "outlier_count", pct("outlier_count", "_n", 2).alias("outlier_pct"))
 
 
-def profile_text(long: DataFrame, types: DataFrame) -> DataFrame:
+def profile_text(statistics: DataFrame, types: DataFrame) -> DataFrame:
     """min, max and mean length (code points, untrimmed) of non-blank text values."""
-    text_cols = types.filter(F.col("data_type") == "text").select("column_name")
-    vals = long.filter(~F.col("blank")).join(F.broadcast(text_cols), "column_name", "left_semi")
-    return vals.groupBy("column_name").agg(
-        F.min(F.length("value")).cast("long").alias("min_length"),
-        F.max(F.length("value")).cast("long").alias("max_length"),
-        round_half_up(F.avg(F.length("value")), 1).alias("avg_length"),
+    text = types.filter("data_type = 'text' AND non_blank > 0").select("column_name")
+    return statistics.join(text, "column_name", "left_semi").select(
+        "column_name", "min_length", "max_length", round_half_up("avg_length", 1).alias("avg_length")
     )
 
 
@@ -189,28 +199,65 @@ def quality_flags(completeness: DataFrame, types: DataFrame, outliers: DataFrame
 
 
 class Profile:
-    """The per-column profile of a table and its dataset totals."""
+    """The per-column profile of a table and its dataset totals.
+
+    Each part is computed when it is first asked for, from the column statistics
+    and value counts that the parts share.
+    """
 
     def __init__(self, df: DataFrame, columns=None, top_n: int = 5):
         self.columns = list(columns or df.columns)
         self.long = text_long(df, self.columns)
-        self.types = infer_column_types(self.long)
-        self.counts = value_counts(self.long)
-        self.completeness = profile_completeness(self.long, self.counts)
-        self.nums = numeric_values(self.long, self.types)
-        self.numeric = profile_numeric(self.nums)
-        self.outliers = iqr_outliers(self.nums, self.numeric)
-        self.text = profile_text(self.long, self.types)
-        self.top = top_values(self.counts, self.types, top_n)
-        self.flags = quality_flags(self.completeness, self.types, self.outliers)
+        self.top_n = top_n
+
+    @cached_property
+    def statistics(self) -> DataFrame:
+        return written(column_statistics(self.long), "column-statistics")
+
+    @cached_property
+    def types(self) -> DataFrame:
+        return infer_column_types(self.statistics)
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        return value_counts(self.long)
+
+    @cached_property
+    def completeness(self) -> DataFrame:
+        return profile_completeness(self.statistics, self.counts)
+
+    @cached_property
+    def nums(self) -> DataFrame:
+        return numeric_values(self.long, self.types)
+
+    @cached_property
+    def numeric(self) -> DataFrame:
+        return written(profile_numeric(self.statistics, self.types, self.nums), "numeric-profile")
+
+    @cached_property
+    def outliers(self) -> DataFrame:
+        return iqr_outliers(self.nums, self.numeric)
+
+    @cached_property
+    def text(self) -> DataFrame:
+        return profile_text(self.statistics, self.types)
+
+    @cached_property
+    def top(self) -> DataFrame:
+        return top_values(self.counts, self.types, self.top_n)
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        return quality_flags(self.completeness, self.types, self.outliers)
 
     def columns_profile(self) -> DataFrame:
         """One row per column joining every statistic (top values as an array)."""
         tops = self.top.groupBy("column_name").agg(
             F.sort_array(F.collect_list(F.struct("rank", "value", "count"))).alias("top_values")
         )
+        completeness, outliers = (written(part, "profile-part") for part in (self.completeness, self.outliers))
         j = self.types
-        for part in (self.completeness, self.numeric, self.outliers, self.text, tops, self.flags):
+        for part in (completeness, self.numeric, outliers, self.text, tops, quality_flags(completeness, self.types, outliers)):
             j = j.join(part, "column_name", "left")
         return j
 
@@ -268,27 +315,25 @@ class SummaryReport:
         self.df = read_as_text(df)
         self.by = by
         self.long = text_long(self.df)
-        self.types = infer_column_types(self.long)
-        self.nums = numeric_values(self.long, self.types)
+
+    @cached_property
+    def statistics(self) -> DataFrame:
+        return written(column_statistics(self.long), "column-statistics")
+
+    @cached_property
+    def types(self) -> DataFrame:
+        return infer_column_types(self.statistics)
 
     def numeric_columns(self) -> DataFrame:
         return self.types.filter(F.col("data_type") == "numeric").select("column_name")
 
     def numeric_summary(self) -> DataFrame:
         """count, sum, mean, median (middle or mean of two), min, max; 2 places."""
-        agg = self.nums.groupBy("column_name").agg(
-            F.count("number").alias("count"),
-            F.sum("number").alias("sum"),
-            F.avg("number").alias("mean"),
-            F.min("number").alias("min"),
-            F.max("number").alias("max"),
-        )
-        medians = quantile_columns(
-            exact_quantiles(self.nums, "column_name", "number", [0.5]), "column_name", {0.5: "median"}
-        )
-        return agg.join(medians, "column_name", "left").select(
+        nums = numeric_values(self.long, self.types)
+        medians = quantile_columns(exact_quantiles(nums, "column_name", "number", [0.5]), "column_name", {0.5: "median"})
+        return self.statistics.join(self.numeric_columns(), "column_name", "left_semi").join(medians, "column_name", "left").select(
             "column_name",
-            "count",
+            F.col("numbers").alias("count"),
             *[round_half_up(c, 2).alias(c) for c in ("sum", "mean", "median", "min", "max")],
         )
 

@@ -51,9 +51,12 @@ def test_quantiles_of_values_far_apart_and_special_values(spark):
 def test_few_values_are_shuffled_for_exact_quantiles(spark, monkeypatch):
     kept = []
     real = quantiles.among_keys
+    monkeypatch.setattr(quantiles, "SENT_RANGES", 0)
     monkeypatch.setattr(quantiles, "among_keys", lambda keys, key: kept.append(real(keys, key)) or kept[-1])
     df = spark.range(400_000).select(F.lit("a").alias("g"), F.exp(F.rand(3) * 20 - 10).alias("v"))
-    exact_quantiles(df, "g", "v", [0.5]).collect()
+    by_filter = exact_quantiles(df, "g", "v", [0.5]).collect()
+    monkeypatch.setattr(quantiles, "SENT_RANGES", 10)
+    assert exact_quantiles(df, "g", "v", [0.5]).collect() == by_filter
     number = F.col("v")
     rows = df.withColumn("place", F.xxhash64("g", quantiles.value_range(number)))
     assert 0 < rows.filter(kept[0]).count() < 0.05 * 400_000
