@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.shared import written
+from .column_names import keeps_columns
 from .shingles import shingle_hashes, text_parts, word_hashes
 
 SHINGLE_WORDS = 5
@@ -173,6 +174,7 @@ def find_benchmark_items(documents: DataFrame, key: str, text: str, benchmark: D
     return reduce(DataFrame.unionByName, results) if results else spark.createDataFrame([], schema)
 
 
+@keeps_columns
 def drop_contaminated(documents: DataFrame, text: str, benchmark: DataFrame, item: str, item_text: str) -> DataFrame:
     """``documents`` without the rows that hold a benchmark item; each row is judged by its own text."""
     rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "documents")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .column_names import keeps_columns
 from .numbering import numbered
 
 
@@ -49,6 +50,7 @@ def shard_of(key: Column, shards: int) -> Column:
     return place(key)
 
 
+@keeps_columns
 def shard_rows(frame: DataFrame, keys: list[str], shards: int) -> DataFrame:
     """Every row of ``frame`` with its ``shard``, its ``slot`` in that shard and
     ``grown_shard``, its shard if there were one more.

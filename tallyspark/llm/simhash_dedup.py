@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.shared import written
+from .column_names import keeps_columns
 from .components import components
 
 SEED = 42
@@ -278,6 +279,7 @@ def simhash_groups(documents: DataFrame, key: str, text: str, shingle_words: int
     )
 
 
+@keeps_columns
 def keep_one_per_group(documents: DataFrame, key: str, text: str, shingle_words: int, distance: int) -> DataFrame:
     """``documents`` with one row of each group of ``simhash_groups``: that of the smallest key.
 

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .column_names import keeps_columns
+
 # Labelled rows that are learned from, of each label: those of the smallest
 # hashes of their keys. Both bound the index that every task holds.
 MAX_TOXIC, MAX_OTHER = 4000, 8000
@@ -149,6 +151,7 @@ class ExampleIndex:
         return float(score), evidence
 
 
+@keeps_columns
 def score_toxicity(documents: DataFrame, key: str, text: str, labelled: DataFrame, toxic: str, text_of: DataFrame | None = None) -> DataFrame:
     """``documents`` with ``score``, 0 to 1, and ``evidence`` for being toxic.
 
@@ -184,6 +187,7 @@ def score_toxicity(documents: DataFrame, key: str, text: str, labelled: DataFram
             )
 
     kind = usable.schema["_key"].dataType.simpleString()
+    key_type = usable.select("_key").limit(0).toArrow().schema.field(0).type
     rows = (
         examples.select("_key", "_words", "_toxic")
         .mapInArrow(reduced, f"_key {kind}, _toxic boolean, names array<string>, counts array<int>")
@@ -197,9 +201,9 @@ def score_toxicity(documents: DataFrame, key: str, text: str, labelled: DataFram
     weight /= weight.min() if len(weight) else 1.0
     index = ExampleIndex(names, [r["_key"] for r in rows], [Counter(dict(zip(r["names"], r["counts"]))) for r in rows], is_toxic.astype(float), weight)
     sent = spark.sparkContext.broadcast(index)
-    found = pa.struct([("example", pa.from_numpy_dtype(np.int64)), ("similarity", pa.float64()), ("toxic", pa.bool_())])
+    found = pa.struct([("example", key_type), ("similarity", pa.float64()), ("toxic", pa.bool_())])
 
-    @F.arrow_udf("score double, evidence array<struct<example: long, similarity: double, toxic: boolean>>")
+    @F.arrow_udf(f"score double, evidence array<struct<example: {kind}, similarity: double, toxic: boolean>>")
     def scored(texts: pa.Array) -> pa.Array:
         results = [sent.value.score(t) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays(

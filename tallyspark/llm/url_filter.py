@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .column_names import keeps_columns
+
 # Largest Bloom filter sent to the executors. A longer list makes more keys
 # pass by chance, which the exact join removes.
 MAX_FILTER_BYTES = 64 << 20
@@ -74,6 +76,7 @@ def bloom_words(keys: DataFrame, entries: int) -> np.ndarray:
     return words
 
 
+@keeps_columns
 def judge_urls(pages: DataFrame, url: str, listed: DataFrame, otherwise: str = "allow") -> DataFrame:
     """Every row of ``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
