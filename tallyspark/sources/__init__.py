@@ -1,5 +1,6 @@
 """Source tables: declared schemas, loaders and result writers."""
 
+from .delimited import read_csv
 from .schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from .tables import (
     SchemaMismatch,
@@ -8,7 +9,6 @@ from .tables import (
     load_sources,
     load_table,
     read_as_text,
-    read_csv,
     read_json,
     source_load_summary,
     write_result,

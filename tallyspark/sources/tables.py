@@ -185,19 +185,6 @@ def load_sources(
     return Tables(spark, data_dir, loaded), source_load_summary(raw)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with a header row; every value is read as a string."""
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any storage that Spark reads."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

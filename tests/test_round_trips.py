@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.operators import kpi, profile
 from tallyspark.sources import Tables, read_as_text, read_csv, read_json, write_result
@@ -140,3 +143,29 @@ def test_summary_report_from_text_exports_is_the_same(spark, sf0001):
     expected = report(orders)
     assert report(read_csv(spark, os.path.join(folder, "csv"))) == expected
     assert report(read_json(spark, path)) == expected
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_many_tasks_read_a_csv_file_with_line_breaks_in_values(spark, ending):
+    pick = random.Random(1)
+    values = [" a\\b ", '"q"', "x\r\ny", "\n\n", "é,ü", "", "plain", '\\"', "l\n" * 9, "z\n" * 3000]
+    rows = [(i, pick.choice(values[:9] if i % 50 else values), pick.choice(values[:9])) for i in range(800)]
+    path = os.path.join(fresh_dir(), "delivery.csv")
+    with open(path, "w", newline="") as f:
+        f.write(f'"number","the, text",more{ending}')
+        for i, a, b in rows:
+            cells = [f'"{v.replace(chr(34), chr(34) * 2)}"' for v in (a, b)][: 1 if i % 9 == 0 else 2]
+            f.write(",".join([str(i), *cells]) + ending)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k, v in zip(before, ("2000", "0")):
+            spark.conf.set(k, v)
+        text = read_csv(spark, path)
+        assert text.columns == ["number", "the, text", "more"] and text.rdd.getNumPartitions() > 5
+        typed = read_csv(spark, path, T.StructType().add("more", "string").add("number", "long").add("absent", "date"))
+        got = sorted(map(tuple, typed.collect()), key=lambda r: r[1])
+        assert [r["the, text"] or "" for r in text.orderBy(F.col("number").cast("int")).collect()] == [a for _, a, _ in rows]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == [(None if i % 9 == 0 else b or None, i, None) for i, _, b in rows]
