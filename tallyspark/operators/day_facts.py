@@ -103,7 +103,8 @@ def update_day_facts(t: Tables, folder: str, segment_marker: str = "segment") ->
         replace_months(reduce(DataFrame.unionByName, aside), unowned)
         replace_months(spark.createDataFrame([(now[m], m) for m in changed], "fingerprint string, month date"), seen)
     columns = "user_id long, day date, " + ", ".join(f"{c} long" for c in COUNTS) + ", revenue double, month date"
-    return spark.read.schema(columns).parquet(facts).drop("month")
+    # Months whose source rows were all withdrawn have no facts any more.
+    return spark.read.schema(columns).parquet(facts).filter(F.col("month").isin(list(now))).drop("month")
 
 
 __all__ = ["day_facts", "update_day_facts"]

@@ -8,6 +8,7 @@ transform, so it works for any number of channels or segments.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -25,23 +26,28 @@ def _pick(df: DataFrame, key: str, value_col: str, cohort: str) -> F.Column:
     )
 
 
-def _contrast(df: DataFrame, name: str, key: str, value_col: str, a: str, b: str, formula) -> DataFrame:
-    pair = df.agg(_pick(df, key, value_col, a).alias("a"), _pick(df, key, value_col, b).alias("b"))
+def _contrast(df: DataFrame, by: Sequence[str], name: str, key: str, value_col: str, a: str, b: str, formula) -> DataFrame:
+    pair = df.groupBy(*by).agg(_pick(df, key, value_col, a).alias("a"), _pick(df, key, value_col, b).alias("b"))
     return pair.select(
-        F.lit(name).alias("comparison"), "a", "b", round_half_up(formula("a", "b"), 1).alias("result")
+        *by, F.lit(name).alias("comparison"), "a", "b", round_half_up(formula("a", "b"), 1).alias("result")
     )
 
 
 def cohort_contrast(
-    treatment: DataFrame, behavior: DataFrame, upgrade: DataFrame, free_paid: DataFrame
+    treatment: DataFrame, behavior: DataFrame, upgrade: DataFrame, free_paid: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Five comparisons of report cohorts: segment and email lift, disconnect
-    reduction, upgrade multiplier and the free-to-paid rate difference."""
+    reduction, upgrade multiplier and the free-to-paid rate difference.
+
+    With ``by``, the reports have these columns too, and each group is compared by
+    itself; a group gets the comparisons whose reports have it.
+    """
     parts = [
-        _contrast(treatment, "segment_lift", "cohort", "segment_pct", "with_analyzer", "without_analyzer", lift),
-        _contrast(treatment, "email_lift", "cohort", "email_pct", "with_analyzer", "without_analyzer", lift),
+        _contrast(treatment, by, "segment_lift", "cohort", "segment_pct", "with_analyzer", "without_analyzer", lift),
+        _contrast(treatment, by, "email_lift", "cohort", "email_pct", "with_analyzer", "without_analyzer", lift),
         _contrast(
             behavior,
+            by,
             "disconnect_reduction",
             "behavior",
             "disconnect_pct",
@@ -49,8 +55,8 @@ def cohort_contrast(
             "segment_creators",
             pct_reduction,
         ),
-        _contrast(upgrade, "upgrade_multiplier", "cohort", "upgrade_rate", "active_segmenters", "non_segmenters", lift),
-        _contrast(free_paid, "free_to_paid", "cohort", "conversion_rate", "with_analyzer", "in_pop", delta),
+        _contrast(upgrade, by, "upgrade_multiplier", "cohort", "upgrade_rate", "active_segmenters", "non_segmenters", lift),
+        _contrast(free_paid, by, "free_to_paid", "cohort", "conversion_rate", "with_analyzer", "in_pop", delta),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -252,9 +258,10 @@ RECOMMENDATION_RULES = (
 PRIORITY_ORDER = ("critical", "high", "medium", "low")
 
 
-def threshold_recommendations(headline: DataFrame, rules=RECOMMENDATION_RULES) -> DataFrame:
+def threshold_recommendations(headline: DataFrame, rules=RECOMMENDATION_RULES, by: Sequence[str] = ()) -> DataFrame:
     """Rules that fire on the headline row, ordered by priority then rule order.
-    A NULL metric reads 0, so "below" rules fire on missing data."""
+    A NULL metric reads 0, so "below" rules fire on missing data. With ``by``, the
+    headline has a row for each group of these columns, and so have the results."""
     entries = []
     for i, (metric, priority, op, threshold) in enumerate(rules):
         v = F.coalesce(F.col(metric).cast("double"), F.lit(0.0))
@@ -269,9 +276,9 @@ def threshold_recommendations(headline: DataFrame, rules=RECOMMENDATION_RULES) -
                 F.lit(i).alias("i"),
             )
         )
-    fired = headline.select(F.inline(F.array(*entries))).filter("fires")
-    # At most one row per rule, so a global ordering window is cheap.
-    order = Window.orderBy("p", "i")
+    fired = headline.select(*by, F.inline(F.array(*entries))).filter("fires")
+    # At most one row per rule and group, so the ordering window is cheap.
+    order = Window.partitionBy(*by).orderBy("p", "i")
     return fired.select(
-        "rule", "priority", "value", F.row_number().over(order).alias("position")
+        *by, "rule", "priority", "value", F.row_number().over(order).alias("position")
     )

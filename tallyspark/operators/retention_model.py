@@ -98,7 +98,7 @@ def churn_model_metrics(scored: DataFrame, base_rate: float, test_month: date) -
     """Accuracy, precision, recall, F1 and ROC AUC per model and period.
 
     An account is predicted to leave when its probability is at least twice
-    the training rows' churn rate. The baseline knows only that rate.
+    the training rows' churn rate, and not 0. The baseline knows only that rate.
     """
     both = scored.select(
         F.when(F.col("month") < lit_date(test_month), "training").otherwise("test").alias("period"),
@@ -109,7 +109,7 @@ def churn_model_metrics(scored: DataFrame, base_rate: float, test_month: date) -
                 F.struct(F.lit("baseline").alias("model"), F.lit(base_rate).alias("score")),
             )
         ),
-    ).withColumn("predicted", (F.col("score") >= min(1.0, 2 * base_rate)).cast("int"))
+    ).withColumn("predicted", ((F.col("score") >= min(1.0, 2 * base_rate)) & (F.col("score") > 0) & F.lit(base_rate > 0)).cast("int"))
     return classifier_metrics(both, "label", "predicted", "score", ["model", "period"])
 
 

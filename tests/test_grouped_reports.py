@@ -60,3 +60,27 @@ def test_late_rows_change_only_their_days(spark, sf0001, tmp_path):
     files = sorted(p.name for p in tmp_path.rglob("*.parquet"))
     day_facts.update_day_facts(t, folder)
     assert files == sorted(p.name for p in tmp_path.rglob("*.parquet"))
+
+
+def test_facts_of_withdrawn_months_are_gone(spark, sf0001, tmp_path):
+    t = jobs.channel_model(spark, sf0001).t
+    day_facts.update_day_facts(t, str(tmp_path / "facts"))
+    kept = {name: t[name].filter(day < "2026-02-01") for name, (day, _) in day_facts._sources("segment").items()}
+    fewer = t.replace(**kept)
+    assert rows_of_spark(day_facts.update_day_facts(fewer, str(tmp_path / "facts"))) == rows_of_spark(day_facts.day_facts(fewer))
+
+
+def test_comparisons_and_rules_by_group_equal_those_of_each_group_alone(spark):
+    # Report rows made up for two groups; the second lacks a cohort.
+    lifts = spark.createDataFrame([("x", "with_analyzer", 40.0, 9.0), ("x", "without_analyzer", 10.0, 3.0), ("y", "with_analyzer", 5.0, 5.0)], "g string, cohort string, segment_pct double, email_pct double")
+    left = spark.createDataFrame([("x", "no_segment_activity", 20.0), ("x", "segment_creators", 5.0), ("y", "segment_creators", 1.0)], "g string, behavior string, disconnect_pct double")
+    up = spark.createDataFrame([("x", "active_segmenters", 3.0), ("x", "non_segmenters", 1.0), ("y", "non_segmenters", 1.0)], "g string, cohort string, upgrade_rate double")
+    paid = spark.createDataFrame([("x", "in_pop", 2.0), ("y", "in_pop", 7.0)], "g string, cohort string, conversion_rate double")
+    together = insights.cohort_contrast(lifts, left, up, paid, ["g"])
+    metrics = together.groupBy("g").pivot("comparison").agg(F.first("result")).withColumns({"daily_adds": F.lit(50.0), "paid_conversion": F.lit(9.0)})
+    fired = insights.threshold_recommendations(metrics, by=["g"])
+    for g in "xy":
+        own = F.col("g") == g
+        alone = insights.cohort_contrast(*(report.filter(own) for report in (lifts, left, up, paid)))
+        assert rows_of_spark(together.filter(own).drop("g")) == rows_of_spark(alone)
+        assert rows_of_spark(fired.filter(own).drop("g")) == rows_of_spark(insights.threshold_recommendations(metrics.filter(own)))
