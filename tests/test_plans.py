@@ -65,7 +65,7 @@ def test_only_needed_columns_are_read(spark, sf0001):
 
 def test_activity_of_other_users_is_dropped_before_it_is_aggregated(spark, sf0001):
     plan = plan_of(jobs.run_treatment_lift(spark, sf0001)).splitlines()
-    filters = [line for line in plan if "Filter" in line and ("action_date" in line or "send_date" in line)]
+    filters = [line for line in plan if "- Filter " in line and ("action_date" in line or "send_date" in line)]
     assert len(filters) == 2 and all("Subquery subquery#" in line for line in filters), filters
 
     m = jobs.channel_model(spark, sf0001)
