@@ -9,6 +9,8 @@ per user before the shuffle, so an account that owns a large share of a table
 sends a handful of rows, not millions.
 The population side is also at user (or user x channel) grain, so every join
 that follows is one-to-one or one-to-few on ``user_id`` and cannot explode.
+These joins sort and merge: few columns of many users look small enough to
+broadcast, but the driver would hold a hash table of all users for each of them.
 """
 
 from __future__ import annotations
@@ -170,7 +172,7 @@ class ChannelModel:
     def members(self) -> DataFrame:
         """Distinct (user_id, channel) with the first and last UTC connect date."""
         if "members" in self._materialized:
-            return self._materialized["members"]
+            return self._materialized["members"].hint("merge")
         return (
             self.pop()
             .groupBy("user_id", "channel")
@@ -178,6 +180,7 @@ class ChannelModel:
                 F.min(utc_date("created_at")).alias("first_connect"),
                 F.max(utc_date("created_at")).alias("last_connect"),
             )
+            .hint("merge")
         )
 
     def pop_users(self) -> DataFrame:
@@ -194,10 +197,10 @@ class ChannelModel:
     def snapshot(self, month=None) -> DataFrame:
         """Monthly profile rows of one month, one per user (repeats are copies)."""
         if month is None and "snapshot" in self._materialized:
-            return self._materialized["snapshot"]
+            return self._materialized["snapshot"].hint("merge")
         m = month or self.cfg.snapshot_month
         return (
-            self.t.monthly_profiles.filter(F.col("month") == lit_date(m)).dropDuplicates(["user_id"])
+            self.t.monthly_profiles.filter(F.col("month") == lit_date(m)).dropDuplicates(["user_id"]).hint("merge")
         )
 
     # -- user facts -------------------------------------------------------
@@ -210,9 +213,9 @@ class ChannelModel:
         facts = tuple(dict.fromkeys(facts))
         held = self._materialized.get("activity")
         if held is not None and set(everyone) <= set(WIDE_FACTS) and set(facts) <= set(held.columns):
-            return held.select("user_id", *facts)
+            return held.select("user_id", *facts).hint("merge")
         specs = fact_specs(self.cfg)
-        return self._reduced({n: specs[n] for n in facts}, everyone)
+        return self._reduced({n: specs[n] for n in facts}, everyone).hint("merge")
 
     def _reduced(self, specs: dict[str, tuple], everyone) -> DataFrame:
         """One row per user with the facts that ``specs`` describe."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
-from tallyspark.plans import jobs
+from tallyspark.plans import jobs, weekly
 
 # Queries whose plan is built without writing anything first.
 LAZY = [
@@ -74,3 +76,10 @@ def test_activity_of_other_users_is_dropped_before_it_is_aggregated(spark, sf000
     everyone = {r["user_id"] for r in m.activity(["segment", "email", "became_wau"], ["segment", "email", "became_wau"]).collect()}
     assert everyone & users <= kept
     assert len(kept - users) < 0.1 * len(everyone - users)
+
+
+def test_reports_of_a_weekly_run_do_not_broadcast_users(spark, sf0001):
+    m = jobs.channel_model(spark, sf0001).materialize(tempfile.mkdtemp(prefix="run-test-") + "/facts")
+    for name in ("plan_tier_metrics", "treatment_lift", "platform_churn", "upgrade_rate", "free_to_paid", "plan_distribution"):
+        plan = plan_of(weekly.REPORTS[name](m))
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan, name
