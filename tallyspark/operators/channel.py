@@ -199,8 +199,7 @@ def treatment_lift(m: ChannelModel) -> DataFrame:
 
 
 def _paid_users(m: ChannelModel) -> DataFrame:
-    snap = m.snapshot().filter(F.col("monthly_plan").isNotNull()).select("user_id")
-    return m.pop_users().join(snap, "user_id", "left_semi")
+    return m.with_snapshot(m.pop_users(), ["monthly_plan"]).filter(F.col("monthly_plan").isNotNull())
 
 
 def retention_by_behavior(m: ChannelModel) -> DataFrame:
@@ -330,10 +329,9 @@ def value_segments(m: ChannelModel) -> DataFrame:
 
 
 def _attribute_breakdown(m: ChannelModel, attr: str) -> DataFrame:
-    snap = m.snapshot().filter(F.col(attr).isNotNull()).select("user_id", attr)
     counts = (
-        m.members()
-        .join(snap, "user_id", "inner")
+        m.with_snapshot(m.members(), [attr])
+        .filter(F.col(attr).isNotNull())
         .groupBy("channel", attr)
         .agg(F.count(F.lit(1)).alias("users"))
     )

@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, time, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_REPORT, ReportConfig
@@ -170,7 +170,10 @@ class ChannelModel:
         ).withColumn("channel", F.lower(F.col("name")))
 
     def members(self) -> DataFrame:
-        """Distinct (user_id, channel) with the first and last UTC connect date."""
+        """Distinct (user_id, channel) with the first and last UTC connect date.
+
+        Written members also hold their users' snapshot and facts.
+        """
         if "members" in self._materialized:
             return self._materialized["members"].hint("merge")
         return (
@@ -185,7 +188,10 @@ class ChannelModel:
 
     def pop_users(self) -> DataFrame:
         """Distinct users of the population, counted once across channels."""
-        return self.members().select("user_id").distinct()
+        members = self.members()
+        if "first_of_user" in members.columns:
+            return members.filter("first_of_user").drop("channel", "first_connect", "last_connect", "first_of_user")
+        return members.select("user_id").distinct()
 
     def tracked(self) -> F.Column:
         """A condition on ``user_id`` that holds for the population and few others."""
@@ -265,6 +271,8 @@ class ChannelModel:
         ``everyone`` says that the frame has users outside the population.
         """
         facts = tuple(dict.fromkeys(facts))
+        if set(facts) <= set(frame.columns):
+            return frame
         specs = fact_specs(self.cfg)
         joined = frame.join(self.activity(facts, facts if everyone else ()), "user_id", "left")
         fixed = {
@@ -273,6 +281,8 @@ class ChannelModel:
         return joined.withColumns(fixed) if fixed else joined
 
     def with_snapshot(self, frame: DataFrame, cols) -> DataFrame:
+        if set(cols) <= set(frame.columns):
+            return frame
         snap = self.snapshot().select("user_id", *cols)
         return frame.join(snap, "user_id", "left")
 
@@ -281,7 +291,8 @@ class ChannelModel:
         """Write members, snapshot and all user facts once and read them back.
 
         The written tables cut the lineage, so the 23 reports of a run reuse
-        one scan and one shuffle of each source.
+        one scan and one shuffle of each source. Members are joined with their
+        snapshot and facts before, so that most reports join nothing.
         """
         return self.materialize_dates([self.cfg], folder)[0]
 
@@ -312,12 +323,23 @@ class ChannelModel:
         with ThreadPoolExecutor(max_workers=2) as pool:
             parts = {"snapshot": profiles, "activity": known._reduced(specs, WIDE_FACTS)}
             snapshots, activity = pool.map(write, parts, parts.values())
+
+        def described(month) -> DataFrame:
+            """Members with their profile of one month and all facts."""
+            profile = snapshots.filter(F.col("month") == lit_date(month)).drop("month").hint("merge")
+            users = members.join(profile, "user_id", "left").join(activity.hint("merge"), "user_id", "left")
+            flags = {n: F.coalesce(F.col(f"`{n}`"), F.lit(False)) for n, spec in specs.items() if spec[2] == ANY}
+            first = F.row_number().over(Window.partitionBy("user_id").orderBy("channel")) == 1
+            return users.withColumns(flags | {"first_of_user": first})
+
+        users = {month: write(f"users-{month}", described(month)) for month in months}
         models = []
         for cfg in configs:
             model = ChannelModel(self.t, cfg)
+            undated = [c for c in users[cfg.snapshot_month].columns if "@" not in c]
             dated = [F.col(f"`{n}@{cfg.active_week}`").alias(n) for n in DATED_FACTS]
             model._materialized = {
-                "members": members,
+                "members": users[cfg.snapshot_month].select(*undated, *dated),
                 "snapshot": snapshots.filter(F.col("month") == lit_date(cfg.snapshot_month)),
                 "activity": activity.select("user_id", *(n for n in ALL_FACTS if n not in DATED_FACTS), *dated),
             }

@@ -223,19 +223,21 @@ def weekly_metric_history(
 
 def export_report_files(reports: dict[str, DataFrame], folder: str, parallelism: int = 8) -> DataFrame:
     """Write each result as JSON records and as CSV with a header under ``folder``
-    and return the rows each holds, read back from JSON."""
+    and return the rows each holds, read back from JSON. A result is computed
+    once: its CSV is written from the records."""
     from ..sources.tables import write_result
 
-    def export(item):
+    def export(item) -> DataFrame:
         name, df = item
         write_result(df, os.path.join(folder, name, "json"), "json")
-        write_result(df, os.path.join(folder, name, "csv"), "csv")
+        back = df.sparkSession.read.schema(df.schema).json(os.path.join(folder, name, "json"))
+        write_result(back, os.path.join(folder, name, "csv"), "csv")
+        return back
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(export, reports.items()))
+        written = dict(zip(reports, pool.map(export, reports.items())))
     counts = []
-    for name, df in reports.items():
-        back = df.sparkSession.read.schema(df.schema).json(os.path.join(folder, name, "json"))
+    for name, back in written.items():
         counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result"), "rows"))
     out = counts[0]
     for c in counts[1:]:
