@@ -139,6 +139,7 @@ def acquisition_conversion(m: ChannelModel) -> DataFrame:
             F.sum("days_from_signup_to_order").alias("day_sum"),
             F.count("days_from_signup_to_order").alias("day_n"),
         )
+        .hint("merge")
     )
     j = per_user_name.join(conv, "user_id", "left")
     agg = j.groupBy(F.col("name").alias("channel")).agg(

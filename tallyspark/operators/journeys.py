@@ -198,6 +198,7 @@ def weekly_cohort_retention(m: ChannelModel) -> DataFrame:
         m.t.weekly_activity.filter(F.col("wau") & m.tracked())
         .select("user_id", "week", F.lit(True).alias("_hit"))
         .distinct()
+        .hint("merge")
     )
     targets = members.select(
         "user_id",

@@ -82,6 +82,6 @@ def test_reports_of_a_weekly_run_do_not_broadcast_users(spark, sf0001):
     m = jobs.channel_model(spark, sf0001).materialize(tempfile.mkdtemp(prefix="run-test-") + "/facts")
     for name in ("plan_tier_metrics", "treatment_lift", "platform_churn", "geography_breakdown"):
         assert "Join" not in plan_of(weekly.REPORTS[name](m)), name  # written with the members
-    for name in ("upgrade_rate", "free_to_paid", "plan_distribution"):
+    for name in ("upgrade_rate", "free_to_paid", "plan_distribution", "acquisition_conversion"):
         plan = plan_of(weekly.REPORTS[name](m))
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan, name
