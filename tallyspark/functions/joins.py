@@ -32,20 +32,22 @@ def _key_bits(hashed: Column) -> Column:
     return reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places])
 
 
-def among_keys(keys: DataFrame, key: str) -> Column:
+def among_keys(keys: DataFrame, key: str, max_words: int | None = None) -> Column:
     """A condition on the column ``key``: true for every key in ``keys``, and for few others.
 
     The condition is a Bloom filter that the query builds before it scans the rows
     to be filtered: about eleven bits per key, so it is small enough for every task
     where the keys themselves are too many to broadcast. About one other key in
     thirty passes; beyond ``KEYS_PER_WORD * MAX_WORDS`` keys, more do. NULL gives NULL.
+    The tasks of a stage get a copy for each table that the condition filters, so a
+    plan that filters many tables sets a smaller ``max_words``.
     """
     hashed = F.xxhash64(key)
-    size = F.least(F.greatest(F.ceil(F.count(key) / KEYS_PER_WORD), F.lit(1)), F.lit(MAX_WORDS)).cast("long")
+    size = F.least(F.greatest(F.ceil(F.count(key) / KEYS_PER_WORD), F.lit(1)), F.lit(max_words or MAX_WORDS)).cast("long")
     count = keys.agg(size).scalar()
     used = keys.select(F.pmod(hashed, count).alias("at"), _key_bits(hashed).alias("bits"))
     empty = keys.sparkSession.range(1).select(F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("at"), F.lit(0).cast("long").alias("bits"))
     words = used.unionByName(empty).groupBy("at").agg(F.bit_or("bits").alias("bits"))
     held = words.agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "bits"))), lambda w: w["bits"])).scalar()
     bits = _key_bits(hashed)
-    return F.when(F.col(key).isNotNull(), F.get(held, F.pmod(hashed, F.size(held)).cast("int")).bitwiseAND(bits) == bits)
+    return F.when(F.col(key).isNotNull(), F.get(held, F.pmod(hashed, count).cast("int")).bitwiseAND(bits) == bits)

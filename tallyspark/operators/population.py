@@ -112,6 +112,9 @@ def fact_specs(cfg: ReportConfig) -> dict[str, tuple[str, F.Column, str, F.Colum
     }
 
 
+# The most 64-bit words of the filter that every source gets: 1 MB, as one plan holds a copy for each source.
+FILTER_WORDS = 1 << 17
+
 # Facts that reports also read of users outside the population.
 WIDE_FACTS = ("segment_window", "converted")
 # Facts that depend on the run date.
@@ -196,7 +199,7 @@ class ChannelModel:
     def tracked(self) -> F.Column:
         """A condition on ``user_id`` that holds for the population and few others."""
         if self._tracked is None:
-            self._tracked = among_keys(self._materialized.get("members", self.pop()).select("user_id"), "user_id")
+            self._tracked = among_keys(self._materialized.get("members", self.pop()).select("user_id"), "user_id", FILTER_WORDS)
         return self._tracked
 
     # -- snapshot ---------------------------------------------------------

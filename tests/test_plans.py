@@ -85,3 +85,9 @@ def test_reports_of_a_weekly_run_do_not_broadcast_users(spark, sf0001):
     for name in ("upgrade_rate", "free_to_paid", "plan_distribution", "acquisition_conversion"):
         plan = plan_of(weekly.REPORTS[name](m))
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan, name
+
+
+def test_each_source_gets_the_population_filter_once(spark, sf0001):
+    m = jobs.channel_model(spark, sf0001)
+    filters = [line for line in plan_of(m.activity(["segment", "email", "sms", "chat"])).splitlines() if "- Filter " in line and "xxhash64" in line]
+    assert len(filters) == 4 and not any("size(Subquery" in line for line in filters), filters
